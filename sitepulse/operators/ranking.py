@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
@@ -49,3 +50,21 @@ def top_k(df: DataFrame, k: int | None, order: list[Column]) -> DataFrame:
     """First ``k`` rows by ``order`` (a total order; add tiebreaks). None = all."""
     ordered = df.orderBy(*order)
     return ordered if k is None else ordered.limit(k)
+
+
+def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int,
+                    spread: int = 64, spread_key: Column | None = None) -> DataFrame:
+    """The first ``k`` rows of each group by ``order`` (a total order).
+
+    Two stages so a huge group is never sorted in one task: rows are first
+    spread over ``spread`` sub-groups (hash of ``spread_key``, default the
+    whole row) and each sub-group keeps its own top ``k``; the final ranking
+    per group then sees at most ``k * spread`` candidates. Adds ``_rank``.
+    """
+    key = spread_key if spread_key is not None else F.xxhash64(*[F.col(c) for c in df.columns])
+    parts = df.withColumn("_part", F.pmod(key, F.lit(spread)))
+    w1 = Window.partitionBy(*group, "_part").orderBy(*order)
+    cand = parts.withColumn("_r1", F.row_number().over(w1)).where(F.col("_r1") <= k)
+    w2 = Window.partitionBy(*group).orderBy(*order)
+    out = cand.withColumn("_rank", F.row_number().over(w2)).where(F.col("_rank") <= k)
+    return out.drop("_part", "_r1")
