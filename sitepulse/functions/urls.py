@@ -66,3 +66,17 @@ def path_section(path: Column, root_label: str | None = None) -> Column:
     """First segment of a normalised path; ``root_label`` (or null) for '/'."""
     first = F.split_part(F.regexp_replace(path, r"^/+", ""), F.lit("/"), F.lit(1))
     return F.when(path.isNull(), None).when(first == "", F.lit(root_label)).otherwise(first)
+
+
+def url_path_sql(name: str) -> str:
+    """Spark SQL text of :func:`url_path` over column ``name`` (one parse
+    instead of one call per operator when plans are built)."""
+    inner = (f"regexp_replace(regexp_replace(regexp_replace(trim(`{name}`), "
+             f"'^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*', ''), '[?#].*$', ''), '/+$', '')")
+    return f"CASE WHEN `{name}` IS NULL THEN NULL ELSE coalesce(nullif({inner}, ''), '/') END"
+
+
+def request_path_sql(name: str) -> str:
+    """Spark SQL text of :func:`request_path` over column ``name``."""
+    inner = f"regexp_replace(substring_index(trim(`{name}`), '?', 1), '/+$', '')"
+    return f"CASE WHEN `{name}` IS NULL THEN NULL ELSE coalesce(nullif({inner}, ''), '/') END"

@@ -22,13 +22,20 @@ ERRORS = "_errors"
 
 @dataclass(frozen=True)
 class Rule:
-    """A named row check; ``fails`` is true for rows that break it."""
+    """A named row check; ``fails`` (a Column or a SQL predicate) is true for
+    rows that break it. A null result counts as passing."""
 
     name: str
-    fails: Column
+    fails: Column | str
 
     def failed(self) -> Column:
-        return F.coalesce(self.fails, F.lit(False))
+        return F.expr(self.failed_sql()) if isinstance(self.fails, str) \
+            else F.coalesce(self.fails, F.lit(False))
+
+    def failed_sql(self) -> str:
+        if not isinstance(self.fails, str):
+            raise TypeError(f"rule {self.name} has no SQL form")
+        return f"coalesce(({self.fails}), false)"
 
 
 class SchemaError(ValueError):
@@ -50,14 +57,24 @@ def check_schema(df: DataFrame, expected: list[str], source: str) -> list[str]:
     return extra
 
 
+def _all_sql(rules: list[Rule]) -> bool:
+    return all(isinstance(r.fails, str) for r in rules)
+
+
 def with_errors(df: DataFrame, rules: list[Rule]) -> DataFrame:
     """Add ``_errors``: failed rule names in rule order, joined by ', '."""
+    if _all_sql(rules):
+        flags = ", ".join(f"CASE WHEN {r.failed_sql()} THEN '{r.name}' END" for r in rules)
+        return df.withColumn(ERRORS, F.expr(
+            f"array_join(filter(array({flags}), x -> x IS NOT NULL), ', ')"))
     flags = F.array(*[F.when(r.failed(), F.lit(r.name)) for r in rules])
     return df.withColumn(ERRORS, F.array_join(F.filter(flags, lambda x: x.isNotNull()), ", "))
 
 
 def passing(df: DataFrame, rules: list[Rule]) -> DataFrame:
     """Rows that fail no rule (no error column is added)."""
+    if _all_sql(rules):
+        return df.where(" AND ".join(f"NOT {r.failed_sql()}" for r in rules))
     ok = reduce(lambda a, b: a & b, [~r.failed() for r in rules], F.lit(True))
     return df.where(ok)
 
@@ -95,8 +112,8 @@ def rule_summary(df: DataFrame, rules: list[Rule], source: str) -> DataFrame:
 
 def trim_strings(df: DataFrame, exclude: tuple[str, ...] = ()) -> DataFrame:
     """Trim every string column (others unchanged), keeping column order."""
-    return df.select(*[
-        F.trim(F.col(f.name)).alias(f.name)
-        if isinstance(f.dataType, T.StringType) and f.name not in exclude else F.col(f.name)
+    return df.selectExpr(*[
+        f"trim(`{f.name}`) AS `{f.name}`"
+        if isinstance(f.dataType, T.StringType) and f.name not in exclude else f"`{f.name}`"
         for f in df.schema.fields
     ])

@@ -473,12 +473,20 @@ FROM grid LEFT JOIN g USING (day_of_week, hour_of_day)
 """
 
 
-def approx_daily_unique_users_of(e: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per UTC day: exact events, HyperLogLog++ estimates of users and sessions."""
+def approx_daily_unique_users_of(e: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Per UTC day: exact events, HyperLogLog sketch estimates of distinct
+    users and sessions.
+
+    The sketches (2^lg_config_k buckets, relative standard error about
+    0.4 % at 16) merge map-side and stay exact while a day's distinct count
+    is small, so every day's estimate is within a few tenths of a percent.
+    """
+    def est(col: str) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_config_k))
+
     return e.groupBy(utc_date(C("event_timestamp")).alias("event_date")).agg(
-        F.count(F.lit(1)).alias("events"),
-        F.approx_count_distinct("user_id", rsd).alias("approx_users"),
-        F.approx_count_distinct("session_id", rsd).alias("approx_sessions"))
+        F.count(F.lit(1)).alias("events"), est("user_id").alias("approx_users"),
+        est("session_id").alias("approx_sessions"))
 
 
 def approx_daily_unique_users(spark: SparkSession, data_dir: str) -> DataFrame:

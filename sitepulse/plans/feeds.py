@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitepulse.functions.urls import has_scheme_host, normalise_url, request_path, url_path
+from sitepulse.functions.urls import has_scheme_host, normalise_url, request_path_sql, url_path_sql
 from sitepulse.operators.ranking import latest_per_key
 from sitepulse.operators.validation import Rule, passing, trim_strings
 from sitepulse.sources.raw import read_table
@@ -32,14 +32,12 @@ C = F.col
 
 def session_rules() -> list[Rule]:
     """Rules of the session export, in reporting order."""
-    channel = F.trim(C("channel"))
     return [
-        Rule("invalid_date", C("session_date").isNull()),
-        Rule("invalid_sessions", C("sessions").isNull() | (C("sessions") < 1)),
-        Rule("invalid_users", C("users").isNull() | (C("users") < 1)),
-        Rule("invalid_bounce_rate", C("bounce_rate").isNull() | (C("bounce_rate") < 0)
-             | (C("bounce_rate") > 1)),
-        Rule("empty_channel", channel.isNull() | (channel == "")),
+        Rule("invalid_date", "session_date IS NULL"),
+        Rule("invalid_sessions", "sessions IS NULL OR sessions < 1"),
+        Rule("invalid_users", "users IS NULL OR users < 1"),
+        Rule("invalid_bounce_rate", "bounce_rate IS NULL OR bounce_rate < 0 OR bounce_rate > 1"),
+        Rule("empty_channel", "trim(channel) IS NULL OR trim(channel) = ''"),
     ]
 
 
@@ -48,26 +46,22 @@ EVENT_TYPES = ["pageview", "click", "scroll", "form_submit"]
 
 def event_rules() -> list[Rule]:
     """Rules of the browser event beacons, in reporting order."""
-    etype = F.trim(C("event_type"))
-    url = F.trim(C("page_url"))
+    types = ", ".join(f"'{t}'" for t in EVENT_TYPES)
     return [
-        Rule("invalid_timestamp", C("event_timestamp").isNull()),
-        Rule("invalid_scroll_depth", C("scroll_depth").isNotNull()
-             & ((C("scroll_depth") < 0) | (C("scroll_depth") > 1))),
-        Rule("invalid_event_type", etype.isNull() | ~etype.isin(*EVENT_TYPES)),
-        Rule("empty_page_url", url.isNull() | (url == "")),
+        Rule("invalid_timestamp", "event_timestamp IS NULL"),
+        Rule("invalid_scroll_depth", "scroll_depth IS NOT NULL AND (scroll_depth < 0 OR scroll_depth > 1)"),
+        Rule("invalid_event_type", f"trim(event_type) IS NULL OR trim(event_type) NOT IN ({types})"),
+        Rule("empty_page_url", "trim(page_url) IS NULL OR trim(page_url) = ''"),
     ]
 
 
 def request_rules() -> list[Rule]:
     """Rules of the access log, in reporting order."""
-    url = F.trim(C("url"))
     return [
-        Rule("invalid_timestamp", C("log_timestamp").isNull()),
-        Rule("invalid_status", C("status_code").isNull() | (C("status_code") < 100)
-             | (C("status_code") > 599)),
-        Rule("empty_url", url.isNull() | (url == "")),
-        Rule("invalid_size", C("response_size").isNull() | (C("response_size") < 1)),
+        Rule("invalid_timestamp", "log_timestamp IS NULL"),
+        Rule("invalid_status", "status_code IS NULL OR status_code < 100 OR status_code > 599"),
+        Rule("empty_url", "trim(url) IS NULL OR trim(url) = ''"),
+        Rule("invalid_size", "response_size IS NULL OR response_size < 1"),
     ]
 
 
@@ -93,19 +87,18 @@ SESSION_LOADED_COLUMNS = [
 
 def clean_sessions(raw: DataFrame) -> DataFrame:
     """Loaded sessions: distinct passing rows, trimmed, renamed, nulls -> 0."""
-    rows = trim_strings(passing(raw, session_rules()).dropDuplicates())
-    return rows.select(
-        "session_id", "session_date", "user_pseudo_id", "source", "medium",
-        C("channel").alias("channel_grouping"), "campaign", "landing_page",
-        C("sessions").cast("int").alias("sessions"),
-        F.coalesce(C("new_users"), F.lit(0)).cast("int").alias("new_users"),
-        F.coalesce(C("pageviews"), F.lit(0)).cast("int").alias("pageviews"),
-        (C("bounce_rate") > 0.5).alias("bounce"),
-        F.coalesce(C("avg_session_duration"), F.lit(0.0)).cast("double").alias("session_duration_s"),
-        F.coalesce(C("conversions"), F.lit(0)).cast("int").alias("conversions"),
-        F.coalesce(C("revenue"), F.lit(0.0)).cast("double").alias("revenue"),
-        "device_category", "operating_system", "browser", "country", "city", "ingested_at",
-    )
+    rows = passing(raw, session_rules()).dropDuplicates()
+    return rows.selectExpr(
+        "trim(session_id) AS session_id", "session_date", "trim(user_pseudo_id) AS user_pseudo_id",
+        "trim(source) AS source", "trim(medium) AS medium", "trim(channel) AS channel_grouping",
+        "trim(campaign) AS campaign", "trim(landing_page) AS landing_page",
+        "CAST(sessions AS INT) AS sessions", "CAST(coalesce(new_users, 0) AS INT) AS new_users",
+        "CAST(coalesce(pageviews, 0) AS INT) AS pageviews", "bounce_rate > 0.5 AS bounce",
+        "CAST(coalesce(avg_session_duration, 0) AS DOUBLE) AS session_duration_s",
+        "CAST(coalesce(conversions, 0) AS INT) AS conversions",
+        "CAST(coalesce(revenue, 0) AS DOUBLE) AS revenue",
+        "trim(device_category) AS device_category", "trim(operating_system) AS operating_system",
+        "trim(browser) AS browser", "trim(country) AS country", "trim(city) AS city", "ingested_at")
 
 
 def sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +115,7 @@ def clean_events(raw: DataFrame) -> DataFrame:
     device_type, scroll_depth 0-1) used by the behaviour reports.
     """
     rows = trim_strings(passing(raw, event_rules()).dropDuplicates(["event_id"]))
-    return rows.withColumn("path", url_path(C("page_url")))
+    return rows.withColumn("path", F.expr(url_path_sql("page_url")))
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +128,7 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_requests(raw: DataFrame) -> DataFrame:
     """Passing access-log lines (repeats kept), trimmed, with ``path``."""
     rows = trim_strings(passing(raw, request_rules()))
-    return rows.withColumn("path", request_path(C("url")))
+    return rows.withColumn("path", F.expr(request_path_sql("url")))
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
