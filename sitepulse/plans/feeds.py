@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from sitepulse.functions.urls import has_scheme_host, normalise_url, request_path_sql, url_path_sql
 from sitepulse.operators.ranking import latest_per_key
 from sitepulse.operators.validation import Rule, passing, trim_strings
-from sitepulse.sources.raw import read_table
+from sitepulse.sources.raw import read_table, table_path
+from sitepulse.sources.store import stored
 
 C = F.col
 
@@ -102,25 +103,41 @@ def clean_sessions(raw: DataFrame) -> DataFrame:
 
 
 def sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned sessions of ``<data_dir>/web_sessions.parquet``."""
-    return clean_sessions(read_table(spark, data_dir, "web_sessions"))
+    """Cleaned sessions of ``<data_dir>/web_sessions.parquet`` (the stored
+    table for the current input files; see :mod:`sitepulse.sources.store`)."""
+    return stored(spark, table_path(data_dir, "web_sessions"), "sessions",
+                  lambda: clean_sessions(read_table(spark, data_dir, "web_sessions")))
 
 
 # ---------------------------------------------------------------- events
 
-def clean_events(raw: DataFrame) -> DataFrame:
+# Event columns the behaviour reports read (the long element text, JSON
+# parameters and the remaining attributes stay out of their plans).
+ANALYSIS_EVENT_COLUMNS = ["event_id", "event_timestamp", "session_id", "user_id", "event_type",
+                          "page_url", "scroll_depth", "device_type", "event_value"]
+
+
+def clean_events(raw: DataFrame, columns: list[str] | None = ANALYSIS_EVENT_COLUMNS) -> DataFrame:
     """Passing beacons, one per event_id, trimmed, with normalised ``path``.
 
     Keeps the raw column names (event_timestamp, user_id, event_type,
-    device_type, scroll_depth 0-1) used by the behaviour reports.
+    device_type, scroll_depth 0-1). Rows sharing an event_id are identical
+    copies, so one row per event_id is a plain ``distinct`` over the kept
+    columns: a hash aggregate that combines map-side, where keeping one row
+    per key with ``first`` values would need a sort-based aggregate. ``columns``
+    = None keeps every column.
     """
-    rows = trim_strings(passing(raw, event_rules()).dropDuplicates(["event_id"]))
+    rows = passing(raw, event_rules())
+    if columns is not None:
+        rows = rows.select(*columns)
+    rows = trim_strings(rows.distinct())
     return rows.withColumn("path", F.expr(url_path_sql("page_url")))
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned events of ``<data_dir>/web_events.parquet``."""
-    return clean_events(read_table(spark, data_dir, "web_events"))
+    """Cleaned events of ``<data_dir>/web_events.parquet`` (stored table)."""
+    return stored(spark, table_path(data_dir, "web_events"), "events",
+                  lambda: clean_events(read_table(spark, data_dir, "web_events")))
 
 
 # ---------------------------------------------------------------- requests
@@ -132,8 +149,9 @@ def clean_requests(raw: DataFrame) -> DataFrame:
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned requests of ``<data_dir>/access_log.parquet``."""
-    return clean_requests(read_table(spark, data_dir, "access_log"))
+    """Cleaned requests of ``<data_dir>/access_log.parquet`` (stored table)."""
+    return stored(spark, table_path(data_dir, "access_log"), "requests",
+                  lambda: clean_requests(read_table(spark, data_dir, "access_log")))
 
 
 # ---------------------------------------------------------------- crawls
@@ -153,8 +171,9 @@ def latest_crawls(raw: DataFrame, only_ok: bool = False) -> DataFrame:
 
 
 def crawls(spark: SparkSession, data_dir: str, only_ok: bool = False) -> DataFrame:
-    """Latest crawls of ``<data_dir>/page_crawls.parquet``."""
-    return latest_crawls(read_table(spark, data_dir, "page_crawls"), only_ok)
+    """Latest crawls of ``<data_dir>/page_crawls.parquet`` (stored table)."""
+    return stored(spark, table_path(data_dir, "page_crawls"), "crawls_ok" if only_ok else "crawls",
+                  lambda: latest_crawls(read_table(spark, data_dir, "page_crawls"), only_ok))
 
 
 # ---------------------------------------------------------------- SQL twins

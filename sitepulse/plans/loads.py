@@ -49,7 +49,7 @@ def sessions_rows(raw: DataFrame) -> DataFrame:
 def events_rows(raw: DataFrame) -> DataFrame:
     """Rows a full event load writes: one per event_id, renamed."""
     check_schema(raw, EVENT_COLUMNS, "web_events")
-    e = feeds.clean_events(raw)
+    e = feeds.clean_events(raw, columns=None)
     return e.select(
         "event_id", C("event_timestamp").alias("event_time"), "session_id",
         C("user_id").alias("user_pseudo_id"), C("event_type").alias("event_name"), "page_url",
