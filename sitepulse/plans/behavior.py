@@ -41,38 +41,33 @@ def in_session_order() -> Window:
 def page_behavior_of(r: DataFrame, e: DataFrame) -> DataFrame:
     """Per request path: server stats, browser engagement stats, score.
 
-    Both sides are reduced to one row per path before the join.
+    Both sides are reduced to one row per path before the join. Expressions
+    are SQL text: one parse each instead of one call per operator.
     """
-    s = C("status_code")
-    server = r.groupBy("path").agg(
-        F.count(F.lit(1)).alias("total_requests"),
-        F.count_if(s == 200).alias("ok_count"),
-        F.count_if(s.between(400, 599)).alias("error_count"),
-        F.avg("response_time_ms").alias("avg_response_ms"),
-        (F.coalesce(F.sum("response_size"), F.lit(0)) / 1048576.0).alias("total_mb_served"))
-    browser = e.groupBy("path").agg(
-        F.count(F.lit(1)).alias("e_total"),
-        F.count_if(is_type("click")).alias("e_clicks"),
-        F.count_if(is_type("scroll")).alias("e_scrolls"),
-        F.count_if(is_type("pageview")).alias("e_pageviews"),
-        F.count_if(is_type("form_submit")).alias("e_forms"),
-        F.avg(F.when(is_type("scroll"), C("scroll_depth") * 100.0)).alias("avg_scroll_depth_pct"))
-    j = server.join(browser, on="path", how="left")
-
-    def z(c: str) -> Column:
-        return F.coalesce(C(c), F.lit(0)).cast("long")
-
-    rate = F.coalesce(pct(z("e_clicks") + z("e_forms"), z("e_total")), F.lit(0.0))
-    return j.select(
+    server = r.groupBy("path").agg(*[F.expr(x) for x in (
+        "count(1) AS total_requests",
+        "count_if(status_code = 200) AS ok_count",
+        "count_if(status_code BETWEEN 400 AND 599) AS error_count",
+        "avg(response_time_ms) AS avg_response_ms",
+        "coalesce(sum(response_size), 0) / 1048576.0D AS total_mb_served")])
+    browser = e.groupBy("path").agg(*[F.expr(x) for x in (
+        "count(1) AS e_total",
+        "count_if(event_type = 'click') AS e_clicks",
+        "count_if(event_type = 'scroll') AS e_scrolls",
+        "count_if(event_type = 'pageview') AS e_pageviews",
+        "count_if(event_type = 'form_submit') AS e_forms",
+        "avg(CASE WHEN event_type = 'scroll' THEN scroll_depth * 100.0 END) AS avg_scroll_depth_pct")])
+    rate = ("coalesce(CASE WHEN coalesce(e_total, 0) <> 0 THEN "
+            "(coalesce(e_clicks, 0) + coalesce(e_forms, 0)) * 100.0D / e_total END, 0.0)")
+    return server.join(browser, on="path", how="left").selectExpr(
         "path", "total_requests", "ok_count", "error_count",
-        pct(C("error_count"), C("total_requests")).alias("error_rate_pct"),
+        "CASE WHEN total_requests <> 0 THEN error_count * 100.0D / total_requests END AS error_rate_pct",
         "avg_response_ms", "total_mb_served",
-        z("e_total").alias("total_events"), z("e_clicks").alias("clicks"),
-        z("e_scrolls").alias("scrolls"), z("e_pageviews").alias("pageviews"),
-        z("e_forms").alias("form_submits"), "avg_scroll_depth_pct",
-        rate.alias("engagement_rate_pct"),
-        (0.5 * F.coalesce(C("avg_scroll_depth_pct"), F.lit(0.0)) / 100.0 + 0.5 * rate / 100.0)
-        .alias("engagement_score"))
+        "coalesce(e_total, 0) AS total_events", "coalesce(e_clicks, 0) AS clicks",
+        "coalesce(e_scrolls, 0) AS scrolls", "coalesce(e_pageviews, 0) AS pageviews",
+        "coalesce(e_forms, 0) AS form_submits", "avg_scroll_depth_pct",
+        f"{rate} AS engagement_rate_pct",
+        f"0.5 * coalesce(avg_scroll_depth_pct, 0.0) / 100.0 + 0.5 * {rate} / 100.0 AS engagement_score")
 
 
 def page_behavior(spark: SparkSession, data_dir: str) -> DataFrame:

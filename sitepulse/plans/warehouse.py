@@ -172,37 +172,33 @@ def foreign_key_null_rates(facts: DataFrame, keys: list[str]) -> DataFrame:
 def daily_summary_of(s: DataFrame, e: DataFrame, r: DataFrame) -> DataFrame:
     """Daily KPI table over sessions, events and requests (one row per
     session date); each source is aggregated per day before the joins."""
-    days = s.groupBy(C("session_date").alias("report_date")).agg(
-        F.sum("sessions").cast("long").alias("total_sessions"),
-        F.sum("new_users").cast("long").alias("total_new_users"),
-        F.sum("pageviews").cast("long").alias("total_pageviews"),
-        F.sum("conversions").cast("long").alias("total_conversions"),
-        F.sum("revenue").alias("total_revenue"),
-        pct(F.sum(bounced_weight()), F.sum("sessions")).alias("avg_bounce_rate_pct"),
-        F.avg("session_duration_s").alias("avg_session_duration_s"))
-    ev = e.groupBy(utc_date(C("event_timestamp")).alias("report_date")).agg(
-        F.count(F.lit(1)).alias("total_events"),
-        F.countDistinct("session_id").alias("active_sessions"),
-        F.avg(F.when(C("event_type") == "scroll", C("scroll_depth") * 100.0)).alias("avg_scroll_depth_pct"))
-    rq = r.groupBy(utc_date(C("log_timestamp")).alias("report_date")).agg(
-        F.count(F.lit(1)).alias("total_requests"),
-        count_when(C("status_code") >= 400).alias("error_requests"),
-        F.avg("response_time_ms").alias("avg_response_ms"))
+    utc_day = "to_date(to_utc_timestamp({}, current_timezone()))"
+    days = s.groupBy(C("session_date").alias("report_date")).agg(*[F.expr(x) for x in (
+        "CAST(sum(sessions) AS BIGINT) AS total_sessions",
+        "CAST(sum(new_users) AS BIGINT) AS total_new_users",
+        "CAST(sum(pageviews) AS BIGINT) AS total_pageviews",
+        "CAST(sum(conversions) AS BIGINT) AS total_conversions",
+        "sum(revenue) AS total_revenue",
+        "sum(CASE WHEN bounce THEN sessions ELSE 0 END) * 100.0D / sum(sessions) AS avg_bounce_rate_pct",
+        "avg(session_duration_s) AS avg_session_duration_s")])
+    ev = e.groupBy(F.expr(utc_day.format("event_timestamp")).alias("report_date")).agg(*[F.expr(x) for x in (
+        "count(1) AS total_events", "count(DISTINCT session_id) AS active_sessions",
+        "avg(CASE WHEN event_type = 'scroll' THEN scroll_depth * 100.0 END) AS avg_scroll_depth_pct")])
+    rq = r.groupBy(F.expr(utc_day.format("log_timestamp")).alias("report_date")).agg(*[F.expr(x) for x in (
+        "count(1) AS total_requests", "count_if(status_code >= 400) AS error_requests",
+        "avg(response_time_ms) AS avg_response_ms")])
     j = days.join(ev, "report_date", "left").join(rq, "report_date", "left")
-
-    def z(c: str, t: str = "long") -> Column:
-        return F.coalesce(C(c), F.lit(0)).cast(t)
-
-    return j.select(
+    return j.selectExpr(
         "report_date", "total_sessions", "total_new_users", "total_pageviews", "total_conversions",
         "total_revenue", "avg_bounce_rate_pct", "avg_session_duration_s",
-        z("total_events").alias("total_events"), z("active_sessions").alias("active_sessions"),
-        z("avg_scroll_depth_pct", "double").alias("avg_scroll_depth_pct"),
-        z("total_requests").alias("total_requests"), z("error_requests").alias("error_requests"),
-        F.coalesce(pct(C("error_requests"), C("total_requests")), F.lit(0.0)).alias("error_rate_pct"),
-        z("avg_response_ms", "double").alias("avg_response_ms"),
-        pct(C("total_conversions"), C("total_sessions")).alias("conversion_rate_pct"),
-        safe_div(C("total_revenue"), C("total_sessions")).alias("revenue_per_session"))
+        "coalesce(total_events, 0) AS total_events", "coalesce(active_sessions, 0) AS active_sessions",
+        "coalesce(avg_scroll_depth_pct, 0.0) AS avg_scroll_depth_pct",
+        "coalesce(total_requests, 0) AS total_requests", "coalesce(error_requests, 0) AS error_requests",
+        "coalesce(CASE WHEN total_requests <> 0 THEN error_requests * 100.0D / total_requests END, 0.0)"
+        " AS error_rate_pct",
+        "coalesce(avg_response_ms, 0.0) AS avg_response_ms",
+        "CASE WHEN total_sessions <> 0 THEN total_conversions * 100.0D / total_sessions END AS conversion_rate_pct",
+        "CASE WHEN total_sessions <> 0 THEN total_revenue / total_sessions END AS revenue_per_session")
 
 
 def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,15 +6,18 @@ it in every plan -- the load-once, query-many shape of a warehouse. A table
 is keyed by the raw input's path and a fingerprint of its files (total
 length, file count, newest modification time), so new or changed input
 files produce a new table and never a stale answer. The write is committed
-with Spark's ``_SUCCESS`` marker; a table without it is rebuilt.
+with Spark's ``_SUCCESS`` marker; a table without it is rebuilt. The
+table's schema is kept beside it, so reading it needs no footer scan.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from sitepulse.session import warehouse_root
 
@@ -51,6 +54,16 @@ def stored(spark: SparkSession, source_path: str, name: str,
     key = hashlib.sha1(f"{source_path}|{fingerprint(spark, source_path)}".encode()).hexdigest()[:20]
     target = f"{warehouse_root(spark)}/feeds/{name}/{key}"
     marker, fs = _fs(spark, f"{target}/_SUCCESS")
+    schema_file, _ = _fs(spark, f"{target}/_schema.json")
     if not fs.exists(marker):
-        build().write.mode("overwrite").parquet(target)
+        df = build()
+        df.write.mode("overwrite").parquet(target)
+        out = fs.create(schema_file, True)
+        out.writeUTF(df.schema.json())
+        out.close()
+    if fs.exists(schema_file):
+        stream = fs.open(schema_file)
+        schema = StructType.fromJson(json.loads(stream.readUTF()))
+        stream.close()
+        return spark.read.schema(schema).parquet(target)
     return spark.read.parquet(target)
