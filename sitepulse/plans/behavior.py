@@ -137,17 +137,15 @@ FROM g
 
 def engagement_events_of(e: DataFrame) -> DataFrame:
     """Per path event mix, unique sessions and users, interaction rate."""
-    g = e.groupBy("path").agg(
-        F.count(F.lit(1)).alias("total_events"),
-        F.count_if(is_type("click")).alias("click_events"),
-        F.count_if(is_type("scroll")).alias("scroll_events"),
-        F.count_if(is_type("pageview")).alias("pageview_events"),
-        F.count_if(is_type("form_submit")).alias("form_submit_events"),
-        F.countDistinct("session_id").alias("unique_sessions"),
-        F.countDistinct("user_id").alias("unique_users"))
-    return g.select("*", pct(C("click_events") + C("form_submit_events"), C("total_events"))
-                    .alias("interaction_rate_pct"),
-                    safe_div(C("total_events"), C("unique_sessions")).alias("events_per_session"))
+    g = e.groupBy("path").agg(*[F.expr(x) for x in (
+        "count(1) AS total_events", "count_if(event_type = 'click') AS click_events",
+        "count_if(event_type = 'scroll') AS scroll_events",
+        "count_if(event_type = 'pageview') AS pageview_events",
+        "count_if(event_type = 'form_submit') AS form_submit_events",
+        "count(DISTINCT session_id) AS unique_sessions", "count(DISTINCT user_id) AS unique_users")])
+    return g.selectExpr(
+        "*", "(click_events + form_submit_events) * 100.0D / total_events AS interaction_rate_pct",
+        "try_divide(CAST(total_events AS DOUBLE), unique_sessions) AS events_per_session")
 
 
 def engagement_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sitepulse.functions.calendar import utc_date
 from sitepulse.functions.metrics import pct
-from sitepulse.functions.urls import has_scheme_host, normalise_url, url_path
+from sitepulse.functions.urls import has_scheme_host, normalise_url, url_path, url_path_sql
 from sitepulse.operators.ranking import latest_per_key, top_k_per_group
 from sitepulse.plans.feeds import (
     SESSIONS_SQL, crawls, latest_crawls_sql, sessions, sql_normalise_url, sql_url_path,
@@ -35,12 +35,12 @@ def blank(c: Column) -> Column:
 
 def organic_by_path(s: DataFrame) -> DataFrame:
     """Organic Search sessions per landing path (one row per path)."""
-    return s.where((C("channel_grouping") == ORGANIC_CHANNEL) & C("landing_page").isNotNull()).groupBy(
-        url_path(C("landing_page")).alias("page_path")).agg(
-        F.sum("sessions").cast("long").alias("organic_sessions"),
-        F.sum("pageviews").cast("long").alias("organic_pageviews"),
-        F.avg("session_duration_s").alias("avg_session_duration_s"),
-        F.sum(bounced_weight()).cast("long").alias("organic_bounces"))
+    return s.where(f"channel_grouping = '{ORGANIC_CHANNEL}' AND landing_page IS NOT NULL").groupBy(
+        F.expr(url_path_sql("landing_page")).alias("page_path")).agg(*[F.expr(x) for x in (
+            "CAST(sum(sessions) AS BIGINT) AS organic_sessions",
+            "CAST(sum(pageviews) AS BIGINT) AS organic_pageviews",
+            "avg(session_duration_s) AS avg_session_duration_s",
+            "CAST(sum(CASE WHEN bounce THEN sessions ELSE 0 END) AS BIGINT) AS organic_bounces")])
 
 
 ORGANIC_BY_PATH_SQL = f"""
@@ -53,12 +53,12 @@ organic AS (SELECT {sql_url_path('landing_page')} AS page_path, sum(sessions)::B
 
 def with_organic(pages: DataFrame, s: DataFrame) -> DataFrame:
     """Attach organic session metrics of each page's path (0 when none)."""
-    j = pages.withColumn("page_path", url_path(C("url"))).join(
-        organic_by_path(s), on="page_path", how="left").drop("page_path")
-    for c in ("organic_sessions", "organic_pageviews", "organic_bounces"):
-        j = j.withColumn(c, F.coalesce(C(c), F.lit(0)).cast("long"))
-    return j.withColumn("avg_session_duration_s",
-                        F.coalesce(C("avg_session_duration_s"), F.lit(0.0)))
+    j = pages.withColumn("page_path", F.expr(url_path_sql("url"))).join(
+        organic_by_path(s), on="page_path", how="left")
+    keep = [c for c in pages.columns]
+    return j.selectExpr(*keep, *[f"CAST(coalesce({c}, 0) AS BIGINT) AS {c}" for c in (
+        "organic_sessions", "organic_pageviews", "organic_bounces")],
+        "coalesce(avg_session_duration_s, 0.0) AS avg_session_duration_s")
 
 
 # ------------------------------------------------------------------ seo_overview

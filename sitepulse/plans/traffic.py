@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 
 from sitepulse.functions.calendar import day_name, iso_dow, month_name, month_start, week_start
 from sitepulse.functions.metrics import pct, round_half_away, safe_div
-from sitepulse.functions.urls import url_path
+from sitepulse.functions.urls import url_path, url_path_sql
 from sitepulse.operators.ranking import with_share
 from sitepulse.plans.feeds import SESSIONS_SQL, sessions, sql_url_path
 
@@ -32,16 +32,25 @@ def engaged_weight() -> Column:
     return F.when(~C("bounce"), C("sessions"))
 
 
+# Weighted bounce rate of a group of session rows (SQL text).
+BOUNCE_PCT = ("try_divide(CAST(sum(CASE WHEN bounce THEN sessions ELSE 0 END) AS DOUBLE) * 100.0D, "
+              "sum(sessions))")
+
+
+def sql(*exprs: str) -> list[Column]:
+    """Columns from SQL expression texts (one parse each when a plan is
+    built, instead of one call per operator)."""
+    return [F.expr(x) for x in exprs]
+
+
 def traffic_measures(prefix: str = "total_") -> list[Column]:
     """Sums of the session weights and the weighted bounce rate."""
-    return [
-        F.sum("sessions").cast("long").alias(f"{prefix}sessions"),
-        F.sum("new_users").cast("long").alias(
-            "total_new_users" if prefix == "total_" else "new_users"),
-        F.sum("pageviews").cast("long").alias(f"{prefix}pageviews"),
-        pct(F.sum(bounced_weight()), F.sum("sessions")).alias("bounce_rate_pct"),
-        F.avg("session_duration_s").alias("avg_session_duration"),
-    ]
+    new_users = "total_new_users" if prefix == "total_" else "new_users"
+    return sql(f"CAST(sum(sessions) AS BIGINT) AS {prefix}sessions",
+               f"CAST(sum(new_users) AS BIGINT) AS {new_users}",
+               f"CAST(sum(pageviews) AS BIGINT) AS {prefix}pageviews",
+               f"{BOUNCE_PCT} AS bounce_rate_pct",
+               "avg(session_duration_s) AS avg_session_duration")
 
 
 def _in_range(df: DataFrame, start, end, col: str = "session_date") -> DataFrame:
@@ -61,15 +70,13 @@ def daily_traffic_of(s: DataFrame) -> DataFrame:
     The moving average is a window over the per-day frame (one row per
     calendar day, a few hundred rows per year), never over raw sessions.
     """
-    daily = s.groupBy("session_date").agg(
-        F.sum("sessions").cast("long").alias("total_sessions"),
-        F.sum("new_users").cast("long").alias("new_users"),
-        F.sum("pageviews").cast("long").alias("total_pageviews"),
-        pct(F.sum(bounced_weight()), F.sum("sessions")).alias("bounce_rate_pct"),
-        F.avg("session_duration_s").alias("avg_session_duration"),
-    )
-    w = Window.orderBy("session_date").rowsBetween(-6, 0)
-    return daily.withColumn("sessions_7day_avg", F.avg("total_sessions").over(w))
+    daily = s.groupBy("session_date").agg(*sql(
+        "CAST(sum(sessions) AS BIGINT) AS total_sessions",
+        "CAST(sum(new_users) AS BIGINT) AS new_users",
+        "CAST(sum(pageviews) AS BIGINT) AS total_pageviews",
+        f"{BOUNCE_PCT} AS bounce_rate_pct", "avg(session_duration_s) AS avg_session_duration"))
+    return daily.withColumn("sessions_7day_avg", F.expr(
+        "avg(total_sessions) OVER (ORDER BY session_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)"))
 
 
 def daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,20 +101,15 @@ SELECT *, avg(total_sessions) OVER (ORDER BY session_date ROWS BETWEEN 6 PRECEDI
 def traffic_by_day_channel_of(s: DataFrame) -> DataFrame:
     """Per (date, channel, source, medium) with calendar attributes."""
     g = s.groupBy("session_date", C("channel_grouping").alias("channel"), "source", "medium").agg(
-        F.sum("sessions").cast("long").alias("total_sessions"),
-        F.sum("new_users").cast("long").alias("new_users"),
-        F.sum("pageviews").cast("long").alias("total_pageviews"),
-        pct(F.sum(bounced_weight()), F.sum("sessions")).alias("bounce_rate_pct"),
-        F.avg("session_duration_s").alias("avg_session_duration"),
-    )
-    d = C("session_date")
-    return g.select(
-        "session_date", F.year(d).alias("year"), F.month(d).alias("month"),
-        month_name(d).alias("month_name"), F.weekofyear(d).alias("week"),
-        iso_dow(d).alias("day_of_week"), day_name(d).alias("day_name"),
-        (iso_dow(d) >= 6).alias("is_weekend"), "channel", "source", "medium",
-        "total_sessions", C("total_sessions").alias("total_users"), "new_users",
-        "total_pageviews", "bounce_rate_pct", "avg_session_duration")
+        *traffic_measures())
+    dow = "((dayofweek(session_date) + 5) % 7 + 1)"
+    return g.selectExpr(
+        "session_date", "year(session_date) AS year", "month(session_date) AS month",
+        "date_format(session_date, 'MMMM') AS month_name", "weekofyear(session_date) AS week",
+        f"{dow} AS day_of_week", "date_format(session_date, 'EEEE') AS day_name",
+        f"{dow} >= 6 AS is_weekend", "channel", "source", "medium", "total_sessions",
+        "total_sessions AS total_users", "total_new_users AS new_users", "total_pageviews",
+        "bounce_rate_pct", "avg_session_duration")
 
 
 def traffic_by_day_channel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,20 +261,25 @@ def channel_rate(channel: Column) -> Column:
     return expr.otherwise(F.lit(DEFAULT_CONVERSION_RATE))
 
 
+def channel_rate_sql(channel: str = "channel") -> str:
+    """Spark SQL text of the modelled conversion rate of a channel."""
+    cases = " ".join(f"WHEN '{k}' THEN {v}D" for k, v in CHANNEL_CONVERSION_RATES.items())
+    return f"CASE {channel} {cases} ELSE {DEFAULT_CONVERSION_RATE}D END"
+
+
 def channel_conversions_of(s: DataFrame) -> DataFrame:
     """Modelled goals and revenue per (date, channel, source, medium)."""
-    g = s.groupBy("session_date", C("channel_grouping").alias("channel"), "source", "medium").agg(
-        F.sum("sessions").cast("long").alias("sessions"),
-        F.sum("new_users").cast("long").alias("new_users"),
-        F.sum("pageviews").cast("long").alias("pageviews"),
-        F.coalesce(F.sum(engaged_weight()), F.lit(0)).cast("long").alias("engaged_sessions"))
-    rate = channel_rate(C("channel"))
-    return g.select(
+    g = s.groupBy("session_date", C("channel_grouping").alias("channel"), "source", "medium").agg(*sql(
+        "CAST(sum(sessions) AS BIGINT) AS sessions", "CAST(sum(new_users) AS BIGINT) AS new_users",
+        "CAST(sum(pageviews) AS BIGINT) AS pageviews",
+        "CAST(coalesce(sum(CASE WHEN NOT bounce THEN sessions END), 0) AS BIGINT) AS engaged_sessions"))
+    rate = channel_rate_sql()
+    return g.selectExpr(
         "session_date", "channel", "source", "medium", "sessions", "new_users", "pageviews",
-        "engaged_sessions", round_half_away(C("sessions") * rate).alias("goal_completions"),
-        (C("sessions") * rate * REVENUE_PER_CONVERSION).alias("revenue"),
-        (rate * 100.0).alias("conversion_rate_pct"),
-        F.lit(REVENUE_PER_CONVERSION).alias("revenue_per_conversion"))
+        "engaged_sessions", f"CAST(round(sessions * {rate}, 0) AS BIGINT) AS goal_completions",
+        f"sessions * {rate} * {REVENUE_PER_CONVERSION}D AS revenue",
+        f"{rate} * 100.0D AS conversion_rate_pct",
+        f"{REVENUE_PER_CONVERSION}D AS revenue_per_conversion")
 
 
 def channel_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -658,17 +665,15 @@ SELECT *, 100.0 * high_quality / total_sessions AS high_quality_pct,
 
 def conversion_by_landing_page_of(s: DataFrame, min_sessions: int = 10) -> DataFrame:
     """Per landing path with at least ``min_sessions`` session weight."""
-    g = s.where(C("landing_page").isNotNull()).groupBy(
-        url_path(C("landing_page")).alias("landing_path")).agg(
-        F.sum("sessions").cast("long").alias("sessions"),
-        F.sum("conversions").cast("long").alias("conversions"),
-        F.sum("revenue").alias("revenue"),
-        F.sum(bounced_weight()).alias("_b"))
-    g = g.where(C("sessions") >= min_sessions)
-    return g.select("landing_path", "sessions", "conversions", "revenue",
-                    pct(C("conversions"), C("sessions")).alias("cvr_pct"),
-                    safe_div(C("revenue"), C("sessions")).alias("revenue_per_session"),
-                    pct(C("_b"), C("sessions")).alias("bounce_rate_pct"))
+    g = s.where("landing_page IS NOT NULL").groupBy(
+        F.expr(url_path_sql("landing_page")).alias("landing_path")).agg(*sql(
+            "CAST(sum(sessions) AS BIGINT) AS sessions",
+            "CAST(sum(conversions) AS BIGINT) AS conversions", "sum(revenue) AS revenue",
+            f"{BOUNCE_PCT} AS bounce_rate_pct"))
+    return g.where(C("sessions") >= min_sessions).selectExpr(
+        "landing_path", "sessions", "conversions", "revenue",
+        "try_divide(conversions * 100.0D, sessions) AS cvr_pct",
+        "try_divide(revenue, sessions) AS revenue_per_session", "bounce_rate_pct")
 
 
 def conversion_by_landing_page(spark: SparkSession, data_dir: str,
@@ -727,15 +732,13 @@ FROM g
 
 def revenue_by_channel_of(s: DataFrame) -> DataFrame:
     """Revenue, AOV and revenue per session per (channel, device)."""
-    g = s.groupBy(C("channel_grouping").alias("channel"), "device_category").agg(
-        F.sum("sessions").cast("long").alias("sessions"),
-        F.sum("conversions").cast("long").alias("conversions"),
-        F.sum("revenue").alias("revenue"))
+    g = s.groupBy(C("channel_grouping").alias("channel"), "device_category").agg(*sql(
+        "CAST(sum(sessions) AS BIGINT) AS sessions",
+        "CAST(sum(conversions) AS BIGINT) AS conversions", "sum(revenue) AS revenue"))
     g = with_share(g, "revenue", "revenue_share_pct")
-    return g.select("channel", "device_category", "sessions", "conversions", "revenue",
-                    safe_div(C("revenue"), C("conversions")).alias("aov"),
-                    safe_div(C("revenue"), C("sessions")).alias("revenue_per_session"),
-                    "revenue_share_pct")
+    return g.selectExpr("channel", "device_category", "sessions", "conversions", "revenue",
+                        "try_divide(revenue, conversions) AS aov",
+                        "try_divide(revenue, sessions) AS revenue_per_session", "revenue_share_pct")
 
 
 def revenue_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
