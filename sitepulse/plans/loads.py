@@ -326,3 +326,38 @@ def run_crawl_upsert(spark: SparkSession, data_dir: str, root: str, as_of=None)
     quarantined = _write_quarantine_and_summary(raw, feeds.crawl_rules(), "crawls", root, run_id)
     sinks.overwrite_table(merged, root, "crawls")
     return LoadOutcome("crawls", merged.count(), quarantined)
+
+
+LOAD_EVENTS_FEED_SQL = """
+SELECT event_id, event_timestamp AS event_time, trim(session_id) AS session_id, trim(user_id) AS user_pseudo_id,
+       trim(event_type) AS event_name, trim(page_url) AS page_url, round(scroll_depth * 100)::INT AS scroll_depth_pct,
+       session_duration, trim(device_type) AS device_category, trim(browser) AS browser,
+       trim(referrer_url) AS referrer_url, trim(element_id) AS element_id, trim(element_class) AS element_class,
+       trim(element_text) AS element_text, event_value, trim(event_params) AS event_params, ingested_at
+FROM (SELECT DISTINCT * FROM web_events
+      WHERE event_timestamp IS NOT NULL AND (scroll_depth IS NULL OR scroll_depth BETWEEN 0 AND 1)
+        AND trim(event_type) IN ('pageview', 'click', 'scroll', 'form_submit') AND coalesce(trim(page_url), '') <> '')
+"""
+
+LOAD_ACCESS_LOG_SQL = """
+SELECT log_timestamp AS log_time, trim(ip_address) AS ip_address, trim(request_method) AS method,
+       split_part(trim(url), '?', 1) AS url,
+       CASE WHEN strpos(trim(url), '?') > 0 THEN substr(trim(url), strpos(trim(url), '?') + 1) END AS query_string,
+       status_code, response_size AS response_bytes, trim(referrer) AS referrer, trim(user_agent) AS user_agent,
+       response_time_ms
+FROM access_log
+WHERE log_timestamp IS NOT NULL AND status_code BETWEEN 100 AND 599 AND coalesce(trim(url), '') <> ''
+  AND response_size >= 1
+"""
+
+UPSERT_PAGE_CRAWLS_SQL = f"""
+WITH a AS (SELECT max(scraped_at) AS as_of FROM page_crawls),
+r AS (SELECT {feeds.sql_normalise_url('url')} AS url, coalesce(scraped_at, a.as_of) AS scraped_at, canonical_url,
+             trim(title) AS title, trim(meta_description) AS meta_description, trim(h1) AS h1, word_count, page_type,
+             load_time_ms, internal_links, external_links, images_count, has_schema_org, page_size_kb, http_status
+      FROM page_crawls, a
+      WHERE {feeds.sql_normalise_url('url')} IS NOT NULL AND coalesce(trim(title), '') <> '' AND word_count >= 1)
+SELECT * FROM r
+QUALIFY row_number() OVER (PARTITION BY url ORDER BY scraped_at DESC NULLS LAST, load_time_ms DESC NULLS LAST,
+                                                     word_count DESC NULLS LAST) = 1
+"""

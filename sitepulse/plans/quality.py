@@ -253,3 +253,17 @@ def freshness_by_table(spark: SparkSession, data_dir: str, as_of=None) -> DataFr
               .when(hours > 24, "warning").otherwise("ok"))
     return j.select("table_name", "row_count", "latest_ts", hours.alias("hours_stale"),
                     status.alias("status"))
+
+
+FRESHNESS_BY_TABLE_SQL = """
+WITH t AS (SELECT 'sessions' AS table_name, count(*) AS row_count, max(ingested_at) AS latest_ts FROM web_sessions
+           UNION ALL SELECT 'events', count(*), max(ingested_at) FROM web_events
+           UNION ALL SELECT 'access_log', count(*), max(log_timestamp) FROM access_log
+           UNION ALL SELECT 'crawls', count(*), max(scraped_at) FROM page_crawls),
+a AS (SELECT max(latest_ts) AS as_of FROM t)
+SELECT table_name, row_count, latest_ts, (epoch_us(as_of) - epoch_us(latest_ts)) / 3.6e9 AS hours_stale,
+       CASE WHEN latest_ts IS NULL THEN 'critical'
+            WHEN (epoch_us(as_of) - epoch_us(latest_ts)) / 3.6e9 > 48 THEN 'critical'
+            WHEN (epoch_us(as_of) - epoch_us(latest_ts)) / 3.6e9 > 24 THEN 'warning' ELSE 'ok' END AS status
+FROM t, a
+"""

@@ -775,3 +775,37 @@ def approx_top_landing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 20 landing paths by session weight over the whole export."""
     return approx_top_landing_pages_of(sessions(spark, data_dir))
 
+
+
+PERIOD_COMPARISON_SQL = f"""
+WITH {SESSIONS_SQL},
+b AS (SELECT max(session_date) - 29 AS cs, max(session_date) AS ce, max(session_date) - 59 AS ps,
+             max(session_date) - 30 AS pe FROM sessions),
+v AS (SELECT sum(CASE WHEN session_date BETWEEN cs AND ce THEN sessions END)::DOUBLE AS c_s,
+             sum(CASE WHEN session_date BETWEEN ps AND pe THEN sessions END)::DOUBLE AS p_s,
+             sum(CASE WHEN session_date BETWEEN cs AND ce THEN new_users END)::DOUBLE AS c_n,
+             sum(CASE WHEN session_date BETWEEN ps AND pe THEN new_users END)::DOUBLE AS p_n,
+             sum(CASE WHEN session_date BETWEEN cs AND ce THEN pageviews END)::DOUBLE AS c_p,
+             sum(CASE WHEN session_date BETWEEN ps AND pe THEN pageviews END)::DOUBLE AS p_p,
+             sum(CASE WHEN session_date BETWEEN cs AND ce THEN conversions END)::DOUBLE AS c_c,
+             sum(CASE WHEN session_date BETWEEN ps AND pe THEN conversions END)::DOUBLE AS p_c,
+             sum(CASE WHEN session_date BETWEEN cs AND ce THEN revenue END)::DOUBLE AS c_r,
+             sum(CASE WHEN session_date BETWEEN ps AND pe THEN revenue END)::DOUBLE AS p_r,
+             sum(CASE WHEN session_date BETWEEN cs AND ce AND bounce THEN sessions END)::DOUBLE AS c_b,
+             sum(CASE WHEN session_date BETWEEN ps AND pe AND bounce THEN sessions END)::DOUBLE AS p_b
+      FROM sessions, b),
+m AS (SELECT 'sessions' AS metric, c_s AS cur, p_s AS prev FROM v
+      UNION ALL SELECT 'new_users', c_n, p_n FROM v UNION ALL SELECT 'pageviews', c_p, p_p FROM v
+      UNION ALL SELECT 'conversions', c_c, p_c FROM v UNION ALL SELECT 'revenue', c_r, p_r FROM v
+      UNION ALL SELECT 'bounce_rate_pct', 100.0 * c_b / nullif(c_s, 0), 100.0 * p_b / nullif(p_s, 0) FROM v
+      UNION ALL SELECT 'cvr_pct', 100.0 * c_c / nullif(c_s, 0), 100.0 * p_c / nullif(p_s, 0) FROM v)
+SELECT metric, cur AS current, prev AS previous,
+       CASE WHEN prev IS NULL OR prev = 0 THEN 0.0 ELSE (cur - prev) * 100.0 / prev END AS change_pct
+FROM m
+"""
+
+APPROX_TOP_LANDING_PAGES_SQL = f"""
+WITH {SESSIONS_SQL}
+SELECT {sql_url_path('landing_page')} AS landing_path, sum(sessions)::BIGINT AS est_sessions
+FROM sessions WHERE landing_page IS NOT NULL GROUP BY 1 ORDER BY est_sessions DESC, landing_path LIMIT 20
+"""

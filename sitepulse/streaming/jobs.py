@@ -285,3 +285,49 @@ def run_late_rows(stream: DataFrame, root: str, checkpoint: str, delay_hours: in
     g = per_batch.groupBy("event_date").agg(F.sum("events").cast("long").alias("events"),
                                             F.sum("late_events").cast("long").alias("late_events"))
     return g.withColumn("late_pct", C("late_events") * 100.0 / C("events"))
+
+
+# DuckDB statements of the final tables the streaming jobs converge to.
+STREAM_EVENTS_INGEST_SQL = """
+SELECT event_id, event_timestamp AS event_time, trim(session_id) AS session_id, trim(user_id) AS user_pseudo_id,
+       trim(event_type) AS event_name, trim(page_url) AS page_url, round(scroll_depth * 100)::INT AS scroll_depth_pct,
+       event_value, ingested_at
+FROM (SELECT DISTINCT * FROM web_events
+      WHERE event_timestamp IS NOT NULL AND (scroll_depth IS NULL OR scroll_depth BETWEEN 0 AND 1)
+        AND trim(event_type) IN ('pageview', 'click', 'scroll', 'form_submit') AND coalesce(trim(page_url), '') <> '')
+"""
+
+STREAM_HOURLY_REQUEST_KPIS_SQL = f"""
+WITH {feeds.REQUESTS_SQL}
+SELECT date_trunc('hour', log_timestamp) AS window_start, date_trunc('hour', log_timestamp) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS requests, count(*) FILTER (WHERE status_code >= 400) AS error_requests,
+       100.0 * count(*) FILTER (WHERE status_code >= 400) / count(*) AS error_rate_pct,
+       avg(response_time_ms) AS avg_response_ms, count(DISTINCT ip_address) AS unique_ips
+FROM requests GROUP BY 1, 2
+"""
+
+STREAM_ERROR_RATE_MONITOR_SQL = f"""
+WITH {feeds.REQUESTS_SQL},
+w AS (SELECT date_trunc('hour', log_timestamp) - INTERVAL (k) HOUR AS window_start, status_code
+      FROM requests, range(0, 24) t(k)),
+g AS (SELECT window_start, window_start + INTERVAL 24 HOUR AS window_end, count(*) AS requests,
+             count(*) FILTER (WHERE status_code >= 400) AS error_requests FROM w GROUP BY 1, 2)
+SELECT *, 100.0 * error_requests / requests AS error_rate_pct,
+       CASE WHEN 100.0 * error_requests / requests > 10 THEN 'critical' ELSE 'warning' END AS severity
+FROM g WHERE 100.0 * error_requests / requests > 5
+"""
+
+STREAM_SESSION_WINDOWS_SQL = f"""
+WITH {feeds.EVENTS_SQL},
+e AS (SELECT user_id, event_timestamp, event_type,
+             CASE WHEN lag(event_timestamp) OVER (PARTITION BY user_id ORDER BY event_timestamp) IS NULL
+                    OR event_timestamp - lag(event_timestamp) OVER (PARTITION BY user_id ORDER BY event_timestamp)
+                       >= INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new_session
+      FROM events WHERE user_id IS NOT NULL),
+s AS (SELECT *, sum(new_session) OVER (PARTITION BY user_id ORDER BY event_timestamp
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM e)
+SELECT user_id, min(event_timestamp) AS session_start, max(event_timestamp) + INTERVAL 30 MINUTE AS session_end,
+       count(*) AS events, count(*) FILTER (WHERE event_type = 'pageview') AS pageviews,
+       (epoch_us(max(event_timestamp)) - epoch_us(min(event_timestamp))) / 1e6 AS duration_s
+FROM s GROUP BY user_id, sid
+"""
