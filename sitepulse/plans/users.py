@@ -29,24 +29,31 @@ def user_days(s: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ weekly cohorts
 
 def user_cohort_retention_of(s: DataFrame, max_offset: int = 8) -> DataFrame:
-    """Share of each weekly cohort active 0..``max_offset`` weeks later."""
-    weeks = user_days(s).select("user", week_start(C("session_date")).alias("week")).distinct()
-    cohort = weeks.groupBy("user").agg(F.min("week").alias("cohort_week"))
-    sizes = cohort.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_users"))
-    active = weeks.join(cohort, on="user").select(
-        "cohort_week", (F.datediff(C("week"), C("cohort_week")) / 7).cast("int").alias("weeks_since_cohort")
-    ).where(C("weeks_since_cohort") <= max_offset).groupBy("cohort_week", "weeks_since_cohort").agg(
-        F.count(F.lit(1)).alias("active_users"))
-    last_week = s.agg(week_start(F.max("session_date")).alias("_last"))
-    grid = sizes.crossJoin(F.broadcast(last_week)).select(
+    """Share of each weekly cohort active 0..``max_offset`` weeks later.
+
+    Three shuffles: distinct (user, week) pairs, the user's first week as a
+    window over that user's few week rows, and the (cohort, offset) counts.
+    The cohort size is the offset-0 count; offsets without active users come
+    from a small grid over the cohorts.
+    """
+    weeks = s.where("user_pseudo_id IS NOT NULL").selectExpr(
+        "user_pseudo_id AS user", "CAST(date_trunc('week', session_date) AS DATE) AS week").distinct()
+    offsets = weeks.selectExpr(
+        "min(week) OVER (PARTITION BY user) AS cohort_week", "week").selectExpr(
+        "cohort_week", "CAST(datediff(week, cohort_week) / 7 AS INT) AS weeks_since_cohort")
+    active = offsets.where(f"weeks_since_cohort <= {max_offset}").groupBy(
+        "cohort_week", "weeks_since_cohort").agg(F.expr("count(1) AS active_users"))
+    last_week = s.agg(F.expr("CAST(date_trunc('week', max(session_date)) AS DATE) AS _last"))
+    sizes = active.where("weeks_since_cohort = 0").selectExpr("cohort_week", "active_users AS cohort_users")
+    grid = sizes.crossJoin(F.broadcast(last_week)).selectExpr(
         "cohort_week", "cohort_users", "_last",
-        F.explode(F.sequence(F.lit(0), F.lit(max_offset))).alias("weeks_since_cohort")
-    ).where(F.date_add(C("cohort_week"), C("weeks_since_cohort") * 7) <= C("_last"))
-    j = grid.join(active, on=["cohort_week", "weeks_since_cohort"], how="left")
-    a = F.coalesce(C("active_users"), F.lit(0)).cast("long")
-    return j.select("cohort_week", C("weeks_since_cohort").cast("int").alias("weeks_since_cohort"),
-                    C("cohort_users").cast("long").alias("cohort_users"), a.alias("active_users"),
-                    pct(a, C("cohort_users")).alias("retention_pct"))
+        f"explode(sequence(0, {max_offset})) AS weeks_since_cohort").where(
+        "date_add(cohort_week, weeks_since_cohort * 7) <= _last")
+    return grid.join(active, on=["cohort_week", "weeks_since_cohort"], how="left").selectExpr(
+        "cohort_week", "CAST(weeks_since_cohort AS INT) AS weeks_since_cohort",
+        "CAST(cohort_users AS BIGINT) AS cohort_users",
+        "CAST(coalesce(active_users, 0) AS BIGINT) AS active_users",
+        "coalesce(active_users, 0) * 100.0D / cohort_users AS retention_pct")
 
 
 def user_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,31 +204,28 @@ def attribution_models_of(s: DataFrame) -> DataFrame:
     """First-touch, last-touch and linear credit of users' conversions and
     revenue per channel.
 
-    One aggregate per user (min_by/max_by of the channel over the session
-    order, totals and session count) and one per (user, channel); linear
-    credit is the user's total times the channel's share of their sessions.
+    One aggregate per (user, channel) keeps the channel's session count,
+    totals and its first and last session in the user's order; a window over
+    each user's few channel rows adds the user's totals and overall first and
+    last session; one aggregate per channel sums the credits. The shared hot
+    client becomes a handful of (user, channel) rows before any shuffle by user.
     """
-    u = s.where(C("user_pseudo_id").isNotNull()).select(
-        C("user_pseudo_id").alias("user"), C("channel_grouping").alias("channel"),
-        "session_date", "ingested_at", "session_id", "conversions", "revenue")
-    order = F.struct("session_date", "ingested_at", "session_id")
-    per_user = u.groupBy("user").agg(
-        F.min_by("channel", order).alias("first_channel"), F.max_by("channel", order).alias("last_channel"),
-        F.sum("conversions").cast("double").alias("conv"), F.sum("revenue").alias("rev"),
-        F.count(F.lit(1)).alias("n"))
-    per_user_channel = u.groupBy("user", "channel").agg(F.count(F.lit(1)).alias("k"))
-    linear = per_user_channel.join(per_user.select("user", "conv", "rev", "n"), on="user").groupBy(
-        "channel").agg(F.sum(C("conv") * C("k") / C("n")).alias("linear_conversions"),
-                       F.sum(C("rev") * C("k") / C("n")).alias("linear_revenue"))
-    first = per_user.groupBy(C("first_channel").alias("channel")).agg(
-        F.sum("conv").alias("first_touch_conversions"), F.sum("rev").alias("first_touch_revenue"))
-    last = per_user.groupBy(C("last_channel").alias("channel")).agg(
-        F.sum("conv").alias("last_touch_conversions"), F.sum("rev").alias("last_touch_revenue"))
-    j = linear.join(first, "channel", "left").join(last, "channel", "left")
-    z = [F.coalesce(C(c), F.lit(0.0)).alias(c) for c in (
-        "first_touch_conversions", "last_touch_conversions", "linear_conversions",
-        "first_touch_revenue", "last_touch_revenue", "linear_revenue")]
-    return j.select("channel", *z)
+    order = "struct(session_date, ingested_at, session_id)"
+    per = s.where("user_pseudo_id IS NOT NULL").groupBy(
+        C("user_pseudo_id").alias("user"), C("channel_grouping").alias("channel")).agg(*[F.expr(x) for x in (
+            "count(1) AS k", f"min({order}) AS f", f"max({order}) AS l",
+            "CAST(sum(conversions) AS DOUBLE) AS conv", "CAST(sum(revenue) AS DOUBLE) AS rev")])
+    u = per.selectExpr(
+        "channel", "k", "f", "l", "sum(k) OVER (PARTITION BY user) AS n",
+        "sum(conv) OVER (PARTITION BY user) AS uconv", "sum(rev) OVER (PARTITION BY user) AS urev",
+        "min(f) OVER (PARTITION BY user) AS uf", "max(l) OVER (PARTITION BY user) AS ul")
+    return u.groupBy("channel").agg(*[F.expr(x) for x in (
+        "sum(CASE WHEN f = uf THEN uconv ELSE 0.0D END) AS first_touch_conversions",
+        "sum(CASE WHEN l = ul THEN uconv ELSE 0.0D END) AS last_touch_conversions",
+        "sum(uconv * k / n) AS linear_conversions",
+        "sum(CASE WHEN f = uf THEN urev ELSE 0.0D END) AS first_touch_revenue",
+        "sum(CASE WHEN l = ul THEN urev ELSE 0.0D END) AS last_touch_revenue",
+        "sum(urev * k / n) AS linear_revenue")])
 
 
 def attribution_models(spark: SparkSession, data_dir: str) -> DataFrame:

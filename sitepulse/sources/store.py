@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import warnings
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,10 +58,14 @@ def stored(spark: SparkSession, source_path: str, name: str,
     schema_file, _ = _fs(spark, f"{target}/_schema.json")
     if not fs.exists(marker):
         df = build()
-        df.write.mode("overwrite").parquet(target)
-        out = fs.create(schema_file, True)
-        out.writeUTF(df.schema.json())
-        out.close()
+        try:
+            df.write.mode("overwrite").parquet(target)
+            out = fs.create(schema_file, True)
+            out.writeUTF(df.schema.json())
+            out.close()
+        except Exception as exc:  # the warehouse is not writable: answer from the raw feed
+            warnings.warn(f"cannot store {name} under {target}: {exc}", stacklevel=2)
+            return df
     if fs.exists(schema_file):
         stream = fs.open(schema_file)
         schema = StructType.fromJson(json.loads(stream.readUTF()))
