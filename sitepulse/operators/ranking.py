@@ -31,19 +31,15 @@ def with_share(df: DataFrame, value: str, share: str, partition: list[str] | Non
                scale: float = 100.0) -> DataFrame:
     """Add ``share`` = scale * value / total of value (within ``partition``).
 
-    The total is an aggregate joined back: a one-row frame (broadcast) when
-    there is no partition, else a per-partition aggregate on the partition
-    keys. No un-partitioned window, so no single-task step.
+    ``df`` is an aggregated frame whose groups come from a bounded domain
+    (channels, devices, countries, status codes, ...). The total is a window
+    sum over those few rows, so the aggregation feeding ``df`` runs once; a
+    total computed as a separate aggregate would scan and shuffle the input
+    a second time.
     """
-    if partition:
-        totals = df.groupBy(*partition).agg(F.sum(value).alias("_total"))
-        out = df.join(totals, on=partition, how="left")
-    else:
-        totals = df.agg(F.sum(value).alias("_total"))
-        out = df.crossJoin(F.broadcast(totals))
-    share_col = F.when(F.col("_total") != 0,
-                       F.col(value).cast("double") * scale / F.col("_total").cast("double"))
-    return out.withColumn(share, share_col).drop("_total")
+    w = Window.partitionBy(*partition) if partition else Window.partitionBy()
+    total = F.sum(value).over(w)
+    return df.withColumn(share, F.when(total != 0, F.col(value).cast("double") * scale / total))
 
 
 def top_k(df: DataFrame, k: int | None, order: list[Column]) -> DataFrame:

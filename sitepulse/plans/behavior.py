@@ -407,15 +407,20 @@ FROM per GROUP BY device_type
 
 
 def micro_conversions_of(e: DataFrame) -> DataFrame:
-    """Per event type: events, sessions and share of all sessions."""
-    g = e.groupBy("event_type").agg(F.count(F.lit(1)).alias("events"),
-                                    F.countDistinct("session_id").alias("sessions"))
-    total = e.agg(F.countDistinct("session_id").alias("_all"))
-    j = g.crossJoin(F.broadcast(total))
-    label = F.when(C("event_type") == "form_submit", F.lit("Form Submission")).otherwise(
-        F.initcap(F.regexp_replace(C("event_type"), "_", " ")))
-    return j.select("event_type", label.alias("label"), "events", "sessions",
-                    pct(C("sessions"), C("_all")).alias("session_rate_pct"))
+    """Per event type: events, sessions and share of all sessions.
+
+    One scan: a grouping-sets aggregate gives the per-type counts and the
+    distinct sessions over all events together.
+    """
+    g = e.groupingSets([["event_type"], []], "event_type").agg(
+        F.expr("count(1) AS events"), F.expr("count(DISTINCT session_id) AS sessions"),
+        F.expr("grouping_id() AS gid"))
+    g = g.withColumn("_all", F.max(F.when(C("gid") == 1, C("sessions"))).over(Window.partitionBy()))
+    return g.where("gid = 0").selectExpr(
+        "event_type",
+        "CASE WHEN event_type = 'form_submit' THEN 'Form Submission' "
+        "ELSE initcap(replace(event_type, '_', ' ')) END AS label",
+        "events", "sessions", "try_divide(sessions * 100.0D, _all) AS session_rate_pct")
 
 
 def micro_conversions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -271,7 +271,9 @@ def trend_baseline_forecast_of(s: DataFrame, horizon: int = 30, error_days: int
     """Least-squares trend plus mean weekday residual, with in-sample error
     over the last ``error_days`` observed dates. Pure aggregates: the fit is
     ``regr_slope`` / ``regr_intercept`` over the per-day frame."""
-    daily = s.groupBy(C("session_date").alias("ds")).agg(F.sum("sessions").cast("double").alias("y"))
+    # one row per day, used four times below: materialised once
+    daily = cut_lineage(s.groupBy(C("session_date").alias("ds")).agg(
+        F.sum("sessions").cast("double").alias("y")))
     first = daily.agg(F.min("ds").alias("_t0"), F.max("ds").alias("_t1"))
     d = daily.crossJoin(F.broadcast(first)).withColumn("t", F.datediff(C("ds"), C("_t0")).cast("double"))
     fit = d.agg(F.regr_intercept("y", "t").alias("a"), F.regr_slope("y", "t").alias("b"))

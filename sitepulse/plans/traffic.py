@@ -539,42 +539,37 @@ def period_comparison(spark: SparkSession, data_dir: str, start=None, end=None)
 
 # ------------------------------------------------------------------ dashboard summary
 
-def _top_value(col: str) -> Column:
-    """Aggregate over (value, weight) rows: value with the largest weight,
-    ties to the smaller value; nulls not eligible."""
-    return F.min_by(C(col), F.struct((-C("w")).alias("nw"), C(col).alias("v")))
-
-
 def dashboard_summary_of(s: DataFrame, start=None, end=None) -> DataFrame:
     """One-row home summary with top channel, landing page and device.
 
-    The three "top" values come from small per-dimension aggregates, each
-    reduced with min_by; the results are one-row frames joined together.
+    One scan: a grouping-sets aggregate yields the overall totals and the
+    session weight per channel, landing path and device together; a final
+    aggregate over those few rows picks each top value (largest weight, ties
+    to the smaller value, nulls not eligible).
     """
     s = _in_range(s, start, end)
-    totals = s.agg(
-        F.coalesce(F.sum("sessions"), F.lit(0)).cast("long").alias("total_sessions"),
-        F.coalesce(F.sum("new_users"), F.lit(0)).cast("long").alias("total_new_users"),
-        F.coalesce(F.sum("pageviews"), F.lit(0)).cast("long").alias("total_pageviews"),
-        F.coalesce(F.sum("conversions"), F.lit(0)).cast("long").alias("total_conversions"),
-        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("total_revenue"),
-        pct(F.sum(bounced_weight()), F.sum("sessions")).alias("bounce_rate_pct"),
-        pct(F.sum("conversions"), F.sum("sessions")).alias("cvr_pct"),
-        F.countDistinct("session_date").alias("days"))
-
-    def top(expr: Column, name: str) -> DataFrame:
-        g = s.select(expr.alias(name), "sessions").where(C(name).isNotNull()).groupBy(name).agg(
-            F.sum("sessions").alias("w"))
-        return g.agg(_top_value(name).alias(name))
-
-    out = totals
-    for expr, name in ((C("channel_grouping"), "top_channel"),
-                       (url_path(C("landing_page")), "top_landing_page"),
-                       (C("device_category"), "top_device")):
-        out = out.crossJoin(F.broadcast(top(expr, name)))
-    return out.select("total_sessions", "total_new_users", "total_pageviews", "total_conversions",
-                      "total_revenue", "bounce_rate_pct", "cvr_pct", "top_channel",
-                      "top_landing_page", "top_device", "days")
+    x = s.selectExpr("channel_grouping AS channel", f"{url_path_sql('landing_page')} AS landing",
+                     "device_category AS device", "sessions", "new_users", "pageviews",
+                     "conversions", "revenue", "bounce", "session_date")
+    g = x.groupingSets([[], ["channel"], ["landing"], ["device"]], "channel", "landing", "device").agg(
+        *sql("sum(sessions) AS w", "sum(new_users) AS nu", "sum(pageviews) AS pv",
+             "sum(conversions) AS cv", "sum(revenue) AS rv",
+             "sum(CASE WHEN bounce THEN sessions ELSE 0 END) AS bw",
+             "count(DISTINCT session_date) AS days", "grouping_id() AS gid"))
+    # grouping_id bits (channel, landing, device): 7 = totals, 3 / 5 / 6 = one dimension
+    top = ("min_by({c}, struct(-w, {c})) FILTER (WHERE gid = {g} AND {c} IS NOT NULL) AS top_{n}")
+    one = g.agg(*sql(
+        "CAST(coalesce(max(w) FILTER (WHERE gid = 7), 0) AS BIGINT) AS total_sessions",
+        "CAST(coalesce(max(nu) FILTER (WHERE gid = 7), 0) AS BIGINT) AS total_new_users",
+        "CAST(coalesce(max(pv) FILTER (WHERE gid = 7), 0) AS BIGINT) AS total_pageviews",
+        "CAST(coalesce(max(cv) FILTER (WHERE gid = 7), 0) AS BIGINT) AS total_conversions",
+        "CAST(coalesce(max(rv) FILTER (WHERE gid = 7), 0) AS DOUBLE) AS total_revenue",
+        "try_divide(max(bw) FILTER (WHERE gid = 7) * 100.0D, max(w) FILTER (WHERE gid = 7)) AS bounce_rate_pct",
+        "try_divide(max(cv) FILTER (WHERE gid = 7) * 100.0D, max(w) FILTER (WHERE gid = 7)) AS cvr_pct",
+        top.format(c="channel", g=3, n="channel"), top.format(c="landing", g=5, n="landing_page"),
+        top.format(c="device", g=6, n="device"),
+        "CAST(coalesce(max(days) FILTER (WHERE gid = 7), 0) AS BIGINT) AS days"))
+    return one
 
 
 def dashboard_summary(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:

@@ -12,9 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from sitepulse.functions.calendar import month_start, week_start
 from sitepulse.functions.metrics import pct
+from sitepulse.operators.ranking import with_share
 from sitepulse.plans.feeds import SESSIONS_SQL, sessions
 
 C = F.col
@@ -163,11 +165,13 @@ SEGMENT_ORDER = ["new_user", "returning_user", "power_user", "at_risk", "lost_us
 
 def user_segments_of(s: DataFrame) -> DataFrame:
     """Lifecycle segment sizes relative to the latest session date."""
-    users = user_days(s).groupBy("user").agg(
+    days = s.select(C("user_pseudo_id").alias("user"), "session_date").distinct()
+    users = days.groupBy("user").agg(
         F.min("session_date").alias("first_seen"), F.max("session_date").alias("last_seen"),
-        F.count(F.lit(1)).alias("active_days"))
-    today = s.agg(F.max("session_date").alias("today"))
-    j = users.crossJoin(F.broadcast(today))
+        F.count_if(C("user").isNotNull()).alias("active_days"))
+    # the latest date over all sessions, users without an id included
+    j = users.withColumn("today", F.max("last_seen").over(Window.partitionBy())).where(
+        C("user").isNotNull())
     t, last = C("today"), C("last_seen")
     seg = (F.when(C("first_seen") == t, "new_user")
            .when(last >= F.date_sub(t, 1), "returning_user")
@@ -176,9 +180,7 @@ def user_segments_of(s: DataFrame) -> DataFrame:
            .when(last <= F.date_sub(t, 90), "lost_user")
            .otherwise("returning_user"))
     g = j.groupBy(seg.alias("segment")).agg(F.count(F.lit(1)).alias("segment_size"))
-    total = g.agg(F.sum("segment_size").alias("_n"))
-    return g.crossJoin(F.broadcast(total)).select(
-        "segment", "segment_size", pct(C("segment_size"), C("_n")).alias("pct_of_total"))
+    return with_share(g, "segment_size", "pct_of_total")
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
