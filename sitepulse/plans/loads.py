@@ -279,8 +279,10 @@ class LoadOutcome:
     rows_quarantined: int
 
 
-def _write_quarantine_and_summary(raw: DataFrame, rules: list[Rule], source: str, root: str,
-                                  run_id: str) -> int:
+def write_quarantine_and_summary(raw: DataFrame, rules: list[Rule], source: str, root: str,
+                                 run_id: str) -> int:
+    """Append the failing rows (with their rule names) to the feed's
+    quarantine table and the per-rule counts to the validation summary."""
     q = quarantine(raw, rules).withColumn("_run_id", F.lit(run_id))
     sinks.append_table(q, root, f"quarantine/{source}")
     summary = rule_summary(raw, rules, source).withColumn("run_time", F.current_timestamp()) \
@@ -307,25 +309,31 @@ def run_full_load(spark: SparkSession, data_dir: str, source: str, root: str) ->
         rows = access_log_rows(raw).withColumn("log_date", utc_date(C("log_time")))
         part = "log_date"
     rows = cut_lineage(rows)
-    quarantined = _write_quarantine_and_summary(raw, rules, source, root, run_id)
+    quarantined = write_quarantine_and_summary(raw, rules, source, root, run_id)
     sinks.overwrite_table(rows, root, source, [part])
     return LoadOutcome(source, rows.count(), quarantined)
 
 
-def run_crawl_upsert(spark: SparkSession, data_dir: str, root: str, as_of=None) -> LoadOutcome:
-    """Merge the crawl feed into the crawl table, last write wins per URL."""
+def run_crawl_upsert(spark: SparkSession, data_dir: str, root: str, as_of=None,
+                     run_id: str | None = None) -> LoadOutcome:
+    """Merge the crawl feed into the crawl table, last write wins per URL.
+
+    ``rows_written`` is the number of URLs in this run's upserted input."""
     raw = read_table(spark, data_dir, "page_crawls")
     check_schema(raw, CRAWL_COLUMNS, "page_crawls")
-    run_id = new_run_id()
-    new_rows = crawl_rows(raw, F.lit(as_of).cast("timestamp") if as_of is not None
-                          else F.current_timestamp())
+    run_id = run_id or new_run_id()
+    if as_of is None:
+        stamp = raw.agg(F.max("scraped_at").alias("as_of"))
+        new_rows = crawl_rows(raw.crossJoin(F.broadcast(stamp)), C("as_of"))
+    else:
+        new_rows = crawl_rows(raw, F.lit(as_of).cast("timestamp"))
+    upserted = cut_lineage(merge_latest_crawls(new_rows))
     existing = sinks.read_existing(spark, root, "crawls")
-    merged = merge_latest_crawls(new_rows if existing is None
-                                 else existing.select(*CRAWL_LOADED_COLUMNS).unionByName(new_rows))
-    merged = cut_lineage(merged)
-    quarantined = _write_quarantine_and_summary(raw, feeds.crawl_rules(), "crawls", root, run_id)
+    merged = upserted if existing is None else cut_lineage(merge_latest_crawls(
+        existing.select(*CRAWL_LOADED_COLUMNS).unionByName(upserted)))
+    quarantined = write_quarantine_and_summary(raw, feeds.crawl_rules(), "crawls", root, run_id)
     sinks.overwrite_table(merged, root, "crawls")
-    return LoadOutcome("crawls", merged.count(), quarantined)
+    return LoadOutcome("crawls", upserted.count(), quarantined)
 
 
 LOAD_EVENTS_FEED_SQL = """

@@ -267,3 +267,11 @@ SELECT table_name, row_count, latest_ts, (epoch_us(as_of) - epoch_us(latest_ts))
             WHEN (epoch_us(as_of) - epoch_us(latest_ts)) / 3.6e9 > 24 THEN 'warning' ELSE 'ok' END AS status
 FROM t, a
 """
+
+
+def write_column_profile(spark: SparkSession, data_dir: str, table: str, root: str) -> str:
+    """Write the column profile of ``table`` as one JSON document (one JSON
+    object per column, in a single file) under ``<root>/profiles/<table>``."""
+    path = f"{root.rstrip('/')}/profiles/{table}"
+    column_profile(spark, data_dir, table).coalesce(1).write.mode("overwrite").json(path)
+    return path

@@ -23,7 +23,7 @@ from sitepulse.functions.urls import path_section, url_path
 from sitepulse.plans import feeds
 from sitepulse.plans.loads import events_rows, sessions_rows
 from sitepulse.plans.traffic import bounced_weight
-from sitepulse.session import cut_lineage, warehouse_root
+from sitepulse.session import cut_lineage, new_run_id, warehouse_root
 from sitepulse.sources import sinks
 from sitepulse.sources.raw import read_table
 
@@ -258,46 +258,107 @@ class StepResult:
 def run_daily_load(spark: SparkSession, data_dir: str, mode: str = "full", since=None,
                    cutoff=None, dry_run: bool = False, root: str | None = None) -> DataFrame:
     """Run all loads, transforms, checks, alerts and the summary refresh in
-    order; one status row per step. Tables are written under ``root``
-    (default: the session's warehouse folder). Each step's output is written
-    with overwrite (full) or append (incremental), so a rerun after a stop
-    gives the same tables.
+    order; one status row per step (rows_written = rows of the step's output).
+
+    Tables are written under ``root`` (default: the session's warehouse
+    folder). Loads also write their quarantine rows and validation summary;
+    full loads replace their tables (date partitions, dynamic overwrite),
+    incremental loads append the dates not loaded yet; the crawl table and
+    the page dimension are merged with what is already stored; facts and the
+    daily summary are replaced; alerts and checks replace the rows of the
+    same day. Each step's output is checkpointed before it is written, so a
+    rerun after a stop gives the same tables. A failed step is recorded and
+    the steps that need it are skipped.
     """
     from sitepulse.plans import alerts, loads, quality
 
     root = root or warehouse_root(spark)
     full = mode != "incremental"
+    run_id = new_run_id()
 
-    def sessions_step():
+    def load(source: str, rows: DataFrame, part: str, date_col: Column) -> int:
+        table, rules = loads.feed_rule_sets()[source]
+        raw = read_table(spark, data_dir, table)
+        loads.write_quarantine_and_summary(raw, rules, source, root, run_id)
+        rows = cut_lineage(rows.withColumn(part, date_col))
         if full:
-            return loads.load_sessions_feed(spark, data_dir), "sessions", ["session_date"]
-        return loads.load_sessions_incremental(spark, data_dir, since, cutoff), "sessions", ["session_date"]
-
-    def requests_step():
-        f = loads.load_access_log if full else (
-            lambda s, d: loads.load_access_log_incremental(s, d, since, cutoff))
-        return f(spark, data_dir).withColumn("log_date", utc_date(C("log_time"))), "access_log", ["log_date"]
-
-    def events_step():
-        f = loads.load_events_feed if full else (
-            lambda s, d: loads.load_events_incremental(s, d, since, cutoff))
-        return f(spark, data_dir).withColumn("event_date", utc_date(C("event_time"))), "events", ["event_date"]
+            sinks.overwrite_table(rows, root, source, [part])
+        else:
+            sinks.append_table(rows, root, source, [part])
+        return rows.count()
+
+    def load_sessions() -> int:
+        rows = (loads.load_sessions_feed(spark, data_dir) if full
+                else loads.load_sessions_incremental(spark, data_dir, since, cutoff))
+        return load("sessions", rows, "session_date", C("session_date"))
+
+    def load_access_log() -> int:
+        rows = (loads.load_access_log(spark, data_dir) if full
+                else loads.load_access_log_incremental(spark, data_dir, since, cutoff))
+        return load("access_log", rows, "log_date", utc_date(C("log_time")))
+
+    def load_events() -> int:
+        rows = (loads.load_events_feed(spark, data_dir) if full
+                else loads.load_events_incremental(spark, data_dir, since, cutoff))
+        return load("events", rows, "event_date", utc_date(C("event_time")))
+
+    def upsert_crawls() -> int:
+        return loads.run_crawl_upsert(spark, data_dir, root, run_id=run_id).rows_written
+
+    def date_dim() -> int:
+        dim = cut_lineage(date_dimension(spark))
+        sinks.overwrite_table(dim, root, "dim_dates")
+        return dim.count()
+
+    def page_dim() -> int:
+        new = cut_lineage(build_page_dimension(spark, data_dir))
+        existing = sinks.read_existing(spark, root, "dim_pages")
+        merged = new if existing is None else cut_lineage(merge_page_dimension(existing, new))
+        sinks.overwrite_table(merged, root, "dim_pages")
+        return new.count()
+
+    def facts(build, table: str, keys: list[str]) -> int:
+        rows = cut_lineage(build(spark, data_dir))
+        sinks.overwrite_table(rows, root, table)
+        checks = foreign_key_null_rates(rows, keys).withColumn("fact_table", F.lit(table)) \
+            .withColumn("run_id", F.lit(run_id)).withColumn("run_time", F.current_timestamp())
+        sinks.append_table(checks, root, "fk_checks")
+        return rows.count()
+
+    def dated(df: DataFrame, table: str, day: Column) -> int:
+        rows = cut_lineage(df.withColumn("run_date", day).withColumn("run_time", F.current_timestamp())
+                           .drop("_latest"))
+        sinks.overwrite_table(rows, root, table, ["run_date"])
+        return rows.count()
+
+    def checks() -> int:
+        return dated(quality.table_checks(spark, data_dir), "table_checks", F.current_date())
+
+    def alert_rows() -> int:
+        s = loads.load_sessions_feed(spark, data_dir)
+        latest = s.agg(F.max("session_date").alias("_latest"))
+        out = alerts.threshold_alerts(spark, data_dir).crossJoin(F.broadcast(latest))
+        return dated(out, "alerts", C("_latest"))
+
+    def summary() -> int:
+        rows = cut_lineage(refresh_daily_summary(spark, data_dir))
+        sinks.overwrite_table(rows.withColumn("summary_date", C("report_date")), root,
+                              "daily_summary", ["summary_date"])
+        return rows.count()
 
     steps = {
-        "load_sessions": sessions_step,
-        "load_access_log": requests_step,
-        "load_events": events_step,
-        "upsert_page_crawls": lambda: (loads.upsert_page_crawls(spark, data_dir), "crawls", None),
-        "build_date_dimension": lambda: (date_dimension(spark), "dim_dates", None),
-        "build_page_dimension": lambda: (build_page_dimension(spark, data_dir), "dim_pages", None),
-        "build_session_facts": lambda: (build_session_facts(spark, data_dir), "fct_sessions", None),
-        "build_event_facts": lambda: (build_event_facts(spark, data_dir), "fct_events", None),
-        "table_checks": lambda: (quality.table_checks(spark, data_dir), "table_checks", None),
-        "threshold_alerts": lambda: (alerts.threshold_alerts(spark, data_dir), "alerts", None),
-        "refresh_daily_summary": lambda: (refresh_daily_summary(spark, data_dir), "daily_summary",
-                                          ["report_date"]),
+        "load_sessions": load_sessions,
+        "load_access_log": load_access_log,
+        "load_events": load_events,
+        "upsert_page_crawls": upsert_crawls,
+        "build_date_dimension": date_dim,
+        "build_page_dimension": page_dim,
+        "build_session_facts": lambda: facts(build_session_facts, "fct_sessions", ["date_id", "page_id"]),
+        "build_event_facts": lambda: facts(build_event_facts, "fct_events", ["date_id", "page_id"]),
+        "table_checks": checks,
+        "threshold_alerts": alert_rows,
+        "refresh_daily_summary": summary,
     }
-    append_steps = {"table_checks", "threshold_alerts"}
     results: list[StepResult] = []
     status: dict[str, str] = {}
     for i, name in enumerate(DAILY_STEPS, start=1):
@@ -307,13 +368,7 @@ def run_daily_load(spark: SparkSession, data_dir: str, mode: str = "full", since
             continue
         t0 = time.perf_counter()
         try:
-            df, table, part = steps[name]()
-            df = cut_lineage(df)
-            n = df.count()
-            if name in append_steps or not full:
-                sinks.append_table(df.withColumn("_run_time", F.current_timestamp()), root, table, part)
-            else:
-                sinks.overwrite_table(df, root, table, part)
+            n = steps[name]()
             status[name] = "success"
             results.append(StepResult(i, name, "success", n, time.perf_counter() - t0))
         except Exception as exc:
@@ -325,5 +380,16 @@ def run_daily_load(spark: SparkSession, data_dir: str, mode: str = "full", since
         "step_order int, step string, status string, rows_written bigint, seconds double, error string")
     if not dry_run:
         sinks.append_table(report.withColumn("run_time", F.current_timestamp())
-                           .withColumn("mode", F.lit(mode)), root, "run_history")
+                           .withColumn("mode", F.lit(mode)).withColumn("run_id", F.lit(run_id)),
+                           root, "run_history")
     return report.select("step_order", "step", "status", "rows_written")
+
+
+def refresh_traffic_by_day_channel(spark: SparkSession, data_dir: str, root: str | None = None) -> int:
+    """Rewrite the materialised daily traffic-by-channel table: only the date
+    partitions present in the new rows are replaced (dynamic overwrite)."""
+    from sitepulse.plans.traffic import traffic_by_day_channel
+
+    rows = cut_lineage(traffic_by_day_channel(spark, data_dir).withColumn("day", C("session_date")))
+    sinks.overwrite_table(rows, root or warehouse_root(spark), "traffic_by_day_channel", ["day"])
+    return rows.count()
