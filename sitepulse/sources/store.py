@@ -6,8 +6,9 @@ it in every plan -- the load-once, query-many shape of a warehouse. A table
 is keyed by the raw input's path and a fingerprint of its files (total
 length, file count, newest modification time), so new or changed input
 files produce a new table and never a stale answer. The write is committed
-with Spark's ``_SUCCESS`` marker; a table without it is rebuilt. The
-table's schema is kept beside it, so reading it needs no footer scan.
+with Spark's ``_SUCCESS`` marker into a new version folder; a folder
+without it is ignored. The table's schema is kept beside it, so reading it
+needs no footer scan.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from sitepulse.session import warehouse_root
+from sitepulse.session import new_run_id, warehouse_root
 
 STORE_CONF = "spark.sitepulse.feedStore.enabled"
 
@@ -46,29 +47,48 @@ def enabled(spark: SparkSession) -> bool:
     return spark.conf.get(STORE_CONF, "true").lower() == "true"
 
 
+def _complete_version(fs, jvm, root: str) -> str | None:
+    """A fully written version folder under ``root`` (has ``_SUCCESS`` and
+    the schema file), or None."""
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    if not fs.exists(base):
+        return None
+    for status in fs.listStatus(base):
+        if status.isDirectory():
+            folder = status.getPath().toString()
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")) and \
+                    fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/_schema.json")):
+                return folder
+    return None
+
+
 def stored(spark: SparkSession, source_path: str, name: str,
            build: Callable[[], DataFrame]) -> DataFrame:
     """The table ``name`` derived from ``source_path``: read it when it was
-    built from the current input files, else build, write and read it."""
+    built from the current input files, else build, write and read it.
+
+    Every build writes a new version folder and nothing is overwritten, so
+    concurrent builders or readers never see files vanish.
+    """
     if not enabled(spark):
         return build()
     key = hashlib.sha1(f"{source_path}|{fingerprint(spark, source_path)}".encode()).hexdigest()[:20]
-    target = f"{warehouse_root(spark)}/feeds/{name}/{key}"
-    marker, fs = _fs(spark, f"{target}/_SUCCESS")
-    schema_file, _ = _fs(spark, f"{target}/_schema.json")
-    if not fs.exists(marker):
+    root = f"{warehouse_root(spark)}/feeds/{name}/{key}"
+    jvm = spark.sparkContext._jvm
+    _, fs = _fs(spark, root)
+    folder = _complete_version(fs, jvm, root)
+    if folder is None:
         df = build()
+        folder = f"{root}/{new_run_id()}"
         try:
-            df.write.mode("overwrite").parquet(target)
-            out = fs.create(schema_file, True)
+            df.write.mode("errorifexists").parquet(folder)
+            out = fs.create(jvm.org.apache.hadoop.fs.Path(f"{folder}/_schema.json"), False)
             out.writeUTF(df.schema.json())
             out.close()
         except Exception as exc:  # the warehouse is not writable: answer from the raw feed
-            warnings.warn(f"cannot store {name} under {target}: {exc}", stacklevel=2)
+            warnings.warn(f"cannot store {name} under {folder}: {exc}", stacklevel=2)
             return df
-    if fs.exists(schema_file):
-        stream = fs.open(schema_file)
-        schema = StructType.fromJson(json.loads(stream.readUTF()))
-        stream.close()
-        return spark.read.schema(schema).parquet(target)
-    return spark.read.parquet(target)
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{folder}/_schema.json"))
+    schema = StructType.fromJson(json.loads(stream.readUTF()))
+    stream.close()
+    return spark.read.schema(schema).parquet(folder)
