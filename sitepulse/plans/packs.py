@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitepulse.functions.urls import url_path_sql
-from sitepulse.plans.feeds import events, requests, sessions
+from sitepulse.plans.feeds import crawls, events, requests, sessions
+from sitepulse.sources.raw import read_table
 
 LANDING = url_path_sql("landing_page")
 DOW = "((dayofweek(session_date) + 5) % 7 + 1)"
@@ -47,7 +48,8 @@ class Rollup:
 
 
 SOURCES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    "sessions": sessions, "events": events, "requests": requests}
+    "sessions": sessions, "events": events, "requests": requests,
+    "crawl_rows": lambda spark, data_dir: read_table(spark, data_dir, "page_crawls")}
 
 
 def run_rollup(df: DataFrame, r: Rollup) -> DataFrame:
@@ -324,6 +326,134 @@ PACKS: dict[str, Rollup] = {
 }
 
 
+FUNNEL_SQL = [
+    "CAST(sum(sessions) AS BIGINT) AS stage1",
+    "CAST(sum(CASE WHEN session_duration_s > 10 THEN sessions ELSE 0 END) AS BIGINT) AS stage2",
+    "CAST(sum(CASE WHEN session_duration_s > 10 AND pageviews >= 2 THEN sessions ELSE 0 END) AS BIGINT) AS stage3",
+    "CAST(sum(CASE WHEN pageviews >= 3 AND session_duration_s > 60 THEN sessions ELSE 0 END) AS BIGINT) AS stage4",
+    "CAST(sum(CASE WHEN pageviews >= 4 AND session_duration_s > 120 AND NOT bounce "
+    "THEN sessions ELSE 0 END) AS BIGINT) AS stage5",
+]
+
+PACKS.update({
+    "device_channel_conversions": Rollup(
+        "sessions", ["device_category", "channel_grouping AS channel"], _sessions_measures(
+            "CAST(sum(conversions) AS BIGINT) AS conversions", "sum(revenue) AS revenue"),
+        where="device_category IS NOT NULL",
+        derived=["device_category", "channel", "total_sessions", "conversions",
+                 "conversions * 100.0D / total_sessions AS cvr_pct", "revenue"],
+        order=["device_category", "cvr_pct DESC", "channel"]),
+    "funnel_by_device": Rollup(
+        "sessions", ["device_category"], FUNNEL_SQL, where="device_category IS NOT NULL",
+        derived=["*", "try_divide(stage5 * 100.0D, stage1) AS completion_pct"],
+        order=["device_category"]),
+    "crawl_load_trend": Rollup(
+        "crawl_rows", ["to_date(to_utc_timestamp(scraped_at, current_timezone())) AS crawl_date"],
+        ["count(1) AS crawls", "avg(load_time_ms) AS avg_load_ms", "max(load_time_ms) AS max_load_ms",
+         "count_if(load_time_ms > 2000) AS slow_crawls"],
+        where="scraped_at IS NOT NULL AND http_status = 200 AND load_time_ms IS NOT NULL",
+        order=["crawl_date"]),
+    "organic_top_pages": Rollup(
+        "sessions", [f"{LANDING} AS landing_path"], _sessions_measures(
+            "CAST(sum(pageviews) AS BIGINT) AS total_pageviews", f"{BOUNCE_PCT} AS bounce_rate_pct",
+            "avg(session_duration_s) AS avg_duration_s"),
+        where="channel_grouping = 'Organic Search' AND landing_page IS NOT NULL",
+        order=["total_sessions DESC", "landing_path"], limit=10),
+    "requests_by_hour_share": Rollup(
+        "requests", ["hour(to_utc_timestamp(log_timestamp, current_timezone())) AS hour_of_day"],
+        ["count(1) AS requests", "avg(response_time_ms) AS avg_response_ms"],
+        derived=["hour_of_day", "requests", "avg_response_ms",
+                 "requests * 100.0D / sum(requests) OVER () AS share_pct"],
+        order=["hour_of_day"]),
+    "top_requested_pages": Rollup(
+        "requests", ["path"], ["count(1) AS requests", "count(DISTINCT ip_address) AS unique_ips",
+                               "avg(response_time_ms) AS avg_response_ms",
+                               "count_if(status_code >= 400) * 100.0D / count(1) AS error_rate_pct"],
+        order=["requests DESC", "path"], limit=20),
+    "engagement_by_channel": Rollup(
+        "sessions", ["channel_grouping AS channel"], _sessions_measures(
+            "try_divide(CAST(sum(pageviews) AS DOUBLE), sum(sessions)) AS pages_per_session",
+            "avg(session_duration_s) AS avg_duration_s", f"{BOUNCE_PCT} AS bounce_rate_pct"),
+        order=["pages_per_session DESC", "channel"]),
+    "scroll_depth_by_device": Rollup(
+        "events", ["device_type"], ["count(1) AS scroll_events",
+                                    "avg(scroll_depth * 100.0D) AS avg_scroll_depth_pct",
+                                    "percentile(scroll_depth * 100.0D, 0.5) AS median_scroll_depth_pct"],
+        where="event_type = 'scroll' AND scroll_depth IS NOT NULL", order=["device_type"]),
+    "weekly_new_user_cohorts": Rollup(
+        "sessions", [f"{WEEK} AS cohort_week"],
+        ["CAST(sum(new_users) AS BIGINT) AS new_users", "CAST(sum(sessions) AS BIGINT) AS sessions"],
+        derived=["cohort_week", "new_users", "sessions",
+                 "sum(new_users) OVER (ORDER BY cohort_week) AS cumulative_new_users"],
+        order=["cohort_week"]),
+})
+
+
+def best_worst_cohorts_of(retention: DataFrame, offset: int = 1, n: int = 3) -> DataFrame:
+    """Cohorts ranked by retention ``offset`` weeks after their start; the
+    ``n`` best are 'top_n', the ``n`` worst 'bottom_n' (one row per cohort,
+    ranked over the few cohort rows)."""
+    r = retention.where(F.col("weeks_since_cohort") == offset)
+    return r.selectExpr(
+        "cohort_week", "cohort_users", "retention_pct",
+        "rank() OVER (ORDER BY retention_pct DESC, cohort_week) AS best_rank",
+        "rank() OVER (ORDER BY retention_pct ASC, cohort_week) AS worst_rank").selectExpr(
+        "*", f"CASE WHEN best_rank <= {n} THEN 'top_{n}' WHEN worst_rank <= {n} THEN 'bottom_{n}' "
+             "ELSE 'middle' END AS label")
+
+
+def best_worst_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly cohorts ranked by week-1 retention with best / worst labels."""
+    from sitepulse.plans.users import user_cohort_retention
+    return best_worst_cohorts_of(user_cohort_retention(spark, data_dir))
+
+
+def segment_users_of(s: DataFrame) -> DataFrame:
+    """Every identified user with first and last visit, active days, sessions,
+    main channel (most session weight, ties by name) and lifecycle segment
+    (the rules of the segment counts)."""
+    per = s.where("user_pseudo_id IS NOT NULL").groupBy(
+        F.col("user_pseudo_id").alias("user_pseudo_id")).agg(*[F.expr(x) for x in (
+            "min(session_date) AS first_seen", "max(session_date) AS last_seen",
+            "count(DISTINCT session_date) AS active_days", "CAST(sum(sessions) AS BIGINT) AS sessions")])
+    main = s.where("user_pseudo_id IS NOT NULL").groupBy("user_pseudo_id", "channel_grouping").agg(
+        F.expr("sum(sessions) AS w")).groupBy("user_pseudo_id").agg(
+        F.expr("min_by(channel_grouping, struct(-w, channel_grouping)) AS main_channel"))
+    today = s.agg(F.expr("max(session_date) AS today"))
+    j = per.join(main, "user_pseudo_id").crossJoin(F.broadcast(today))
+    return j.selectExpr(
+        "user_pseudo_id", "first_seen", "last_seen", "active_days", "sessions", "main_channel",
+        "CASE WHEN first_seen = today THEN 'new_user' WHEN last_seen >= date_sub(today, 1) THEN 'returning_user' "
+        "WHEN active_days >= 5 THEN 'power_user' "
+        "WHEN last_seen BETWEEN date_sub(today, 89) AND date_sub(today, 31) THEN 'at_risk' "
+        "WHEN last_seen <= date_sub(today, 90) THEN 'lost_user' ELSE 'returning_user' END AS segment",
+        "datediff(today, last_seen) AS days_since_last_visit")
+
+
+def segment_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-user lifecycle details (the lists behind the segment counts)."""
+    return segment_users_of(sessions(spark, data_dir))
+
+
+def load_time_vs_bounce_of(latest: DataFrame, s: DataFrame) -> DataFrame:
+    """Landing pages' latest crawl load time against their bounce rate, by
+    load-time band (pages and sessions are both reduced per path first)."""
+    pages = latest.selectExpr(f"{url_path_sql('url')} AS landing_path", "load_time_ms")
+    bounce = s.where("landing_page IS NOT NULL").groupBy(F.expr(f"{LANDING} AS landing_path")).agg(
+        F.expr("sum(sessions) AS w"), F.expr("sum(CASE WHEN bounce THEN sessions ELSE 0 END) AS b"))
+    j = pages.join(bounce, "landing_path")
+    band = ("CASE WHEN load_time_ms IS NULL THEN 'unknown' WHEN load_time_ms < 1000 THEN 'fast (<1s)' "
+            "WHEN load_time_ms < 2000 THEN 'moderate (1-2s)' WHEN load_time_ms < 3000 THEN 'slow (2-3s)' "
+            "ELSE 'very slow (3s+)' END")
+    return j.groupBy(F.expr(f"{band} AS load_band")).agg(*[F.expr(x) for x in (
+        "count(1) AS pages", "avg(load_time_ms) AS avg_load_ms", "CAST(sum(w) AS BIGINT) AS sessions",
+        "sum(b) * 100.0D / sum(w) AS bounce_rate_pct")])
+
+
+def load_time_vs_bounce(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bounce rate of landing pages by the load time of their latest crawl."""
+    return load_time_vs_bounce_of(crawls(spark, data_dir), sessions(spark, data_dir))
+
 def pack(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Run the saved statement ``name`` over the feeds in ``data_dir``."""
     r = PACKS[name]
@@ -374,3 +504,12 @@ new_vs_returning_totals = _statement("new_vs_returning_totals")
 weekly_sessions_summary = _statement("weekly_sessions_summary")
 weekly_session_growth = _statement("weekly_session_growth")
 overall_error_rate = _statement("overall_error_rate")
+device_channel_conversions = _statement("device_channel_conversions")
+funnel_by_device = _statement("funnel_by_device")
+crawl_load_trend = _statement("crawl_load_trend")
+organic_top_pages = _statement("organic_top_pages")
+requests_by_hour_share = _statement("requests_by_hour_share")
+top_requested_pages = _statement("top_requested_pages")
+engagement_by_channel = _statement("engagement_by_channel")
+scroll_depth_by_device = _statement("scroll_depth_by_device")
+weekly_new_user_cohorts = _statement("weekly_new_user_cohorts")

@@ -38,3 +38,18 @@ def test_limits_and_group_filters(spark, sf001):
     assert packs.goal_completion_rate_by_landing_page(spark, sf001).where("total_sessions < 10").count() == 0
     recent = packs.last_30_days_sessions(spark, sf001).agg(F.min("session_date"), F.max("session_date")).first()
     assert (recent[1] - recent[0]).days <= 29
+
+
+def test_cohort_labels_segment_lists_and_load_bands(spark, sf001):
+    labels = packs.best_worst_cohorts(spark, sf001).groupBy("label").count().collect()
+    counts = {r.label: r["count"] for r in labels}
+    assert counts.get("top_3", 0) >= 3 or sum(counts.values()) < 6
+    users = packs.segment_users(spark, sf001)
+    n_users = feeds.sessions(spark, sf001).where("user_pseudo_id IS NOT NULL").select(
+        "user_pseudo_id").distinct().count()
+    assert users.count() == n_users
+    from sitepulse.plans.users import user_segments
+    by_segment = {r.segment: r["count"] for r in users.groupBy("segment").count().collect()}
+    assert by_segment == {r.segment: r.segment_size for r in user_segments(spark, sf001).collect()}
+    bands = packs.load_time_vs_bounce(spark, sf001)
+    assert bands.where("bounce_rate_pct < 0 OR bounce_rate_pct > 100").count() == 0
