@@ -199,33 +199,89 @@ def run_daily_event_kpis(stream: DataFrame, root: str, checkpoint: str) -> DataF
 
 # ------------------------------------------------------------------ activity sessions
 
-def activity_sessions_of(e: DataFrame, gap: str = "30 minutes") -> DataFrame:
-    """Per user, events with gaps under ``gap`` form one activity session."""
-    g = e.where(C("user_id").isNotNull()).groupBy(
-        "user_id", F.session_window("event_timestamp", gap).alias("w")).agg(
-        F.min("event_timestamp").alias("session_start"), C("w.end").alias("session_end"),
-        F.count(F.lit(1)).alias("events"), F.count_if(C("event_type") == "pageview").alias("pageviews"),
-        F.max("event_timestamp").alias("_last"))
-    return g.select("user_id", "session_start", "session_end", "events", "pageviews",
-                    ((F.unix_micros("_last") - F.unix_micros("session_start")) / 1e6).alias("duration_s"))
-
-
-def run_session_windows(stream: DataFrame, root: str, checkpoint: str,
-                        lookback_days: int = 2) -> DataFrame:
+BUCKET_MINUTES = 60
+
+
+def bucket_activity_sessions(e: DataFrame, gap_minutes: int = 30,
+                             bucket_minutes: int = BUCKET_MINUTES) -> DataFrame:
+    """Activity sessions of each user within each time bucket: consecutive
+    events less than ``gap_minutes`` apart form one session, a gap of
+    ``gap_minutes`` or more starts a new one. Working per (user, bucket)
+    spreads a user with a large share of all events over its hours. Adds the
+    bucket start ``b`` (microseconds) and its UTC date ``d``."""
+    gap_us, bucket_us = gap_minutes * 60_000_000, bucket_minutes * 60_000_000
+    rows = e.where("user_id IS NOT NULL").selectExpr(
+        "user_id", "event_timestamp", "event_type",
+        f"unix_micros(event_timestamp) - unix_micros(event_timestamp) % {bucket_us} AS b")
+    ordered = rows.selectExpr(
+        "*", "lag(event_timestamp) OVER (PARTITION BY user_id, b ORDER BY event_timestamp) AS _prev")
+    ordered = ordered.selectExpr(
+        "*", f"CASE WHEN _prev IS NULL OR unix_micros(event_timestamp) - unix_micros(_prev) >= {gap_us} "
+             "THEN 1 ELSE 0 END AS _new").selectExpr(
+        "*", "sum(_new) OVER (PARTITION BY user_id, b ORDER BY event_timestamp "
+             "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _sid")
+    g = ordered.groupBy("user_id", "b", "_sid").agg(
+        F.expr("min(event_timestamp) AS first_ts"), F.expr("max(event_timestamp) AS last_ts"),
+        F.expr("count(1) AS events"), F.expr("count_if(event_type = 'pageview') AS pageviews"))
+    return g.drop("_sid").withColumn("d", utc_date(F.col("first_ts")))
+
+
+def merge_bucket_sessions(local: DataFrame, gap_minutes: int = 30,
+                          bucket_minutes: int = BUCKET_MINUTES) -> DataFrame:
+    """Join bucket-local sessions into activity sessions across bucket edges.
+
+    A session can only continue into the next bucket when its last event is
+    within ``gap_minutes`` of the bucket's end, and only take over from the
+    previous bucket when its first event is within ``gap_minutes`` of the
+    bucket's start; only those edge sessions (at most two per user and
+    bucket) are ordered per user and chained, all others are final.
+    """
+    gap_us, bucket_us = gap_minutes * 60_000_000, bucket_minutes * 60_000_000
+    edge = (f"(unix_micros(first_ts) - b < {gap_us}) OR "
+            f"(b + {bucket_us} - unix_micros(last_ts) <= {gap_us})")
+    x = local.withColumn("_edge", F.expr(edge))
+    interior = x.where("NOT _edge")
+    chained = x.where("_edge").selectExpr(
+        "*", "lag(last_ts) OVER (PARTITION BY user_id ORDER BY first_ts) AS _prev").selectExpr(
+        "*", f"CASE WHEN _prev IS NULL OR unix_micros(first_ts) - unix_micros(_prev) >= {gap_us} "
+             "THEN 1 ELSE 0 END AS _new").selectExpr(
+        "*", "sum(_new) OVER (PARTITION BY user_id ORDER BY first_ts "
+             "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _chain")
+    merged = chained.groupBy("user_id", "_chain").agg(
+        F.expr("min(first_ts) AS first_ts"), F.expr("max(last_ts) AS last_ts"),
+        F.expr("sum(events) AS events"), F.expr("sum(pageviews) AS pageviews"))
+    cols = ["user_id", "first_ts", "last_ts", "events", "pageviews"]
+    both = interior.select(*cols).unionByName(merged.select(*cols))
+    return both.selectExpr(
+        "user_id", "first_ts AS session_start",
+        f"last_ts + INTERVAL {gap_minutes} MINUTES AS session_end",
+        "CAST(events AS BIGINT) AS events", "CAST(pageviews AS BIGINT) AS pageviews",
+        "(unix_micros(last_ts) - unix_micros(first_ts)) / 1e6 AS duration_s")
+
+
+def activity_sessions_of(e: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Per user, events with gaps under ``gap_minutes`` form one activity
+    session (exact for sessions of any length, including across days)."""
+    return merge_bucket_sessions(bucket_activity_sessions(e, gap_minutes), gap_minutes)
+
+
+def run_session_windows(stream: DataFrame, root: str, checkpoint: str) -> DataFrame:
     """Stream events into per-user activity sessions; returns the table.
 
-    Sessions starting on the touched days and the ``lookback_days`` before
-    are recomputed from landed events; see the notes on long chains.
+    The stored table holds the hour-local sessions of each day: a batch
+    recomputes exactly the days it touched from their landed events (an
+    hour's local sessions depend on that hour's events only), and the answer
+    joins them across hour edges when read.
     """
     def recompute(landed: DataFrame, days: DataFrame) -> DataFrame:
-        rows = landed.dropDuplicates(["event_id"])
-        out = activity_sessions_of(rows).withColumn("d", utc_date(C("session_start")))
-        return out.join(F.broadcast(days), on="d")
+        rows = landed.join(F.broadcast(days), on="d").drop("d").dropDuplicates(["event_id"])
+        return bucket_activity_sessions(rows)
 
     handler = land_and_recompute(root, "landing/events_sessions", _clean_events_batch, recompute,
-                                 "activity_sessions", "d", lookback_days=lookback_days)
+                                 "hour_sessions", "d")
     _run_batches(stream, handler, checkpoint)
-    return stream.sparkSession.read.parquet(sinks.table_location(root, "activity_sessions")).drop("d")
+    local = stream.sparkSession.read.parquet(sinks.table_location(root, "hour_sessions"))
+    return merge_bucket_sessions(local)
 
 
 # ------------------------------------------------------------------ alert check per batch

@@ -132,3 +132,43 @@ def test_stream_monitors_equal_batch(spark, sf0001):
                                        os.path.join(work, "t"), os.path.join(work, "ck"))
     batch = jobs.hourly_request_kpis_of(feeds.clean_requests(raw))
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def brute_force_sessions(rows, gap=dt.timedelta(minutes=30)):
+    out = []
+    by_user = {}
+    for user, ts, etype in rows:
+        if user is not None:
+            by_user.setdefault(user, []).append((ts, etype))
+    for user, evs in by_user.items():
+        evs.sort()
+        start = prev = evs[0][0]
+        n, pv = 0, 0
+        for ts, etype in evs:
+            if ts - prev >= gap:
+                out.append((user, start, prev + gap, n, pv, (prev - start).total_seconds()))
+                start, n, pv = ts, 0, 0
+            n += 1
+            pv += etype == "pageview"
+            prev = ts
+        out.append((user, start, prev + gap, n, pv, (prev - start).total_seconds()))
+    return sorted(out)
+
+
+def test_activity_sessions_across_midnights_match_brute_force(spark):
+    # made-up events: one user active every 20 minutes for 60 hours (a chain over three
+    # days), gaps of exactly 30 minutes, events at midnight, and a user without an id
+    t0 = dt.datetime(2025, 3, 1, 21, 0)
+    rows = [("hot", t0 + dt.timedelta(minutes=20 * i), "pageview" if i % 3 else "click")
+            for i in range(180)]
+    rows += [("a", dt.datetime(2025, 3, 1, 23, 45), "pageview"),
+             ("a", dt.datetime(2025, 3, 2, 0, 10), "scroll"),
+             ("a", dt.datetime(2025, 3, 2, 0, 40), "pageview"),
+             ("a", dt.datetime(2025, 3, 2, 0, 0), "click"),
+             ("b", dt.datetime(2025, 3, 3, 0, 0), "pageview"),
+             ("b", dt.datetime(2025, 3, 2, 23, 30), "pageview"),
+             (None, dt.datetime(2025, 3, 2, 12, 0), "pageview")]
+    df = spark.createDataFrame(rows, "user_id string, event_timestamp timestamp, event_type string")
+    got = sorted(tuple(r) for r in jobs.activity_sessions_of(df).collect())
+    assert got == brute_force_sessions(rows)
+    assert any(r[0] == "hot" and r[3] == 180 for r in got)
