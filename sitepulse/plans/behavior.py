@@ -32,8 +32,30 @@ def session_pageviews(e: DataFrame) -> DataFrame:
     return e.where(is_type("pageview") & C("session_id").isNotNull())
 
 
-def in_session_order() -> Window:
-    return Window.partitionBy("session_id").orderBy("event_timestamp", "event_id")
+# Width of the time slices a session is cut into for ordered work.
+SLICE_US = 3_600_000_000
+
+
+def with_next_pageview(pv: DataFrame) -> DataFrame:
+    """Each pageview with the path of the session's next pageview (by time,
+    then event id), or null for the session's last one.
+
+    Ordered work is done per (session, hour slice), so a session holding a
+    large share of all events is spread over its hours; the next pageview of
+    a slice's last pageview is the first pageview of the session's next
+    non-empty slice, found over one summary row per slice.
+    """
+    x = pv.selectExpr("session_id", "event_timestamp", "event_id", "path",
+                      f"unix_micros(event_timestamp) - unix_micros(event_timestamp) % {SLICE_US} AS _slice")
+    local = x.selectExpr(
+        "*", "lead(path) OVER (PARTITION BY session_id, _slice ORDER BY event_timestamp, event_id) AS _next")
+    firsts = x.groupBy("session_id", "_slice").agg(
+        F.expr("min_by(path, struct(event_timestamp, event_id)) AS _first_path")).selectExpr(
+        "session_id", "_slice",
+        "lead(_first_path) OVER (PARTITION BY session_id ORDER BY _slice) AS _next_slice_first")
+    j = local.join(firsts, on=["session_id", "_slice"], how="left")
+    return j.selectExpr("session_id", "event_timestamp", "event_id", "path",
+                        "coalesce(_next, _next_slice_first) AS next_path")
 
 
 # ------------------------------------------------------------------ page_behavior
@@ -169,10 +191,8 @@ SELECT *, 100.0 * (click_events + form_submit_events) / total_events AS interact
 
 def page_transitions_of(e: DataFrame, limit: int | None = 30) -> DataFrame:
     """Most frequent consecutive-pageview pairs within sessions."""
-    pv = session_pageviews(e).select("session_id", "event_timestamp", "event_id", "path")
-    pairs = pv.withColumn("target_path", F.lead("path").over(in_session_order())).where(
-        C("target_path").isNotNull())
-    g = pairs.groupBy(C("path").alias("source_path"), "target_path").agg(
+    pairs = with_next_pageview(session_pageviews(e)).where("next_path IS NOT NULL")
+    g = pairs.groupBy(C("path").alias("source_path"), C("next_path").alias("target_path")).agg(
         F.count(F.lit(1)).alias("transitions"), F.countDistinct("session_id").alias("sessions"))
     g = g.orderBy(C("transitions").desc(), "source_path", "target_path")
     return g if limit is None else g.limit(limit)
@@ -310,10 +330,9 @@ FROM v LEFT JOIN xc ON v.path = xc.path
 
 def sticky_pages_of(e: DataFrame, min_pageviews: int = 10) -> DataFrame:
     """Per page: pageviews followed by another pageview in the same session."""
-    pv = session_pageviews(e).select("session_id", "event_timestamp", "event_id", "path")
-    nxt = pv.withColumn("has_next", F.lead("event_id").over(in_session_order()).isNotNull())
+    nxt = with_next_pageview(session_pageviews(e))
     g = nxt.groupBy("path").agg(
-        F.count(F.lit(1)).alias("pageviews"), F.count_if("has_next").alias("continued"),
+        F.count(F.lit(1)).alias("pageviews"), F.count_if(C("next_path").isNotNull()).alias("continued"),
         F.countDistinct("session_id").alias("sessions"))
     g = g.where(C("pageviews") >= min_pageviews)
     return g.withColumn("stickiness_pct", pct(C("continued"), C("pageviews")))
@@ -371,16 +390,20 @@ GROUP BY 1, 2 ORDER BY conversions DESC, entry_path, conversion_path LIMIT 25
 def pages_before_first_submit_of(e: DataFrame) -> DataFrame:
     """Pageviews before the first form submit per converting session, by device.
 
-    A window over each session finds the first submit time; the following
-    per-session aggregate reuses the window's session_id partitioning (no
-    second shuffle).
+    The first submit time and the session's device are one aggregate per
+    session (combined map-side); pageviews are then counted against it with
+    a join on session_id, which adaptive execution splits when one session
+    holds a large share of the events.
     """
     s = e.where(C("session_id").isNotNull())
-    w = Window.partitionBy("session_id")
-    s = s.withColumn("_first", F.min(F.when(is_type("form_submit"), C("event_timestamp"))).over(w))
-    per = s.where(C("_first").isNotNull()).groupBy("session_id").agg(
-        F.count_if(is_type("pageview") & (C("event_timestamp") < C("_first"))).alias("pages_before"),
-        F.max("device_type").alias("device_type"))
+    first = s.groupBy("session_id").agg(
+        F.expr("min(CASE WHEN event_type = 'form_submit' THEN event_timestamp END) AS _first"),
+        F.expr("max(device_type) AS device_type")).where("_first IS NOT NULL")
+    pv = s.where(is_type("pageview")).select("session_id", C("event_timestamp").alias("_ts"))
+    before = pv.join(first.select("session_id", "_first"), on="session_id").where("_ts < _first") \
+        .groupBy("session_id").agg(F.expr("count(1) AS pages_before"))
+    per = first.join(before, on="session_id", how="left").selectExpr(
+        "session_id", "device_type", "coalesce(pages_before, 0) AS pages_before")
     return per.groupBy("device_type").agg(
         F.count(F.lit(1)).alias("converting_sessions"),
         F.avg("pages_before").alias("avg_pages_before"),

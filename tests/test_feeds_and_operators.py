@@ -117,3 +117,22 @@ def test_shares_sum_to_100(spark):
     assert abs(total - 100.0) < 1e-9
     zero = spark.createDataFrame([("a", 0)], "k string, v long")
     assert with_share(zero, "v", "share").first().share is None
+
+
+def test_next_pageview_across_hour_slices_matches_brute_force(spark):
+    from sitepulse.plans.behavior import with_next_pageview
+    # made-up pageviews: one long session over five hours (with an empty hour), ties on
+    # time broken by event id, and a second short session
+    base = dt.datetime(2025, 5, 1, 10, 50)
+    rows = [("s1", base + dt.timedelta(minutes=m), f"e{i:03d}", f"/p{i % 4}")
+            for i, m in enumerate([0, 5, 9, 10, 10, 70, 190, 191, 250, 299])]
+    rows += [("s2", base, "x1", "/a"), ("s2", base, "x0", "/b")]
+    random.Random(1).shuffle(rows)
+    df = spark.createDataFrame(rows, "session_id string, event_timestamp timestamp, event_id string, path string")
+    got = {(r.session_id, r.event_id): r.next_path for r in with_next_pageview(df).collect()}
+    expect = {}
+    for sid in ("s1", "s2"):
+        evs = sorted((ts, eid, p) for s, ts, eid, p in rows if s == sid)
+        for (ts, eid, p), nxt in zip(evs, evs[1:] + [None]):
+            expect[(sid, eid)] = nxt[2] if nxt else None
+    assert got == expect
