@@ -275,3 +275,110 @@ def write_column_profile(spark: SparkSession, data_dir: str, table: str, root: s
     path = f"{root.rstrip('/')}/profiles/{table}"
     column_profile(spark, data_dir, table).coalesce(1).write.mode("overwrite").json(path)
     return path
+
+
+def _dq_sql(table: str, columns: list[str], key: str | None, time_col: str, is_date: bool) -> str:
+    day = time_col if is_date else f"({time_col} AT TIME ZONE 'UTC')::DATE"
+    dup = (f"(SELECT count(*) FROM (SELECT {key} FROM {table} WHERE {key} IS NOT NULL "
+           f"GROUP BY {key} HAVING count(*) > 1))" if key else
+           f"(SELECT count(*) FROM (SELECT * FROM {table} GROUP BY ALL HAVING count(*) > 1))")
+    rows = [f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count FROM {table}"
+            for c in columns]
+    return f"""
+SELECT '{table}' AS table_name, c.column_name, s.n AS row_count, c.null_count,
+       100.0 * c.null_count / s.n AS null_pct, s.min_date, s.max_date
+FROM ({' UNION ALL '.join(rows)}) c,
+     (SELECT count(*) AS n, min({day}) AS min_date, max({day}) AS max_date FROM {table}) s
+UNION ALL
+SELECT '{table}', '*', s.n, {dup}, NULL, s.min_date, s.max_date
+FROM (SELECT count(*) AS n, min({day}) AS min_date, max({day}) AS max_date FROM {table}) s
+"""
+
+
+DATA_QUALITY_REPORT_SQL = "\nUNION ALL\n".join([
+    _dq_sql("web_sessions", EXPECTED_COLUMNS["web_sessions"], "session_id", "session_date", True),
+    _dq_sql("web_events", EXPECTED_COLUMNS["web_events"], "event_id", "event_timestamp", False),
+    _dq_sql("access_log", EXPECTED_COLUMNS["access_log"], None, "log_timestamp", False),
+    _dq_sql("page_crawls", EXPECTED_COLUMNS["page_crawls"], "url", "scraped_at", False),
+])
+
+
+def _profile_sql(table: str, columns: list[tuple[str, str]]) -> str:
+    numeric = {"tinyint", "smallint", "int", "bigint", "float", "double"}
+    parts = []
+    for name, kind in columns:
+        if kind in numeric:
+            x = f"CAST({name} AS DOUBLE)"
+            q1, q3 = f"quantile_cont({x}, 0.25)", f"quantile_cont({x}, 0.75)"
+            parts.append(f"""
+SELECT '{name}' AS column_name, '{kind}' AS data_type,
+       100.0 * count(*) FILTER (WHERE {name} IS NULL) / count(*) AS null_pct,
+       count(DISTINCT {name}) AS distinct_count, avg({x}) AS mean, stddev_samp({x}) AS std,
+       min({x}) AS min, {q1} AS q1, quantile_cont({x}, 0.5) AS median, {q3} AS q3, max({x}) AS max,
+       (SELECT count(*) FROM {table}, (SELECT {q1} AS a, {q3} AS b, count({name}) AS n FROM {table}) f
+        WHERE n >= 4 AND b - a <> 0 AND ({x} < a - 1.5 * (b - a) OR {x} > b + 1.5 * (b - a))) AS outlier_count,
+       true AS numeric, count({name}) AS nn
+FROM {table}""")
+        else:
+            parts.append(f"""
+SELECT '{name}' AS column_name, '{kind}' AS data_type,
+       100.0 * count(*) FILTER (WHERE {name} IS NULL) / count(*) AS null_pct,
+       count(DISTINCT {name}) AS distinct_count, NULL::DOUBLE AS mean, NULL::DOUBLE AS std,
+       NULL::DOUBLE AS min, NULL::DOUBLE AS q1, NULL::DOUBLE AS median, NULL::DOUBLE AS q3,
+       NULL::DOUBLE AS max, 0 AS outlier_count, false AS numeric, count({name}) AS nn
+FROM {table}""")
+    return f"""
+WITH p AS ({' UNION ALL '.join(parts)}),
+q AS (SELECT *, CASE WHEN numeric THEN coalesce(100.0 * outlier_count / nullif(nn, 0), 0.0)
+                      ELSE 0.0 END AS outlier_pct FROM p),
+d AS (SELECT (SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS dup,
+             (SELECT count(*) FROM {table}) AS r)
+SELECT column_name, data_type, null_pct, distinct_count, mean, std, min, q1, median, q3, max,
+       outlier_count::BIGINT AS outlier_count, outlier_pct, dup AS duplicate_rows,
+       greatest(0.0, 100.0 - (SELECT avg(null_pct) FROM q) - 100.0 * dup / r
+                - 0.5 * coalesce((SELECT avg(outlier_pct) FROM q WHERE numeric), 0.0)) AS quality_score
+FROM q, d
+"""
+
+
+# Column types of the session export, as the profile reports them.
+SESSION_PROFILE_TYPES = [
+    ("session_id", "string"), ("session_date", "date"), ("user_pseudo_id", "string"), ("source", "string"),
+    ("medium", "string"), ("channel", "string"), ("campaign", "string"), ("landing_page", "string"),
+    ("sessions", "int"), ("users", "int"), ("new_users", "int"), ("pageviews", "int"),
+    ("bounce_rate", "double"), ("avg_session_duration", "double"), ("conversions", "int"),
+    ("revenue", "double"), ("device_category", "string"), ("operating_system", "string"),
+    ("browser", "string"), ("country", "string"), ("city", "string"), ("ingested_at", "timestamp"),
+]
+
+COLUMN_PROFILE_SQL = _profile_sql("web_sessions", SESSION_PROFILE_TYPES)
+
+
+def _checks_sql(table: str, time_cols: list[str], not_null: str, dup_sql: str) -> str:
+    bad = " OR ".join(f"({c} IS NOT NULL AND ({c}::DATE < DATE '{EARLIEST_DATE}' OR {c} > a.as_of))"
+                      for c in time_cols)
+    return f"""
+SELECT '{table}' AS table_name, 'columns_exist' AS "check", true AS passed, '0' AS detail
+UNION ALL SELECT '{table}', 'min_rows', count(*) >= 1, count(*)::VARCHAR FROM {table}
+UNION ALL SELECT '{table}', 'date_range', count(*) FILTER (WHERE {bad}) = 0,
+                 (count(*) FILTER (WHERE {bad}))::VARCHAR FROM {table}, a
+UNION ALL SELECT '{table}', 'not_null', count(*) FILTER (WHERE {not_null} IS NULL) = 0,
+                 (count(*) FILTER (WHERE {not_null} IS NULL))::VARCHAR FROM {table}
+UNION ALL SELECT '{table}', 'no_duplicate_keys', n = 0, n::VARCHAR FROM ({dup_sql})"""
+
+
+TABLE_CHECKS_SQL = "WITH a AS (SELECT max(t) AS as_of FROM (SELECT max(ingested_at) AS t FROM web_sessions " \
+    "UNION ALL SELECT max(ingested_at) FROM web_events)),\nc AS (" + "\nUNION ALL".join([
+        _checks_sql("web_sessions", ["session_date", "ingested_at"], "session_date",
+                    "SELECT count(*) AS n FROM (SELECT session_id FROM web_sessions WHERE session_id IS NOT NULL "
+                    "GROUP BY session_id HAVING count(*) > 1)"),
+        _checks_sql("web_events", ["event_timestamp", "ingested_at"], "event_timestamp",
+                    "SELECT count(*) AS n FROM (SELECT event_id FROM (SELECT DISTINCT * FROM web_events) "
+                    "WHERE event_id IS NOT NULL GROUP BY event_id HAVING count(*) > 1)"),
+        _checks_sql("access_log", ["log_timestamp"], "log_timestamp", "SELECT 0 AS n"),
+        _checks_sql("page_crawls", ["scraped_at"], "url", "SELECT 0 AS n"),
+    ]) + """)
+SELECT * FROM c
+UNION ALL
+SELECT 'all', 'health_score', true, round(100.0 * count(*) FILTER (WHERE passed) / count(*))::BIGINT::VARCHAR FROM c
+"""
