@@ -369,3 +369,31 @@ SELECT * FROM r
 QUALIFY row_number() OVER (PARTITION BY url ORDER BY scraped_at DESC NULLS LAST, load_time_ms DESC NULLS LAST,
                                                      word_count DESC NULLS LAST) = 1
 """
+
+
+
+def _incremental_sql(load_sql: str, table: str, raw_date: str, ts_col: str, out_date: str) -> str:
+    """DuckDB statement of an incremental run with the default window: cutoff
+    at midnight (UTC) 7 days before the newest data date, since 7 days before
+    the cutoff. ``load_sql`` is the full-load statement over ``table``."""
+    before = load_sql.replace(
+        f"FROM {table}", f"FROM (SELECT t.* FROM {table} t, w WHERE t.{ts_col} < "
+                         f"(w.cutoff_day::TIMESTAMP AT TIME ZONE 'UTC')) AS {table}", 1)
+    return f"""
+WITH w AS (SELECT max({raw_date}) - 7 AS cutoff_day FROM {table}),
+loaded AS (SELECT DISTINCT {out_date} AS d FROM ({before})),
+fresh AS ({load_sql})
+SELECT fresh.* FROM fresh, w
+WHERE {out_date} >= w.cutoff_day - 7 AND {out_date} NOT IN (SELECT d FROM loaded)
+"""
+
+
+LOAD_SESSIONS_INCREMENTAL_SQL = _incremental_sql(
+    f"WITH {feeds.SESSIONS_SQL} SELECT * FROM sessions", "web_sessions", "session_date", "ingested_at",
+    "session_date")
+LOAD_EVENTS_INCREMENTAL_SQL = _incremental_sql(
+    LOAD_EVENTS_FEED_SQL, "web_events", "(event_timestamp AT TIME ZONE 'UTC')::DATE", "ingested_at",
+    "(event_time AT TIME ZONE 'UTC')::DATE")
+LOAD_ACCESS_LOG_INCREMENTAL_SQL = _incremental_sql(
+    LOAD_ACCESS_LOG_SQL, "access_log", "(log_timestamp AT TIME ZONE 'UTC')::DATE", "log_timestamp",
+    "(log_time AT TIME ZONE 'UTC')::DATE")
