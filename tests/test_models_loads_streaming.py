@@ -172,3 +172,64 @@ def test_activity_sessions_across_midnights_match_brute_force(spark):
     got = sorted(tuple(r) for r in jobs.activity_sessions_of(df).collect())
     assert got == brute_force_sessions(rows)
     assert any(r[0] == "hot" and r[3] == 180 for r in got)
+
+
+def test_page_dimension_matches_sql_and_ids_are_unique(spark, sf001):
+    from oracle import assert_same_rows
+    from sitepulse.plans.feeds import sql_url_path
+
+    dim = warehouse.build_page_dimension(spark, sf001)
+    assert dim.select("page_id").distinct().count() == dim.count()
+    paths = " UNION ".join(f"SELECT {sql_url_path(c)} AS p FROM {t} WHERE {c} IS NOT NULL" for t, c in (
+        ("access_log", "url"), ("web_sessions", "landing_page"), ("web_events", "page_url")))
+    sql = f"""
+    WITH u AS ({paths}),
+    c AS (SELECT {sql_url_path('url')} AS p, max(title) AS t, max(word_count) AS w,
+                 min((scraped_at AT TIME ZONE 'UTC')::DATE) AS f, max((scraped_at AT TIME ZONE 'UTC')::DATE) AS l
+          FROM page_crawls WHERE url IS NOT NULL GROUP BY 1),
+    a AS (SELECT max((scraped_at AT TIME ZONE 'UTC')::DATE) AS as_of FROM page_crawls),
+    lp AS (SELECT DISTINCT {sql_url_path('landing_page')} AS p FROM web_sessions WHERE landing_page IS NOT NULL)
+    SELECT u.p AS url, u.p AS url_path, c.t AS page_title,
+           CASE WHEN u.p = '/' THEN NULL ELSE split_part(ltrim(u.p, '/'), '/', 1) END AS page_section,
+           lp.p IS NOT NULL AS is_landing_page, c.w AS word_count,
+           coalesce(c.f, a.as_of) AS first_seen, coalesce(c.l, a.as_of) AS last_seen
+    FROM u LEFT JOIN c ON u.p = c.p LEFT JOIN lp ON u.p = lp.p, a"""
+    assert assert_same_rows(dim.drop("page_id"), sql, sf001) > 0
+
+
+def test_facts_keep_every_loaded_row_with_keys(spark, sf001):
+    facts = warehouse.build_session_facts(spark, sf001)
+    assert facts.count() == loads.load_sessions_feed(spark, sf001).count()
+    assert facts.select("session_key").distinct().count() == facts.count()
+    dims = warehouse.build_page_dimension(spark, sf001).select("page_id")
+    missing = facts.where("page_id IS NOT NULL").join(dims, "page_id", "left_anti").count()
+    assert missing == 0
+    ev = warehouse.build_event_facts(spark, sf001)
+    assert ev.count() == loads.load_events_feed(spark, sf001).count()
+    rates = {r.key: r.null_pct for r in warehouse.foreign_key_null_rates(ev, ["date_id", "page_id"]).collect()}
+    assert rates == {"date_id": 0.0, "page_id": 0.0}
+
+
+def test_parse_request_urls_matches_python_parser(spark, sf0001):
+    from urllib.parse import parse_qsl, urlsplit
+
+    from sitepulse.plans.requests import parse_request_urls, parse_request_urls_of
+
+    raw = read_table(spark, sf0001, "access_log")
+    assert parse_request_urls(spark, sf0001).count() == raw.count()
+    urls = sorted({r.url for r in raw.select("url").collect() if r.url is not None})
+    urls += ["https://Shop.Test:8080/a/b/?x=1&x=2&y=%E2%9C%93&z=&w", "/?q=raised+bed", "", "/"]
+    frame = spark.createDataFrame([(u, i) for i, u in enumerate(urls)], "url string, status_code int") \
+        .selectExpr("url", "CAST(NULL AS TIMESTAMP) AS log_timestamp", "'-' AS ip_address",
+                    "'get ' AS request_method", "status_code")
+    got = {urls[r.status_code]: r for r in parse_request_urls_of(frame).collect()}
+    for u in urls:
+        parts = urlsplit(u.strip())
+        params = {}
+        for k, v in parse_qsl(u.strip().split("?", 1)[1] if "?" in u else "", keep_blank_values=True):
+            params.setdefault(k, []).append(v)
+        r = got[u]
+        assert r.path == (parts.path.rstrip("/") or "/"), u
+        assert {k: list(v) for k, v in r.query_params.items()} == params, u
+        assert r.host == (parts.hostname if parts.scheme else None), u
+        assert r.method == "GET"
