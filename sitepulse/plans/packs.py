@@ -52,6 +52,16 @@ SOURCES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "crawl_rows": lambda spark, data_dir: read_table(spark, data_dir, "page_crawls")}
 
 
+def sort_key(text: str):
+    """Column for an ORDER BY item such as ``"revenue DESC"`` (F.expr would
+    read the direction as an alias)."""
+    body, _, direction = text.rpartition(" ")
+    if direction.upper() in ("ASC", "DESC") and body:
+        col = F.expr(body)
+        return col.desc_nulls_last() if direction.upper() == "DESC" else col.asc_nulls_first()
+    return F.expr(text)
+
+
 def run_rollup(df: DataFrame, r: Rollup) -> DataFrame:
     """Evaluate a rollup spec over ``df``."""
     if r.where:
@@ -64,7 +74,7 @@ def run_rollup(df: DataFrame, r: Rollup) -> DataFrame:
     if r.post_where:
         g = g.where(r.post_where)
     if r.order:
-        g = g.orderBy(*[F.expr(o) for o in r.order])
+        g = g.orderBy(*[sort_key(o) for o in r.order])
     if r.limit is not None:
         g = g.limit(r.limit)
     return g.select(*r.columns) if r.columns else g
@@ -454,6 +464,166 @@ def load_time_vs_bounce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bounce rate of landing pages by the load time of their latest crawl."""
     return load_time_vs_bounce_of(crawls(spark, data_dir), sessions(spark, data_dir))
 
+
+PACKS.update({
+    "session_duration_bands": Rollup(
+        "sessions", ["CASE WHEN session_duration_s < 10 THEN '0-10s' WHEN session_duration_s < 30 THEN '10-30s' "
+                     "WHEN session_duration_s < 60 THEN '30-60s' WHEN session_duration_s < 180 THEN '1-3min' "
+                     "ELSE '3min+' END AS band"],
+        _sessions_measures("avg(session_duration_s) AS avg_duration_s"),
+        derived=["band", "total_sessions", "avg_duration_s",
+                 "total_sessions * 100.0D / sum(total_sessions) OVER () AS share_pct"],
+        order=["avg_duration_s"]),
+    "landing_topic_segments": Rollup(
+        "sessions", [f"coalesce(nullif(split_part(regexp_replace({LANDING}, '^/+', ''), '/', 1), ''), 'home') "
+                     "AS topic"],
+        _sessions_measures("CAST(sum(conversions) AS BIGINT) AS conversions",
+                           "sum(revenue) AS revenue", f"{BOUNCE_PCT} AS bounce_rate_pct"),
+        where="landing_page IS NOT NULL",
+        derived=["topic", "total_sessions", "conversions", "revenue", "bounce_rate_pct",
+                 "conversions * 100.0D / total_sessions AS cvr_pct"],
+        order=["total_sessions DESC", "topic"]),
+    "channel_activity_span": Rollup(
+        "sessions", ["channel_grouping AS channel"],
+        ["min(session_date) AS first_date", "max(session_date) AS last_date",
+         "CAST(sum(sessions) AS BIGINT) AS total_sessions", "CAST(sum(conversions) AS BIGINT) AS conversions"],
+        derived=["channel", "first_date", "last_date", "datediff(last_date, first_date) AS span_days",
+                 "total_sessions", "conversions"],
+        order=["channel"]),
+    "channel_week_conversions": Rollup(
+        "sessions", [f"{WEEK} AS week_start", "channel_grouping AS channel"],
+        _sessions_measures("CAST(sum(conversions) AS BIGINT) AS conversions"),
+        derived=["week_start", "channel", "total_sessions", "conversions",
+                 "conversions * 100.0D / total_sessions AS cvr_pct"],
+        order=["week_start", "channel"]),
+    "open_alerts_by_type": Rollup(
+        "alerts", ["alert_type", "lower(trim(severity)) AS severity"],
+        ["count(1) AS open_alerts", "min(created_at) AS oldest_open", "max(created_at) AS newest_open"],
+        where="NOT is_resolved", order=["open_alerts DESC", "alert_type", "severity"]),
+})
+
+SOURCES["alerts"] = lambda spark, data_dir: read_table(spark, data_dir, "alert_history")
+SOURCES["crawls"] = lambda spark, data_dir: crawls(spark, data_dir)
+
+PACKS.update({
+    "page_type_breakdown": Rollup(
+        "crawls", ["page_type"], ["count(1) AS pages", "avg(word_count) AS avg_word_count",
+                                  "avg(load_time_ms) AS avg_load_ms", "avg(internal_links) AS avg_internal_links",
+                                  "count_if(coalesce(trim(meta_description), '') = '') AS missing_meta"],
+        order=["pages DESC", "page_type"]),
+    "latest_alerts": Rollup(
+        "alerts", ["alert_id", "alert_type", "lower(trim(severity)) AS severity", "message", "is_resolved",
+                   "created_at"], ["count(1) AS n"],
+        derived=["alert_id", "alert_type", "severity", "message", "is_resolved", "created_at"],
+        order=["created_at DESC", "alert_id DESC"], limit=20),
+})
+
+LOAD_BANDS = ["fast (<1s)", "moderate (1-2s)", "slow (2-3s)", "very slow (3s+)", "unknown"]
+
+
+def load_time_bands_of(latest: DataFrame) -> DataFrame:
+    """Latest crawls per load-time band, every band listed (0 when empty), in
+    band order: the band labels are a five-row frame joined to the counts."""
+    band = ("CASE WHEN load_time_ms IS NULL THEN 'unknown' WHEN load_time_ms < 1000 THEN 'fast (<1s)' "
+            "WHEN load_time_ms < 2000 THEN 'moderate (1-2s)' WHEN load_time_ms < 3000 THEN 'slow (2-3s)' "
+            "ELSE 'very slow (3s+)' END")
+    counts = latest.groupBy(F.expr(f"{band} AS band")).agg(F.expr("count(1) AS pages"))
+    labels = latest.sparkSession.createDataFrame(list(enumerate(LOAD_BANDS)), "band_order int, band string")
+    return F.broadcast(labels).join(counts, "band", "left").selectExpr(
+        "band_order", "band", "coalesce(pages, 0) AS pages",
+        "coalesce(pages, 0) * 100.0D / sum(coalesce(pages, 0)) OVER () AS share_pct").orderBy("band_order")
+
+
+def load_time_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest crawls per load-time band with their share of pages."""
+    return load_time_bands_of(crawls(spark, data_dir))
+
+
+def seo_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean continuous content score of successful crawls per crawl day."""
+    from sitepulse.plans.seo import content_score_of
+    rows = read_table(spark, data_dir, "page_crawls").where("http_status = 200 AND scraped_at IS NOT NULL")
+    scored = content_score_of(rows, keep=("url", "scraped_at"))
+    return scored.groupBy(F.expr("to_date(to_utc_timestamp(scraped_at, current_timezone())) AS crawl_date")).agg(
+        F.expr("count(1) AS crawls"), F.expr("avg(content_score) AS avg_content_score"),
+        F.expr("min(content_score) AS min_content_score"), F.expr("max(content_score) AS max_content_score")
+    ).orderBy("crawl_date")
+
+
+def content_quartile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages in the top and bottom quarter by organic sessions compared on
+    word count, load time and links (quartile cut points are exact
+    percentiles over the per-page frame)."""
+    from sitepulse.plans.seo import with_organic
+    pages = with_organic(crawls(spark, data_dir).select(
+        "url", "word_count", "load_time_ms", "internal_links"), sessions(spark, data_dir))
+    cuts = pages.agg(F.expr("percentile(organic_sessions, 0.25) AS q1"),
+                     F.expr("percentile(organic_sessions, 0.75) AS q3"))
+    tagged = pages.crossJoin(F.broadcast(cuts)).selectExpr(
+        "*", "CASE WHEN organic_sessions >= q3 THEN 'top_25pct' WHEN organic_sessions <= q1 THEN 'bottom_25pct' "
+             "END AS quartile").where("quartile IS NOT NULL")
+    return tagged.groupBy("quartile").agg(*[F.expr(x) for x in (
+        "count(1) AS pages", "avg(organic_sessions) AS avg_organic_sessions", "avg(word_count) AS avg_word_count",
+        "avg(load_time_ms) AS avg_load_ms", "avg(internal_links) AS avg_internal_links")]).orderBy("quartile")
+
+
+def content_roi(spark: SparkSession, data_dir: str, min_sessions: int = 5) -> DataFrame:
+    """Revenue per visit of landing pages with at least ``min_sessions``
+    sessions, with the mobile and desktop split as columns (conditional sums
+    in one aggregate)."""
+    s = sessions(spark, data_dir).where("landing_page IS NOT NULL")
+    g = s.groupBy(F.expr(f"{LANDING} AS landing_path")).agg(*[F.expr(x) for x in (
+        "CAST(sum(sessions) AS BIGINT) AS total_sessions", "sum(revenue) AS revenue",
+        "CAST(sum(CASE WHEN device_category = 'mobile' THEN sessions ELSE 0 END) AS BIGINT) AS mobile_sessions",
+        "sum(CASE WHEN device_category = 'mobile' THEN revenue ELSE 0 END) AS mobile_revenue",
+        "CAST(sum(CASE WHEN device_category = 'desktop' THEN sessions ELSE 0 END) AS BIGINT) AS desktop_sessions",
+        "sum(CASE WHEN device_category = 'desktop' THEN revenue ELSE 0 END) AS desktop_revenue")])
+    return g.where(F.col("total_sessions") >= min_sessions).selectExpr(
+        "landing_path", "total_sessions", "revenue", "revenue / total_sessions AS revenue_per_visit",
+        "try_divide(mobile_revenue, mobile_sessions) AS mobile_revenue_per_visit",
+        "try_divide(desktop_revenue, desktop_sessions) AS desktop_revenue_per_visit").orderBy(
+        sort_key("revenue_per_visit DESC"), "landing_path")
+
+
+def behavior_period_comparison(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Pageviews, events, mean scroll depth and mean session length from
+    events: the last ``days`` days against the ``days`` before (one scan
+    with conditional aggregates)."""
+    e = events(spark, data_dir).withColumn("d", F.expr("to_date(to_utc_timestamp(event_timestamp, current_timezone()))"))
+    latest = e.agg(F.expr("max(d) AS _latest"))
+    x = e.crossJoin(F.broadcast(latest)).withColumn("_k", F.expr("datediff(_latest, d)")).where(
+        f"_k BETWEEN 0 AND {2 * days - 1}").withColumn("_cur", F.expr(f"_k < {days}"))
+    one = x.agg(*[F.expr(x_) for x_ in (
+        "CAST(count_if(_cur AND event_type = 'pageview') AS DOUBLE) AS c_pageviews",
+        "CAST(count_if(NOT _cur AND event_type = 'pageview') AS DOUBLE) AS p_pageviews",
+        "CAST(count_if(_cur) AS DOUBLE) AS c_events", "CAST(count_if(NOT _cur) AS DOUBLE) AS p_events",
+        "avg(CASE WHEN _cur AND event_type = 'scroll' THEN scroll_depth * 100.0D END) AS c_scroll",
+        "avg(CASE WHEN NOT _cur AND event_type = 'scroll' THEN scroll_depth * 100.0D END) AS p_scroll")])
+    rows = ", ".join(f"'{m}', c_{m}, p_{m}" for m in ("pageviews", "events", "scroll"))
+    return one.selectExpr(f"stack(3, {rows}) AS (metric, current, previous)").selectExpr(
+        "metric", "current", "previous",
+        "CASE WHEN previous IS NULL OR previous = 0 THEN 0.0D ELSE (current - previous) * 100.0D / previous END "
+        "AS change_pct")
+
+
+def cohort_week_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per weekly cohort, the share active 1, 2 and 4 weeks after the start
+    (read from the cohort retention rows: one pivot of a small frame)."""
+    from sitepulse.plans.users import user_cohort_retention
+    r = user_cohort_retention(spark, data_dir)
+    return r.groupBy("cohort_week").agg(*[F.expr(x) for x in (
+        "max(cohort_users) AS cohort_users",
+        "max(CASE WHEN weeks_since_cohort = 1 THEN retention_pct END) AS week1_pct",
+        "max(CASE WHEN weeks_since_cohort = 2 THEN retention_pct END) AS week2_pct",
+        "max(CASE WHEN weeks_since_cohort = 4 THEN retention_pct END) AS week4_pct")]).orderBy("cohort_week")
+
+
+def top_validation_failures(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The ``k`` rules failing most rows over all feeds."""
+    from sitepulse.plans.loads import validation_summary
+    return validation_summary(spark, data_dir).where("rule <> 'all' AND rows_failed > 0").orderBy(
+        sort_key("rows_failed DESC"), "source", "rule").limit(k)
+
 def pack(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Run the saved statement ``name`` over the feeds in ``data_dir``."""
     r = PACKS[name]
@@ -513,3 +683,10 @@ top_requested_pages = _statement("top_requested_pages")
 engagement_by_channel = _statement("engagement_by_channel")
 scroll_depth_by_device = _statement("scroll_depth_by_device")
 weekly_new_user_cohorts = _statement("weekly_new_user_cohorts")
+session_duration_bands = _statement("session_duration_bands")
+landing_topic_segments = _statement("landing_topic_segments")
+channel_activity_span = _statement("channel_activity_span")
+channel_week_conversions = _statement("channel_week_conversions")
+open_alerts_by_type = _statement("open_alerts_by_type")
+page_type_breakdown = _statement("page_type_breakdown")
+latest_alerts = _statement("latest_alerts")

@@ -254,8 +254,9 @@ FROM page_crawls WHERE http_status = 200 AND load_time_ms IS NOT NULL GROUP BY 1
 
 # ------------------------------------------------------------------ scores and issues
 
-def content_score_of(latest_ok: DataFrame) -> DataFrame:
-    """0-100 content score from words, meta, internal links and speed."""
+def content_score_of(latest_ok: DataFrame, keep: tuple[str, ...] = ("url",)) -> DataFrame:
+    """0-100 content score from words, meta, internal links and speed
+    (``keep``: columns carried over from the crawl rows)."""
     wc = F.coalesce(C("word_count"), F.lit(0)).cast("double")
     links = F.coalesce(C("internal_links"), F.lit(0)).cast("double")
     lt = F.coalesce(C("load_time_ms"), F.lit(3000)).cast("double")
@@ -263,7 +264,7 @@ def content_score_of(latest_ok: DataFrame) -> DataFrame:
     meta = F.when(blank(C("meta_description")), F.lit(0.0)).otherwise(F.lit(20.0))
     link = F.least(F.lit(20.0), links / 10 * 20)
     speed = F.greatest(F.lit(0.0), F.least(F.lit(20.0), (3000 - lt) / 2500 * 20))
-    return latest_ok.select("url", word.alias("word_score"), meta.alias("meta_score"),
+    return latest_ok.select(*keep, word.alias("word_score"), meta.alias("meta_score"),
                             link.alias("link_score"), speed.alias("speed_score"),
                             (word + meta + link + speed).alias("content_score"))
 

@@ -53,3 +53,16 @@ def test_cohort_labels_segment_lists_and_load_bands(spark, sf001):
     assert by_segment == {r.segment: r.segment_size for r in user_segments(spark, sf001).collect()}
     bands = packs.load_time_vs_bounce(spark, sf001)
     assert bands.where("bounce_rate_pct < 0 OR bounce_rate_pct > 100").count() == 0
+
+
+def test_top_lists_hold_the_largest_groups(spark, sf001):
+    from sitepulse.functions.urls import url_path
+    top = [(r.landing_path, r.goal_completions) for r in packs.top_goal_pages(spark, sf001).collect()]
+    all_pages = feeds.sessions(spark, sf001).where("landing_page IS NOT NULL").groupBy(
+        url_path(F.col("landing_page")).alias("p")).agg(F.sum("conversions").alias("g")).collect()
+    expect = sorted(((-r.g, r.p) for r in all_pages))[:10]
+    assert top == [(p, -g) for g, p in expect]
+    first = packs.top_channels_all_time(spark, sf001).first()
+    most = feeds.sessions(spark, sf001).groupBy("channel_grouping").agg(F.sum("sessions").alias("w")).orderBy(
+        F.col("w").desc()).first()
+    assert (first.channel, first.total_sessions) == (most.channel_grouping, most.w)
