@@ -4,8 +4,9 @@ Validating and de-duplicating a raw feed costs a full shuffle of it, so the
 reports read the cleaned feed from a warehouse table instead of rebuilding
 it in every plan -- the load-once, query-many shape of a warehouse. A table
 is keyed by the raw input's path and a fingerprint of its files (total
-length, file count, newest modification time), so new or changed input
-files produce a new table and never a stale answer. The write is committed
+bytes, file and folder counts, the path's modification time), so added,
+removed or resized input files produce a new table; feed files are written
+once and not rewritten in place. The write is committed
 with Spark's ``_SUCCESS`` marker into a new version folder; a folder
 without it is ignored. The table's schema is kept beside it, so reading it
 needs no footer scan.
@@ -33,14 +34,15 @@ def _fs(spark: SparkSession, path: str):
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """Identity of the files under ``path``: size, count and newest change."""
+    """Identity of the input under ``path``: total bytes, file and folder
+    counts (one content summary, computed by the file system) and the
+    modification time of the path itself, which changes when files are added
+    or removed. Two calls whatever the number of files."""
     p, fs = _fs(spark, path)
     summary = fs.getContentSummary(p)
-    newest = 0
-    it = fs.listFiles(p, True)
-    while it.hasNext():
-        newest = max(newest, it.next().getModificationTime())
-    return f"{summary.getLength()}:{summary.getFileCount()}:{newest}"
+    changed = fs.getFileStatus(p).getModificationTime()
+    return (f"{summary.getLength()}:{summary.getFileCount()}:{summary.getDirectoryCount()}:"
+            f"{changed}")
 
 
 def enabled(spark: SparkSession) -> bool:

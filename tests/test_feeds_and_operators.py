@@ -136,3 +136,15 @@ def test_next_pageview_across_hour_slices_matches_brute_force(spark):
         for (ts, eid, p), nxt in zip(evs, evs[1:] + [None]):
             expect[(sid, eid)] = nxt[2] if nxt else None
     assert got == expect
+
+
+def test_stored_feed_follows_new_input_files(spark):
+    import os
+    import tempfile
+    folder = tempfile.mkdtemp(prefix="run-store-")
+    table = os.path.join(folder, "web_sessions.parquet")
+    spark.createDataFrame([session_row()], SESSION_SCHEMA).write.parquet(table)
+    assert feeds.sessions(spark, folder).count() == 1
+    assert feeds.sessions(spark, folder).count() == 1
+    spark.createDataFrame([session_row(session_id="s9")], SESSION_SCHEMA).write.mode("append").parquet(table)
+    assert sorted(r.session_id for r in feeds.sessions(spark, folder).collect()) == ["s1", "s9"]
