@@ -148,3 +148,17 @@ def test_stored_feed_follows_new_input_files(spark):
     assert feeds.sessions(spark, folder).count() == 1
     spark.createDataFrame([session_row(session_id="s9")], SESSION_SCHEMA).write.mode("append").parquet(table)
     assert sorted(r.session_id for r in feeds.sessions(spark, folder).collect()) == ["s1", "s9"]
+
+
+def test_catalog_views_and_parametrised_sql(spark, sf0001):
+    from sitepulse.plans import traffic
+    from sitepulse.sources import catalog
+    names = catalog.register_feeds(spark, sf0001, prefix="t_")
+    assert names == ["t_sessions", "t_events", "t_requests", "t_crawls"]
+    catalog.register_report(spark, sf0001, "t_daily", traffic.daily_traffic)
+    assert "sessions_7day_avg" in catalog.view_columns(spark, "t_daily")
+    got = catalog.run_sql(spark, "SELECT sum(sessions) AS w FROM t_sessions WHERE session_date >= :start",
+                          start=dt.date(2025, 3, 1)).first().w
+    expect = feeds.sessions(spark, sf0001).where("session_date >= DATE'2025-03-01'").agg(
+        F.sum("sessions")).first()[0]
+    assert got == expect
