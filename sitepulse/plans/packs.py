@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from sitepulse.functions.urls import url_path_sql
 from sitepulse.plans.feeds import crawls, events, requests, sessions
+from sitepulse.plans.traffic import STAGE_SUMS
 from sitepulse.sources.raw import read_table
 
 LANDING = url_path_sql("landing_page")
@@ -336,15 +337,6 @@ PACKS: dict[str, Rollup] = {
 }
 
 
-FUNNEL_SQL = [
-    "CAST(sum(sessions) AS BIGINT) AS stage1",
-    "CAST(sum(CASE WHEN session_duration_s > 10 THEN sessions ELSE 0 END) AS BIGINT) AS stage2",
-    "CAST(sum(CASE WHEN session_duration_s > 10 AND pageviews >= 2 THEN sessions ELSE 0 END) AS BIGINT) AS stage3",
-    "CAST(sum(CASE WHEN pageviews >= 3 AND session_duration_s > 60 THEN sessions ELSE 0 END) AS BIGINT) AS stage4",
-    "CAST(sum(CASE WHEN pageviews >= 4 AND session_duration_s > 120 AND NOT bounce "
-    "THEN sessions ELSE 0 END) AS BIGINT) AS stage5",
-]
-
 PACKS.update({
     "device_channel_conversions": Rollup(
         "sessions", ["device_category", "channel_grouping AS channel"], _sessions_measures(
@@ -354,7 +346,7 @@ PACKS.update({
                  "conversions * 100.0D / total_sessions AS cvr_pct", "revenue"],
         order=["device_category", "cvr_pct DESC", "channel"]),
     "funnel_by_device": Rollup(
-        "sessions", ["device_category"], FUNNEL_SQL, where="device_category IS NOT NULL",
+        "sessions", ["device_category"], STAGE_SUMS, where="device_category IS NOT NULL",
         derived=["*", "try_divide(stage5 * 100.0D, stage1) AS completion_pct"],
         order=["device_category"]),
     "crawl_load_trend": Rollup(

@@ -309,38 +309,35 @@ FROM g
 FUNNEL_STAGES = ["All Sessions", "Entry Intent", "Exploration", "Engaged", "Converted"]
 
 
-def funnel_stage_conditions() -> list[Column]:
-    """Conditions of the five nested engagement stages."""
-    dur, pv = C("session_duration_s"), C("pageviews")
-    return [
-        F.lit(True),
-        dur > 10,
-        (dur > 10) & (pv >= 2),
-        (pv >= 3) & (dur > 60),
-        (pv >= 4) & (dur > 120) & ~C("bounce"),
-    ]
+# Session-weight sums of the five nested stages (SQL text).
+STAGE_SUMS = [
+    "CAST(sum(sessions) AS BIGINT) AS stage1",
+    "CAST(sum(CASE WHEN session_duration_s > 10 THEN sessions ELSE 0 END) AS BIGINT) AS stage2",
+    "CAST(sum(CASE WHEN session_duration_s > 10 AND pageviews >= 2 THEN sessions ELSE 0 END) AS BIGINT) AS stage3",
+    "CAST(sum(CASE WHEN pageviews >= 3 AND session_duration_s > 60 THEN sessions ELSE 0 END) AS BIGINT) AS stage4",
+    "CAST(sum(CASE WHEN pageviews >= 4 AND session_duration_s > 120 AND NOT bounce "
+    "THEN sessions ELSE 0 END) AS BIGINT) AS stage5",
+]
 
 
 def _stage_sums() -> list[Column]:
-    return [F.coalesce(F.sum(F.when(cond, C("sessions")).otherwise(0)), F.lit(0))
-            .cast("long").alias(f"stage{i + 1}")
-            for i, cond in enumerate(funnel_stage_conditions())]
+    return [F.expr(x.replace("CAST(sum(", "CAST(coalesce(sum(").replace(") AS BIGINT)", "), 0) AS BIGINT)"))
+            for x in STAGE_SUMS]
 
 
 def session_funnel_of(s: DataFrame) -> DataFrame:
-    """Five nested stages with drop-off and completion, from one aggregate."""
+    """Five nested stages with drop-off and completion, from one aggregate
+    unpivoted with ``stack``."""
     one = s.agg(*_stage_sums())
-    rows = []
-    for i, name in enumerate(FUNNEL_STAGES):
-        reached = C(f"stage{i + 1}")
-        nxt = C(f"stage{i + 2}") if i < 4 else reached
-        drop = reached - nxt
-        rows.append(F.struct(
-            F.lit(i + 1).alias("stage_order"), F.lit(name).alias("stage_name"),
-            reached.alias("users_reached"), drop.cast("long").alias("drop_off_count"),
-            pct(drop, reached).alias("drop_off_pct"),
-            pct(reached, C("stage1")).alias("completion_rate_pct")))
-    return one.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    items = ", ".join(f"{i + 1}, '{name}', stage{i + 1}, stage{min(i + 2, 5)}"
+                      for i, name in enumerate(FUNNEL_STAGES))
+    return one.selectExpr(f"stack(5, {items}) AS (stage_order, stage_name, users_reached, next_reached)",
+                          "stage1").selectExpr(
+        "CAST(stage_order AS INT) AS stage_order", "stage_name", "users_reached",
+        "CASE WHEN stage_order = 5 THEN 0 ELSE users_reached - next_reached END AS drop_off_count",
+        "try_divide(CASE WHEN stage_order = 5 THEN 0 ELSE users_reached - next_reached END * 100.0D, "
+        "users_reached) AS drop_off_pct",
+        "try_divide(users_reached * 100.0D, stage1) AS completion_rate_pct")
 
 
 def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -371,7 +368,7 @@ FROM st
 def funnel_by_channel_of(s: DataFrame) -> DataFrame:
     """The five engagement stages per channel."""
     g = s.groupBy(C("channel_grouping").alias("channel")).agg(*_stage_sums())
-    return g.withColumn("completion_pct", pct(C("stage5"), C("stage1")))
+    return g.selectExpr("*", "try_divide(stage5 * 100.0D, stage1) AS completion_pct")
 
 
 def funnel_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
