@@ -616,6 +616,88 @@ def top_validation_failures(spark: SparkSession, data_dir: str, k: int = 3) -> D
     return validation_summary(spark, data_dir).where("rule <> 'all' AND rows_failed > 0").orderBy(
         sort_key("rows_failed DESC"), "source", "rule").limit(k)
 
+
+# Daily targets of the conversion dashboards: conversion rate 3.5 %, revenue 5000 per day.
+CVR_TARGET_PCT = 3.5
+DAILY_REVENUE_TARGET = 5000.0
+ROLLING_7 = "OVER (ORDER BY session_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)"
+
+PACKS.update({
+    "cvr_daily_trend": Rollup(
+        "sessions", ["session_date"], _sessions_measures("CAST(sum(conversions) AS BIGINT) AS conversions"),
+        derived=["session_date", "total_sessions", "conversions",
+                 "conversions * 100.0D / total_sessions AS cvr_pct",
+                 f"avg(conversions * 100.0D / total_sessions) {ROLLING_7} AS cvr_7day_avg",
+                 f"conversions * 100.0D / total_sessions >= {CVR_TARGET_PCT} AS above_target"],
+        order=["session_date"]),
+    "revenue_daily_trend": Rollup(
+        "sessions", ["session_date"], ["sum(revenue) AS revenue",
+                                       "CAST(sum(conversions) AS BIGINT) AS conversions"],
+        derived=["session_date", "revenue", "conversions", f"avg(revenue) {ROLLING_7} AS revenue_7day_avg",
+                 f"revenue >= {DAILY_REVENUE_TARGET} AS above_target"],
+        order=["session_date"]),
+    "bounce_daily_trend": Rollup(
+        "sessions", ["session_date"], ["count(1) AS session_rows", "count_if(bounce) AS bounced_rows"],
+        derived=["session_date", "session_rows", "bounced_rows",
+                 "bounced_rows * 100.0D / session_rows AS bounce_rate_pct",
+                 f"avg(bounced_rows * 100.0D / session_rows) {ROLLING_7} AS bounce_7day_avg"],
+        order=["session_date"]),
+    "conversions_by_weekday": Rollup(
+        "sessions", [f"{DOW} AS day_of_week", "date_format(session_date, 'EEEE') AS day_name"],
+        _sessions_measures("CAST(sum(conversions) AS BIGINT) AS conversions", "sum(revenue) AS revenue",
+                           "count(DISTINCT session_date) AS days"),
+        derived=["day_of_week", "day_name", "total_sessions", "conversions", "revenue",
+                 "conversions * 100.0D / total_sessions AS cvr_pct", "conversions / days AS mean_daily_conversions"],
+        order=["day_of_week"]),
+})
+
+
+def page_engagement_ranking(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Top ``k`` pages by a composite engagement score: 0.4 * scroll depth,
+    0.3 * events and 0.3 * speed, each relative to the largest page value
+    (speed = 1 - response time / slowest). The per-page frame is
+    materialised once; the maxima are a one-row aggregate joined back."""
+    from sitepulse.plans.behavior import page_behavior
+    from sitepulse.session import cut_lineage
+    pages = cut_lineage(page_behavior(spark, data_dir).select(
+        "path", "avg_scroll_depth_pct", "total_events", "avg_response_ms"))
+    top = pages.agg(F.expr("max(avg_scroll_depth_pct) AS ms"), F.expr("max(total_events) AS me"),
+                    F.expr("max(avg_response_ms) AS mr"))
+    scored = pages.crossJoin(F.broadcast(top)).selectExpr(
+        "path", "coalesce(avg_scroll_depth_pct, 0) / coalesce(nullif(ms, 0), 1) * 0.4 AS c_scroll",
+        "total_events / coalesce(nullif(me, 0), 1) * 0.3 AS c_events",
+        "(1 - avg_response_ms / coalesce(nullif(mr, 0), 1)) * 0.3 AS c_speed",
+        "avg_scroll_depth_pct", "total_events", "avg_response_ms")
+    return scored.selectExpr("path", "c_scroll + c_events + c_speed AS score", "c_scroll", "c_events",
+                             "c_speed", "avg_scroll_depth_pct", "total_events", "avg_response_ms").orderBy(
+        sort_key("score DESC"), "path").limit(k)
+
+
+def funnel_stage_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The engagement funnel as a waterfall: users lost at each stage and the
+    share kept relative to the first and to the previous stage."""
+    from sitepulse.plans.traffic import session_funnel
+    return session_funnel(spark, data_dir).selectExpr(
+        "stage_order", "stage_name", "users_reached",
+        "users_reached - lag(users_reached) OVER (ORDER BY stage_order) AS change_from_previous",
+        "try_divide(users_reached * 100.0D, first_value(users_reached) OVER (ORDER BY stage_order)) "
+        "AS pct_of_first",
+        "try_divide(users_reached * 100.0D, lag(users_reached) OVER (ORDER BY stage_order)) AS pct_of_previous")
+
+
+def click_path_funnel_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct sessions per device reaching home, product, cart and checkout
+    pages: stage flags per session (combined map-side), then sums per device."""
+    e = events(spark, data_dir).where("event_type = 'pageview' AND session_id IS NOT NULL")
+    flags = e.groupBy("session_id").agg(*[F.expr(x) for x in (
+        "max(device_type) AS device_type", "max(CAST(path = '/' AS INT)) AS home",
+        "max(CAST(startswith(path, '/products') AS INT)) AS product",
+        "max(CAST(path = '/cart' AS INT)) AS cart", "max(CAST(path = '/checkout' AS INT)) AS checkout")])
+    g = flags.groupBy("device_type").agg(*[F.expr(f"CAST(sum({c}) AS BIGINT) AS {c}")
+                                           for c in ("home", "product", "cart", "checkout")])
+    return g.selectExpr("device_type", "home", "product", "cart", "checkout",
+                        "try_divide(checkout * 100.0D, home) AS checkout_pct_of_home").orderBy("device_type")
+
 def pack(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Run the saved statement ``name`` over the feeds in ``data_dir``."""
     r = PACKS[name]
@@ -682,3 +764,7 @@ channel_week_conversions = _statement("channel_week_conversions")
 open_alerts_by_type = _statement("open_alerts_by_type")
 page_type_breakdown = _statement("page_type_breakdown")
 latest_alerts = _statement("latest_alerts")
+cvr_daily_trend = _statement("cvr_daily_trend")
+revenue_daily_trend = _statement("revenue_daily_trend")
+bounce_daily_trend = _statement("bounce_daily_trend")
+conversions_by_weekday = _statement("conversions_by_weekday")

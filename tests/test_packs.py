@@ -66,3 +66,20 @@ def test_top_lists_hold_the_largest_groups(spark, sf001):
     most = feeds.sessions(spark, sf001).groupBy("channel_grouping").agg(F.sum("sessions").alias("w")).orderBy(
         F.col("w").desc()).first()
     assert (first.channel, first.total_sessions) == (most.channel_grouping, most.w)
+
+
+def test_trends_and_rankings(spark, sf001):
+    rows = packs.cvr_daily_trend(spark, sf001).orderBy("session_date").collect()
+    for i, r in enumerate(rows):
+        window = [x.cvr_pct for x in rows[max(0, i - 6):i + 1]]
+        assert abs(r.cvr_7day_avg - sum(window) / len(window)) < 1e-9
+        assert r.above_target == (r.cvr_pct >= packs.CVR_TARGET_PCT)
+    ranked = packs.page_engagement_ranking(spark, sf001).collect()
+    assert len(ranked) <= 10 and all(0 <= r.score <= 1.0 + 1e-9 for r in ranked)
+    assert [r.score for r in ranked] == sorted((r.score for r in ranked), reverse=True)
+    ratios = packs.funnel_stage_ratios(spark, sf001).orderBy("stage_order").collect()
+    assert ratios[0].pct_of_first == 100.0 and all(r.pct_of_previous <= 100.0 for r in ratios[1:])
+    by_device = packs.click_path_funnel_by_device(spark, sf001).agg(F.sum("checkout")).first()[0]
+    from sitepulse.plans.behavior import click_path_funnel
+    total = {r.stage: r.sessions for r in click_path_funnel(spark, sf001).collect()}["checkout"]
+    assert by_device == total
