@@ -365,3 +365,80 @@ def ab_test_of(s: DataFrame, variant_col: str = "variant", control: str = "A") -
                     F.when(p0 != 0, 100 * (p / p0 - 1)).alias("uplift_pct"),
                     z.alias("z_score"), pval.alias("p_value"), sig.alias("significant"),
                     winner.alias("winner"))
+
+
+# ------------------------------------------------------------------ forecast summary and alerts
+
+SUMMARY_SCHEMA = ("metric string, channel string, horizon_days int, forecast_mean double, "
+                  "forecast_high double, forecast_low double, fit_mape_last_14 double, "
+                  "holdout_mape_14 double")
+
+
+def forecast_summary_of(s: DataFrame, horizon: int = 30, check_days: int = 14) -> DataFrame:
+    """Per forecast series: mean, highest and lowest forecast over the
+    horizon, the in-sample error of the last ``check_days`` fitted days, and
+    a holdout error: the model refitted without those days and scored on
+    them (mean absolute percentage error over days with a non-zero actual).
+    One ``applyInPandas`` group per series."""
+    per_channel = s.groupBy("session_date", C("channel_grouping").alias("channel")).agg(
+        F.sum("sessions").alias("w"), F.sum("conversions").alias("c"))
+    overall = s.groupBy("session_date").agg(F.sum("sessions").alias("w"), F.sum("conversions").alias("c")
+                                            ).withColumn("channel", F.lit("All"))
+    series = per_channel.unionByName(overall).select(
+        C("session_date").alias("ds"), "channel", F.explode(F.array(
+            F.struct(F.lit("sessions").alias("metric"), C("w").cast("double").alias("y")),
+            F.struct(F.lit("cvr_pct").alias("metric"), pct(C("c"), C("w")).alias("y")))).alias("m")
+    ).select("ds", "channel", "m.metric", "m.y").where(C("y").isNotNull())
+
+    def mape(actual: np.ndarray, predicted: np.ndarray) -> float | None:
+        keep = actual != 0
+        return float(np.mean(np.abs(actual[keep] - predicted[keep]) / actual[keep]) * 100) if keep.any() else None
+
+    def summarise(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("ds")
+        bound = 100.0 if pdf["metric"].iloc[0] == "cvr_pct" else None
+        full = fit_forecast(pdf, horizon, bound)
+        fit = full[full["kind"] == "fit"].tail(check_days)
+        ahead = full[full["kind"] == "forecast"]
+        holdout = None
+        if len(pdf) > check_days + 1:
+            train = fit_forecast(pdf.iloc[:-check_days], check_days, bound)
+            predicted = train[train["kind"] == "forecast"]["yhat"].to_numpy()
+            holdout = mape(pdf["y"].iloc[-check_days:].to_numpy(dtype=float), predicted)
+        return pd.DataFrame([{
+            "metric": pdf["metric"].iloc[0], "channel": pdf["channel"].iloc[0], "horizon_days": len(ahead),
+            "forecast_mean": float(ahead["yhat"].mean()), "forecast_high": float(ahead["yhat"].max()),
+            "forecast_low": float(ahead["yhat"].min()),
+            "fit_mape_last_14": mape(fit["actual"].to_numpy(dtype=float), fit["yhat"].to_numpy()),
+            "holdout_mape_14": holdout}])
+
+    return series.groupBy("metric", "channel").applyInPandas(summarise, SUMMARY_SCHEMA)
+
+
+def forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast summaries with in-sample and holdout errors per series."""
+    return forecast_summary_of(sessions(spark, data_dir))
+
+
+TRAFFIC_ALERT_FEATURES = ["sessions", "bounce_rate_pct", "avg_session_duration"]
+
+
+def traffic_anomaly_alert_of(s: DataFrame, min_days: int = 5) -> DataFrame:
+    """Alert on the latest day's isolation-forest score over sessions, bounce
+    rate and duration: CRITICAL above 0.15, WARNING when anomalous, no row
+    otherwise or with fewer than ``min_days`` days."""
+    d = daily_series(s)
+    scored = isolation_forest(d, ["session_date"], TRAFFIC_ALERT_FEATURES)
+    ranked = scored.selectExpr("*", "count(1) OVER () AS _days",
+                               "row_number() OVER (ORDER BY session_date DESC) AS _rk")
+    latest = ranked.where(f"_rk = 1 AND _days >= {min_days} AND anomaly_score > 0")
+    return latest.selectExpr(
+        "'TRAFFIC_ANOMALY' AS alert_type",
+        "CASE WHEN anomaly_score > 0.15 THEN 'CRITICAL' ELSE 'WARNING' END AS severity",
+        "session_date", "anomaly_score", "CAST(sessions AS BIGINT) AS sessions", "bounce_rate_pct",
+        "avg_session_duration")
+
+
+def traffic_anomaly_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Isolation-forest alert on the latest day of traffic."""
+    return traffic_anomaly_alert_of(sessions(spark, data_dir))

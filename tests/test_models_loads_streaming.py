@@ -233,3 +233,12 @@ def test_parse_request_urls_matches_python_parser(spark, sf0001):
         assert {k: list(v) for k, v in r.query_params.items()} == params, u
         assert r.host == (parts.hostname if parts.scheme else None), u
         assert r.method == "GET"
+
+
+def test_forecast_summary_and_forest_alert(spark, sf001):
+    summary = models.forecast_summary(spark, sf001).collect()
+    assert summary and all(r.horizon_days == 30 and r.forecast_low <= r.forecast_mean <= r.forecast_high
+                           for r in summary)
+    assert all(r.holdout_mape_14 is None or r.holdout_mape_14 >= 0 for r in summary)
+    alert = models.traffic_anomaly_alert(spark, sf001).collect()
+    assert len(alert) <= 1 and all(r.severity in ("CRITICAL", "WARNING") for r in alert)
