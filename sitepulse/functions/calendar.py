@@ -54,3 +54,8 @@ def month_name(d: Column) -> Column:
 def day_name(d: Column) -> Column:
     """English weekday name, unpadded."""
     return F.date_format(d, "EEEE")
+
+
+def parse_timestamp(text: Column, fmt: str | None = None) -> Column:
+    """Timestamp parsed from text, null when it cannot be parsed."""
+    return F.try_to_timestamp(text, F.lit(fmt)) if fmt else F.try_to_timestamp(text)

@@ -47,3 +47,29 @@ def change_pct(current: Column, previous: Column) -> Column:
     """Percent change; 0 when the previous value is 0 or null."""
     return F.when((previous.isNull()) | (previous == 0), F.lit(0.0)).otherwise(
         (current.cast("double") - previous) * 100.0 / previous)
+
+
+def conversion_rate(conversions: Column, sessions: Column) -> Column:
+    """Conversions per session clamped to [0, 1]; 0 when there are no sessions."""
+    rate = F.when(sessions.cast("double") > 0, conversions.cast("double") / sessions)
+    return F.coalesce(clip(rate, 0.0, 1.0), F.lit(0.0))
+
+
+def revenue_per_session(revenue: Column, sessions: Column) -> Column:
+    """Revenue per session; 0 when there are no sessions."""
+    return F.coalesce(safe_div(revenue, sessions), F.lit(0.0))
+
+
+def return_on_ad_spend(revenue: Column, cost: Column) -> Column:
+    """Revenue per unit of spend; 0 when the spend is 0, negative or missing."""
+    return F.when(cost.cast("double") > 0, revenue.cast("double") / cost).otherwise(F.lit(0.0))
+
+
+def bytes_to_kb(size: Column) -> Column:
+    """Bytes as kilobytes, two decimals."""
+    return F.round(size.cast("double") / 1024.0, 2)
+
+
+def bytes_to_mb(size: Column) -> Column:
+    """Bytes as megabytes."""
+    return size.cast("double") / 1048576.0

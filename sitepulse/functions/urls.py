@@ -80,3 +80,15 @@ def request_path_sql(name: str) -> str:
     """Spark SQL text of :func:`request_path` over column ``name``."""
     inner = f"regexp_replace(substring_index(trim(`{name}`), '?', 1), '/+$', '')"
     return f"CASE WHEN `{name}` IS NULL THEN NULL ELSE coalesce(nullif({inner}, ''), '/') END"
+
+
+# Dotted IPv4 address with each part 0-255.
+IPV4 = r"^((25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])\.){3}(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])$"
+# IPv6 address: hexadecimal groups with at most one '::' abbreviation.
+IPV6 = r"^(?=.*:)(?!.*:::)(?!(?:.*::){2})[0-9A-Fa-f:.]{2,45}$"
+
+
+def is_valid_ip(ip: Column) -> Column:
+    """True for a well-formed IPv4 or IPv6 address (trimmed), else false."""
+    s = F.trim(ip)
+    return F.coalesce(s.rlike(IPV4) | (s.rlike(IPV6) & (F.size(F.split(s, ":")) <= 9)), F.lit(False))

@@ -43,3 +43,18 @@ def read_existing(spark: SparkSession, root: str, name: str) -> DataFrame | None
         return spark.read.parquet(table_location(root, name))
     except AnalysisException:
         return None
+
+
+def export(df: DataFrame, path: str, fmt: str = "csv", single_file: bool = False) -> str:
+    """Write a result for people or other tools: CSV with a header, JSON
+    lines or Parquet. ``single_file`` gathers the rows into one file, meant
+    for small report results only."""
+    out = df.coalesce(1) if single_file else df
+    writer = out.write.mode("overwrite")
+    if fmt == "csv":
+        writer.option("header", True).csv(path)
+    elif fmt == "json":
+        writer.json(path)
+    else:
+        writer.parquet(path)
+    return path
