@@ -271,9 +271,11 @@ FROM t, a
 
 def write_column_profile(spark: SparkSession, data_dir: str, table: str, root: str) -> str:
     """Write the column profile of ``table`` as one JSON document (one JSON
-    object per column, in a single file) under ``<root>/profiles/<table>``."""
-    path = f"{root.rstrip('/')}/profiles/{table}"
-    column_profile(spark, data_dir, table).coalesce(1).write.mode("overwrite").json(path)
+    object per column, in a single file) in a new folder
+    ``<root>/profiles/<table>/<run id>``."""
+    from sitepulse.session import new_run_id
+    path = f"{root.rstrip('/')}/profiles/{table}/{new_run_id()}"
+    column_profile(spark, data_dir, table).coalesce(1).write.mode("errorifexists").json(path)
     return path
 
 

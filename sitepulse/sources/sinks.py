@@ -2,7 +2,10 @@
 
 Tables live under :func:`sitepulse.session.warehouse_root`. Full loads use
 dynamic partition overwrite: the new files are staged and committed at the
-end of the job, so a failed run leaves the previous table in place.
+end of the job, so a failed run leaves the previous table in place. Every
+table folder these writers create gets a marker file beside it
+(``<table>.sitepulse``); a folder without one was not made by this library
+and is never replaced or appended to.
 """
 
 from __future__ import annotations
@@ -15,10 +18,31 @@ def table_location(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
+MARKER_SUFFIX = ".sitepulse"
+
+
+class ForeignPathError(RuntimeError):
+    """A write would replace a folder this library did not create."""
+
+
+def _claim(spark: SparkSession, path: str) -> None:
+    """Make sure ``path`` is a table folder of this library (create the marker
+    for a new folder); raise for an existing folder without the marker."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + MARKER_SUFFIX)
+    if fs.exists(folder) and not fs.exists(marker):
+        raise ForeignPathError(f"{path} exists and was not written by sitepulse; not replacing it")
+    if not fs.exists(marker):
+        fs.create(marker, True).close()
+
+
 def overwrite_table(df: DataFrame, root: str, name: str,
                     partition_by: list[str] | None = None) -> str:
     """Replace a table (only the partitions present in ``df`` when partitioned)."""
     path = table_location(root, name)
+    _claim(df.sparkSession, path)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
@@ -30,6 +54,7 @@ def append_table(df: DataFrame, root: str, name: str,
                  partition_by: list[str] | None = None) -> str:
     """Append rows to a table."""
     path = table_location(root, name)
+    _claim(df.sparkSession, path)
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -47,10 +72,11 @@ def read_existing(spark: SparkSession, root: str, name: str) -> DataFrame | None
 
 def export(df: DataFrame, path: str, fmt: str = "csv", single_file: bool = False) -> str:
     """Write a result for people or other tools: CSV with a header, JSON
-    lines or Parquet. ``single_file`` gathers the rows into one file, meant
-    for small report results only."""
+    lines or Parquet, into a folder that must not exist yet (nothing at a
+    given path is replaced). ``single_file`` gathers the rows into one file,
+    meant for small report results only."""
     out = df.coalesce(1) if single_file else df
-    writer = out.write.mode("overwrite")
+    writer = out.write.mode("errorifexists")
     if fmt == "csv":
         writer.option("header", True).csv(path)
     elif fmt == "json":

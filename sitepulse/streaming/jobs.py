@@ -98,9 +98,7 @@ def land_and_recompute(root: str, landing: str, date_expr: Callable[[DataFrame],
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         dated = date_expr(batch).withColumn("batch_id", F.lit(batch_id))
-        path = sinks.table_location(root, landing)
-        dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("d", "batch_id").parquet(path)
+        path = sinks.overwrite_table(dated, root, landing, ["d", "batch_id"])
         touched = dated.select("d").distinct().where(C("d").isNotNull())
         bounds = touched.agg(F.min("d").alias("lo"), F.max("d").alias("hi")).first()
         if bounds["lo"] is None:
@@ -110,9 +108,7 @@ def land_and_recompute(root: str, landing: str, date_expr: Callable[[DataFrame],
             (C("d") >= F.date_sub(lo, 1)) & (C("d") <= F.date_add(F.lit(bounds["hi"]), 1)))
         days = touched.select(F.explode(F.sequence(F.date_sub(C("d"), lookback_days), C("d")))
                               .alias("d")).distinct()
-        out = recompute(landed, days)
-        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy(target_partition).parquet(sinks.table_location(root, target))
+        sinks.overwrite_table(recompute(landed, days), root, target, [target_partition])
 
     return handle
 
@@ -292,9 +288,8 @@ def run_alert_check(stream: DataFrame, root: str, checkpoint: str) -> DataFrame:
     batch id (idempotent per batch); returns the alert table."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        landing = sinks.table_location(root, "landing/sessions")
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(landing)
+        landing = sinks.overwrite_table(batch.withColumn("batch_id", F.lit(batch_id)), root,
+                                        "landing/sessions", ["batch_id"])
         landed = spark.read.parquet(landing).drop("batch_id")
         # the checks read the last 8 days before the newest date
         newest = landed.agg(F.max("session_date").alias("m"))
@@ -302,8 +297,7 @@ def run_alert_check(stream: DataFrame, root: str, checkpoint: str) -> DataFrame:
             C("session_date") >= F.date_sub(C("m"), 8)).drop("m")
         alerts = threshold_alerts_of(feeds.clean_sessions(recent)).withColumn(
             "batch_id", F.lit(batch_id)).withColumn("checked_at", F.current_timestamp())
-        alerts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("batch_id").parquet(sinks.table_location(root, "stream_alerts"))
+        sinks.overwrite_table(alerts, root, "stream_alerts", ["batch_id"])
 
     _run_batches(stream, handle, checkpoint)
     return stream.sparkSession.read.parquet(sinks.table_location(root, "stream_alerts"))
@@ -318,7 +312,6 @@ def run_late_rows(stream: DataFrame, root: str, checkpoint: str, delay_hours: in
     a table keyed by batch id, so a replayed batch sees the same watermark."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        wm_path = sinks.table_location(root, "late_rows_watermark")
         prior = sinks.read_existing(spark, root, "late_rows_watermark")
         wm = None
         if prior is not None:
@@ -330,11 +323,9 @@ def run_late_rows(stream: DataFrame, root: str, checkpoint: str, delay_hours: in
         counts = rows.groupBy(utc_date(ts).alias("event_date")).agg(
             F.count(F.lit(1)).alias("events"), F.count_if(ts < cutoff).alias("late_events")) \
             .withColumn("batch_id", F.lit(batch_id))
-        counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("batch_id").parquet(sinks.table_location(root, "late_rows_by_batch"))
-        rows.agg(F.max(ts).alias("max_ts")).withColumn("batch_id", F.lit(batch_id)) \
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("batch_id").parquet(wm_path)
+        sinks.overwrite_table(counts, root, "late_rows_by_batch", ["batch_id"])
+        sinks.overwrite_table(rows.agg(F.max(ts).alias("max_ts")).withColumn("batch_id", F.lit(batch_id)),
+                              root, "late_rows_watermark", ["batch_id"])
 
     _run_batches(stream, handle, checkpoint)
     per_batch = stream.sparkSession.read.parquet(sinks.table_location(root, "late_rows_by_batch"))

@@ -63,3 +63,23 @@ def test_export_formats(spark):
     text = "".join(open(os.path.join(path, f)).read() for f in os.listdir(path) if f.endswith(".csv"))
     assert text.splitlines()[0] == "n,s" and len(text.splitlines()) == 3
     assert spark.read.json(export(df, os.path.join(folder, "out_json"), "json")).count() == 2
+
+
+def test_writers_never_replace_foreign_folders(spark):
+    import pytest
+
+    from sitepulse.sources.sinks import ForeignPathError, overwrite_table
+    root = tempfile.mkdtemp(prefix="run-sinks-")
+    foreign = os.path.join(root, "notes")
+    os.makedirs(foreign)
+    with open(os.path.join(foreign, "keep.txt"), "w") as f:
+        f.write("made up for the test")
+    df = spark.createDataFrame([(1,)], "n int")
+    with pytest.raises(ForeignPathError):
+        overwrite_table(df, root, "notes")
+    assert os.path.exists(os.path.join(foreign, "keep.txt"))
+    overwrite_table(df, root, "mine")
+    overwrite_table(df, root, "mine")
+    assert spark.read.parquet(os.path.join(root, "mine")).count() == 1
+    with pytest.raises(Exception):
+        export(df, foreign)
