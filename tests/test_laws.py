@@ -84,3 +84,13 @@ def test_reports_run_on_odd_tables(spark):
     assert behavior.page_transitions(spark, odd).count() > 0
     assert users.user_cohort_retention(spark, odd).where(
         (F.col("weeks_since_cohort") == 0) & (F.col("retention_pct") != 100)).count() == 0
+
+
+def test_alert_overview_counts(spark, sf001):
+    from sitepulse.plans import alerts
+    rows = alerts.alert_overview(spark, sf001).collect()
+    summary = alerts.alert_overview_summary(spark, sf001).first()
+    assert summary.checks == len(rows) >= 7
+    assert summary.alerts == sum(r.status == "alert" for r in rows)
+    assert summary.all_clear == (summary.alerts == 0)
+    assert all(r.recommended_action for r in rows)
