@@ -158,6 +158,11 @@ def load_access_log_incremental(spark: SparkSession, data_dir: str, since=None,
                              loaded.select(utc_date(C("log_time")).alias("d")), F.lit(w.since))
 
 
+def incremental_window(raw: DataFrame, data_date: Column, since=None, cutoff=None) -> IncrementalWindow:
+    """The run window from the arguments, defaults filled from the data."""
+    return _window(raw, data_date, since, cutoff)
+
+
 def _window(raw: DataFrame, data_date: Column, since, cutoff) -> IncrementalWindow:
     default = default_window(raw, data_date) if since is None or cutoff is None else None
     s = since if since is not None else default.since

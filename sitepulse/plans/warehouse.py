@@ -286,19 +286,33 @@ def run_daily_load(spark: SparkSession, data_dir: str, mode: str = "full", since
             sinks.append_table(rows, root, source, [part])
         return rows.count()
 
+    def new_rows(source: str, all_rows: DataFrame, row_date: Column, part: str,
+                 raw_date: Column) -> DataFrame:
+        """Full run: every row. Incremental run: rows dated on/after ``since``
+        whose date is not in the stored table yet (all of them when there is
+        no table), so a rerun appends nothing."""
+        if full:
+            return all_rows
+        table, _ = loads.feed_rule_sets()[source]
+        start = loads.incremental_window(read_table(spark, data_dir, table), raw_date, since, cutoff).since
+        existing = sinks.read_existing(spark, root, source)
+        if existing is None:
+            return all_rows.where(row_date >= F.lit(start))
+        return loads.skip_loaded_dates(all_rows, row_date, existing.select(C(part).alias("d")), F.lit(start))
+
     def load_sessions() -> int:
-        rows = (loads.load_sessions_feed(spark, data_dir) if full
-                else loads.load_sessions_incremental(spark, data_dir, since, cutoff))
+        rows = new_rows("sessions", loads.load_sessions_feed(spark, data_dir), C("session_date"),
+                        "session_date", C("session_date"))
         return load("sessions", rows, "session_date", C("session_date"))
 
     def load_access_log() -> int:
-        rows = (loads.load_access_log(spark, data_dir) if full
-                else loads.load_access_log_incremental(spark, data_dir, since, cutoff))
+        rows = new_rows("access_log", loads.load_access_log(spark, data_dir), utc_date(C("log_time")),
+                        "log_date", utc_date(C("log_timestamp")))
         return load("access_log", rows, "log_date", utc_date(C("log_time")))
 
     def load_events() -> int:
-        rows = (loads.load_events_feed(spark, data_dir) if full
-                else loads.load_events_incremental(spark, data_dir, since, cutoff))
+        rows = new_rows("events", loads.load_events_feed(spark, data_dir), utc_date(C("event_time")),
+                        "event_date", utc_date(C("event_timestamp")))
         return load("events", rows, "event_date", utc_date(C("event_time")))
 
     def upsert_crawls() -> int:

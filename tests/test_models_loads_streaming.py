@@ -242,3 +242,14 @@ def test_forecast_summary_and_forest_alert(spark, sf001):
     assert all(r.holdout_mape_14 is None or r.holdout_mape_14 >= 0 for r in summary)
     alert = models.traffic_anomaly_alert(spark, sf001).collect()
     assert len(alert) <= 1 and all(r.severity in ("CRITICAL", "WARNING") for r in alert)
+
+
+def test_incremental_daily_run_appends_once(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="run-wh-inc-")
+    first = {r.step: r for r in warehouse.run_daily_load(spark, sf0001, mode="incremental", root=root).collect()}
+    assert all(r.status == "success" for r in first.values())
+    loaded = spark.read.parquet(os.path.join(root, "sessions")).count()
+    assert loaded == first["load_sessions"].rows_written
+    second = {r.step: r for r in warehouse.run_daily_load(spark, sf0001, mode="incremental", root=root).collect()}
+    assert second["load_sessions"].rows_written == 0 and second["load_events"].rows_written == 0
+    assert spark.read.parquet(os.path.join(root, "sessions")).count() == loaded
