@@ -253,3 +253,25 @@ def test_incremental_daily_run_appends_once(spark, sf0001):
     second = {r.step: r for r in warehouse.run_daily_load(spark, sf0001, mode="incremental", root=root).collect()}
     assert second["load_sessions"].rows_written == 0 and second["load_events"].rows_written == 0
     assert spark.read.parquet(os.path.join(root, "sessions")).count() == loaded
+
+
+def test_daily_event_kpis_restart_equals_batch(spark, sf0001):
+    from sitepulse.plans.behavior import daily_event_kpis_of
+    work = tempfile.mkdtemp(prefix="run-stream-")
+    raw = read_table(spark, sf0001, "web_events")
+    month = F.date_trunc("month", F.col("ingested_at"))
+    months = [r[0] for r in raw.select(month.alias("m")).distinct().orderBy("m").collect()]
+    src = os.path.join(work, "arrivals")
+    tables, ck = os.path.join(work, "t"), os.path.join(work, "ck")
+    for m in months[:2]:
+        raw.where(month == F.lit(m)).coalesce(1).write.mode("append").parquet(src)
+    jobs.run_daily_event_kpis(jobs.feed_stream(spark, src, raw.schema), tables, ck)
+    for m in months[2:]:
+        raw.where(month == F.lit(m)).coalesce(1).write.mode("append").parquet(src)
+    out = jobs.run_daily_event_kpis(jobs.feed_stream(spark, src, raw.schema), tables, ck)
+    batch = daily_event_kpis_of(feeds.events(spark, sf0001))
+    got, expect = sorted(map(tuple, out.collect())), sorted(map(tuple, batch.collect()))
+    assert len(got) == len(expect)
+    for g, e in zip(got, expect):
+        assert g[:5] == e[:5]
+        assert (g[5] is None and e[5] is None) or math.isclose(g[5], e[5], rel_tol=1e-9)
