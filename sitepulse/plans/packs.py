@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitepulse.functions.urls import url_path_sql
-from sitepulse.plans.feeds import crawls, events, requests, sessions
+from sitepulse.plans.feeds import SESSIONS_SQL, crawls, events, requests, sessions, sql_url_path
 from sitepulse.plans.traffic import STAGE_SUMS
 from sitepulse.sources.raw import read_table
 
@@ -768,3 +768,72 @@ cvr_daily_trend = _statement("cvr_daily_trend")
 revenue_daily_trend = _statement("revenue_daily_trend")
 bounce_daily_trend = _statement("bounce_daily_trend")
 conversions_by_weekday = _statement("conversions_by_weekday")
+
+
+# DuckDB statements of some saved statements, over the same cleaned sessions.
+_S = f"WITH {SESSIONS_SQL}"
+
+GOAL_COMPLETIONS_BY_CHANNEL_SQL = f"""{_S}
+SELECT channel_grouping AS channel, sum(sessions)::BIGINT AS total_sessions, sum(conversions)::BIGINT AS goal_completions,
+       100.0 * sum(conversions) / sum(sessions) AS completion_rate_pct, sum(revenue) AS revenue,
+       sum(revenue) / nullif(sum(conversions), 0) AS revenue_per_goal
+FROM sessions GROUP BY 1"""
+
+REVENUE_BY_DATE_SQL = f"""{_S}
+SELECT session_date, sum(revenue) AS total_revenue, sum(conversions)::BIGINT AS conversions,
+       sum(revenue) / nullif(sum(conversions), 0) AS avg_order_value
+FROM sessions GROUP BY 1"""
+
+CONVERSION_RATE_BY_CHANNEL_SQL = f"""{_S}
+SELECT channel_grouping AS channel, sum(sessions)::BIGINT AS total_sessions, sum(conversions)::BIGINT AS total_conversions,
+       100.0 * sum(conversions) / sum(sessions) AS cvr_pct, sum(revenue) AS total_revenue
+FROM sessions GROUP BY 1"""
+
+BOUNCE_RATE_BY_DEVICE_SQL = f"""{_S}
+SELECT device_category, sum(sessions)::BIGINT AS total_sessions,
+       sum(CASE WHEN bounce THEN sessions ELSE 0 END)::BIGINT AS bounces,
+       100.0 * sum(CASE WHEN bounce THEN sessions ELSE 0 END) / sum(sessions) AS bounce_rate_pct,
+       avg(session_duration_s) AS avg_duration_s
+FROM sessions WHERE device_category IS NOT NULL GROUP BY 1"""
+
+SESSION_QUALITY_WEEKLY_SQL = f"""{_S}
+SELECT date_trunc('week', session_date)::DATE AS week_start, count(*) AS total_sessions,
+       count(*) FILTER (WHERE session_duration_s > 180 AND NOT bounce) AS high_quality,
+       count(*) FILTER (WHERE session_duration_s < 30 OR bounce) AS low_quality,
+       100.0 * count(*) FILTER (WHERE session_duration_s > 180 AND NOT bounce) / count(*) AS high_quality_pct,
+       100.0 * count(*) FILTER (WHERE session_duration_s < 30 OR bounce) / count(*) AS low_quality_pct
+FROM sessions GROUP BY 1"""
+
+WEEKLY_ACTIVITY_SQL = f"""{_S}
+SELECT date_trunc('week', session_date)::DATE AS week_start, sum(sessions)::BIGINT AS weekly_sessions,
+       sum(new_users)::BIGINT AS weekly_new_users, count(DISTINCT session_date) AS active_days_in_week
+FROM sessions GROUP BY 1"""
+
+MONTHLY_TRAFFIC_COMPARISON_SQL = f"""{_S},
+m AS (SELECT date_trunc('month', session_date)::DATE AS month_start, sum(sessions)::BIGINT AS total_sessions,
+             sum(pageviews)::BIGINT AS total_pageviews,
+             100.0 * sum(CASE WHEN bounce THEN sessions ELSE 0 END) / sum(sessions) AS bounce_rate_pct,
+             avg(session_duration_s) AS avg_session_duration FROM sessions GROUP BY 1)
+SELECT *, lag(total_sessions) OVER (ORDER BY month_start) AS prev_month_sessions,
+       100.0 * (total_sessions - lag(total_sessions) OVER (ORDER BY month_start))
+             / lag(total_sessions) OVER (ORDER BY month_start) AS sessions_change_pct
+FROM m"""
+
+NEW_VS_RETURNING_TOTALS_SQL = f"""{_S}
+SELECT sum(sessions)::BIGINT AS total_sessions, sum(new_users)::BIGINT AS new_user_sessions,
+       (sum(sessions) - sum(new_users))::BIGINT AS returning_user_sessions,
+       100.0 * sum(new_users) / sum(sessions) AS new_pct, 100.0 * (sum(sessions) - sum(new_users)) / sum(sessions) AS returning_pct
+FROM sessions"""
+
+TOP_GOAL_PAGES_SQL = f"""{_S}
+SELECT {sql_url_path('landing_page')} AS landing_path, sum(conversions)::BIGINT AS goal_completions,
+       sum(sessions)::BIGINT AS total_sessions, 100.0 * sum(conversions) / sum(sessions) AS completion_rate_pct,
+       sum(revenue) AS revenue
+FROM sessions WHERE landing_page IS NOT NULL GROUP BY 1 ORDER BY goal_completions DESC, landing_path LIMIT 10"""
+
+CVR_DAILY_TREND_SQL = f"""{_S},
+d AS (SELECT session_date, sum(sessions)::BIGINT AS total_sessions, sum(conversions)::BIGINT AS conversions,
+             100.0 * sum(conversions) / sum(sessions) AS cvr_pct FROM sessions GROUP BY 1)
+SELECT *, avg(cvr_pct) OVER (ORDER BY session_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS cvr_7day_avg,
+       cvr_pct >= 3.5 AS above_target
+FROM d"""

@@ -83,3 +83,23 @@ def test_trends_and_rankings(spark, sf001):
     from sitepulse.plans.behavior import click_path_funnel
     total = {r.stage: r.sessions for r in click_path_funnel(spark, sf001).collect()}["checkout"]
     assert by_device == total
+
+
+SQL_CASES = [
+    ("goal_completions_by_channel", packs.GOAL_COMPLETIONS_BY_CHANNEL_SQL),
+    ("revenue_by_date", packs.REVENUE_BY_DATE_SQL),
+    ("conversion_rate_by_channel", packs.CONVERSION_RATE_BY_CHANNEL_SQL),
+    ("bounce_rate_by_device", packs.BOUNCE_RATE_BY_DEVICE_SQL),
+    ("session_quality_weekly", packs.SESSION_QUALITY_WEEKLY_SQL),
+    ("weekly_activity", packs.WEEKLY_ACTIVITY_SQL),
+    ("monthly_traffic_comparison", packs.MONTHLY_TRAFFIC_COMPARISON_SQL),
+    ("new_vs_returning_totals", packs.NEW_VS_RETURNING_TOTALS_SQL),
+    ("top_goal_pages", packs.TOP_GOAL_PAGES_SQL),
+    ("cvr_daily_trend", packs.CVR_DAILY_TREND_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", SQL_CASES, ids=[c[0] for c in SQL_CASES])
+def test_statement_matches_sql(spark, sf001, name, sql):
+    from oracle import assert_same_rows
+    assert assert_same_rows(getattr(packs, name)(spark, sf001), sql, sf001) > 0
