@@ -94,3 +94,21 @@ def test_alert_overview_counts(spark, sf001):
     assert summary.alerts == sum(r.status == "alert" for r in rows)
     assert summary.all_clear == (summary.alerts == 0)
     assert all(r.recommended_action for r in rows)
+
+
+def test_answers_do_not_depend_on_session_time_zone(spark, sf001):
+    from sitepulse.plans import requests as rq
+    from sitepulse.plans import warehouse
+
+    def run():
+        return [sorted(tuple(r) for r in f(spark, sf001).collect())
+                for f in (rq.traffic_by_hour, rq.response_time_by_day, warehouse.refresh_daily_summary)]
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = run()
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        assert run() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
