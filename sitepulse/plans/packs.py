@@ -698,6 +698,46 @@ def click_path_funnel_by_device(spark: SparkSession, data_dir: str) -> DataFrame
     return g.selectExpr("device_type", "home", "product", "cart", "checkout",
                         "try_divide(checkout * 100.0D, home) AS checkout_pct_of_home").orderBy("device_type")
 
+
+PACKS.update({
+    "link_summary": Rollup(
+        "crawls", [], ["count(1) AS pages", "avg(internal_links) AS avg_internal_links",
+                       "avg(external_links) AS avg_external_links",
+                       "count_if(coalesce(internal_links, 0) = 0) AS orphan_pages",
+                       "count_if(external_links > 10) AS heavy_external_pages"]),
+})
+
+
+def seo_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row SEO panel: pages crawled (latest crawls), mean words and load
+    time, pages missing a meta description, and organic sessions (source or
+    medium containing 'organic')."""
+    pages = crawls(spark, data_dir).agg(*[F.expr(x) for x in (
+        "count(1) AS pages", "avg(word_count) AS avg_word_count", "avg(load_time_ms) AS avg_load_ms",
+        "count_if(coalesce(trim(meta_description), '') = '') AS missing_meta")])
+    organic = sessions(spark, data_dir).where(
+        "lower(source) LIKE '%organic%' OR lower(medium) LIKE '%organic%'").agg(
+        F.expr("CAST(coalesce(sum(sessions), 0) AS BIGINT) AS organic_sessions"))
+    return pages.crossJoin(organic)
+
+
+def cohort_best_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per weekly cohort of users (their first session week): the channel
+    with the most session weight from cohort users in that first week (ties
+    to the channel name) and its share. Users are reduced to their first
+    week before the join, so the hot client is one row."""
+    s = sessions(spark, data_dir).where("user_pseudo_id IS NOT NULL").selectExpr(
+        "user_pseudo_id", "CAST(date_trunc('week', session_date) AS DATE) AS week", "channel_grouping",
+        "sessions")
+    first = s.groupBy("user_pseudo_id").agg(F.expr("min(week) AS cohort_week"))
+    in_first = s.join(first, "user_pseudo_id").where("week = cohort_week").groupBy(
+        "cohort_week", "channel_grouping").agg(F.expr("sum(sessions) AS w"))
+    return in_first.groupBy("cohort_week").agg(
+        F.expr("min_by(channel_grouping, struct(-w, channel_grouping)) AS best_channel"),
+        F.expr("max(w) AS best_channel_sessions"), F.expr("sum(w) AS cohort_sessions")).selectExpr(
+        "cohort_week", "best_channel", "CAST(best_channel_sessions AS BIGINT) AS best_channel_sessions",
+        "best_channel_sessions * 100.0D / cohort_sessions AS best_channel_share_pct").orderBy("cohort_week")
+
 def pack(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Run the saved statement ``name`` over the feeds in ``data_dir``."""
     r = PACKS[name]
@@ -837,3 +877,4 @@ d AS (SELECT session_date, sum(sessions)::BIGINT AS total_sessions, sum(conversi
 SELECT *, avg(cvr_pct) OVER (ORDER BY session_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS cvr_7day_avg,
        cvr_pct >= 3.5 AS above_target
 FROM d"""
+link_summary = _statement("link_summary")

@@ -103,3 +103,15 @@ SQL_CASES = [
 def test_statement_matches_sql(spark, sf001, name, sql):
     from oracle import assert_same_rows
     assert assert_same_rows(getattr(packs, name)(spark, sf001), sql, sf001) > 0
+
+
+def test_link_summary_seo_kpis_and_cohort_channels(spark, sf001):
+    from sitepulse.plans.seo import link_analysis
+    links = link_analysis(spark, sf001)
+    summary = packs.link_summary(spark, sf001).first()
+    assert summary.pages == links.count()
+    assert summary.orphan_pages == links.where("is_orphan").count()
+    kpis = packs.seo_kpis(spark, sf001).first()
+    assert kpis.pages == summary.pages and kpis.organic_sessions >= 0
+    best = packs.cohort_best_channel(spark, sf001).collect()
+    assert best and all(0 < r.best_channel_share_pct <= 100 for r in best)
