@@ -878,3 +878,18 @@ SELECT *, avg(cvr_pct) OVER (ORDER BY session_date ROWS BETWEEN 6 PRECEDING AND
        cvr_pct >= 3.5 AS above_target
 FROM d"""
 link_summary = _statement("link_summary")
+
+
+def platform_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of platform totals across the cleaned feeds: sessions, users,
+    pageviews, conversions and revenue, events, requests, crawled pages and
+    the covered date span (one aggregate per feed, joined as one-row frames)."""
+    s = sessions(spark, data_dir).agg(*[F.expr(x) for x in (
+        "CAST(sum(sessions) AS BIGINT) AS sessions", "count(DISTINCT user_pseudo_id) AS users",
+        "CAST(sum(pageviews) AS BIGINT) AS pageviews", "CAST(sum(conversions) AS BIGINT) AS conversions",
+        "sum(revenue) AS revenue", "min(session_date) AS first_date", "max(session_date) AS last_date")])
+    e = events(spark, data_dir).agg(F.expr("count(1) AS events"))
+    r = requests(spark, data_dir).agg(F.expr("count(1) AS requests"))
+    c = crawls(spark, data_dir).agg(F.expr("count(1) AS crawled_pages"))
+    return s.crossJoin(e).crossJoin(r).crossJoin(c).selectExpr(
+        "*", "datediff(last_date, first_date) + 1 AS days_covered")

@@ -115,3 +115,10 @@ def test_link_summary_seo_kpis_and_cohort_channels(spark, sf001):
     assert kpis.pages == summary.pages and kpis.organic_sessions >= 0
     best = packs.cohort_best_channel(spark, sf001).collect()
     assert best and all(0 < r.best_channel_share_pct <= 100 for r in best)
+
+
+def test_platform_summary_totals(spark, sf001):
+    row = packs.platform_summary(spark, sf001).first()
+    s = feeds.sessions(spark, sf001).agg(F.sum("sessions")).first()[0]
+    assert row.sessions == s and row.events == feeds.events(spark, sf001).count()
+    assert row.days_covered >= 1 and row.crawled_pages == feeds.crawls(spark, sf001).count()
