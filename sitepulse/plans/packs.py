@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitepulse.functions.urls import url_path_sql
-from sitepulse.plans.feeds import SESSIONS_SQL, crawls, events, requests, sessions, sql_url_path
+from sitepulse.plans.feeds import (
+    EVENTS_SQL, REQUESTS_SQL, SESSIONS_SQL, crawls, events, latest_crawls_sql, requests, sessions, sql_url_path,
+)
 from sitepulse.plans.traffic import STAGE_SUMS
 from sitepulse.sources.raw import read_table
 
@@ -893,3 +895,20 @@ def platform_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     c = crawls(spark, data_dir).agg(F.expr("count(1) AS crawled_pages"))
     return s.crossJoin(e).crossJoin(r).crossJoin(c).selectExpr(
         "*", "datediff(last_date, first_date) + 1 AS days_covered")
+
+
+LINK_SUMMARY_SQL = f"""
+WITH {latest_crawls_sql()}
+SELECT count(*) AS pages, avg(internal_links) AS avg_internal_links, avg(external_links) AS avg_external_links,
+       count(*) FILTER (WHERE coalesce(internal_links, 0) = 0) AS orphan_pages,
+       count(*) FILTER (WHERE external_links > 10) AS heavy_external_pages
+FROM crawls"""
+
+PLATFORM_SUMMARY_SQL = f"""
+WITH {SESSIONS_SQL}, {EVENTS_SQL}, {REQUESTS_SQL}, {latest_crawls_sql()},
+s AS (SELECT sum(sessions)::BIGINT AS sessions, count(DISTINCT user_pseudo_id) AS users,
+             sum(pageviews)::BIGINT AS pageviews, sum(conversions)::BIGINT AS conversions, sum(revenue) AS revenue,
+             min(session_date) AS first_date, max(session_date) AS last_date FROM sessions)
+SELECT s.*, (SELECT count(*) FROM events) AS events, (SELECT count(*) FROM requests) AS requests,
+       (SELECT count(*) FROM crawls) AS crawled_pages, (last_date - first_date) + 1 AS days_covered
+FROM s"""

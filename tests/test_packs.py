@@ -96,6 +96,8 @@ SQL_CASES = [
     ("new_vs_returning_totals", packs.NEW_VS_RETURNING_TOTALS_SQL),
     ("top_goal_pages", packs.TOP_GOAL_PAGES_SQL),
     ("cvr_daily_trend", packs.CVR_DAILY_TREND_SQL),
+    ("link_summary", packs.LINK_SUMMARY_SQL),
+    ("platform_summary", packs.PLATFORM_SUMMARY_SQL),
 ]
 
 
