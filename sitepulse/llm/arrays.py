@@ -109,8 +109,14 @@ def byte_units(data: np.ndarray) -> np.ndarray:
 
 def gram_hashes(units: np.ndarray, size: int) -> np.ndarray:
     """Hash of every run of ``size`` consecutive units (empty if there are fewer)."""
-    at = np.arange(max(0, len(units) - size + 1))
-    return span_hashes(units, at, at + size)
+    if len(units) < size:
+        return np.empty(0, np.uint64)
+    sums = np.zeros(len(units) + 1, np.uint64)
+    np.cumsum(units * _power("up", _BASE, len(units)), out=sums[1:])
+    found = sums[size:] - sums[:-size]
+    found *= _power("down", _INVERSE, len(found))
+    found += np.uint64(size)
+    return mixed(found)
 
 
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -130,8 +136,14 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(int(sizes.sum())) + np.repeat(starts - before, sizes)
 
 
-def packed(values: np.ndarray) -> bytes:
-    return zstandard.ZstdCompressor(level=3).compress(np.ascontiguousarray(values).tobytes())
+def pieces(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The bytes of all spans, one span after the other."""
+    whole = data.tobytes()
+    return np.frombuffer(b"".join([whole[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]), np.uint8)
+
+
+def packed(values: np.ndarray, level: int = 3) -> bytes:
+    return zstandard.ZstdCompressor(level=level).compress(np.ascontiguousarray(values).tobytes())
 
 
 def unpacked(columns, dtype) -> np.ndarray:

@@ -6,9 +6,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sitepulse.llm import arrays, runs
 from sitepulse.sources.raw import read_table
@@ -20,10 +20,9 @@ def _later_windows(found: dict, size: int) -> tuple[np.ndarray, np.ndarray, np.n
     Words get exact codes, so equal codes are equal words. Windows are sorted by
     a hash of their codes, then by place; codes of neighbours are compared.
     """
-    data, offsets = found["texts"], np.concatenate([[0], np.cumsum(found["sizes"], dtype=np.int64)])
-    begin, end, first = arrays.word_spans(data, offsets, arrays.SPACED)
-    spelled = data[arrays.ranges(begin, end - begin)]
-    codes = arrays.as_texts(spelled, np.concatenate([[0], np.cumsum(end - begin)])).dictionary_encode().indices.to_numpy()
+    words = pc.ascii_split_whitespace(arrays.as_texts(found["texts"], np.concatenate([[0], np.cumsum(found["sizes"], dtype=np.int64)]), pa.large_string()))
+    first = np.concatenate([[0], np.cumsum(words.value_lengths().to_numpy(), dtype=np.int64)])
+    codes = words.flatten().dictionary_encode().indices.to_numpy()
     count = np.diff(first) - size + 1
     run = np.repeat(np.arange(len(count)), count)
     at = arrays.ranges(first[:-1], count)
@@ -82,31 +81,32 @@ def without_repeated_words(docs: DataFrame, size: int = 20) -> DataFrame:
     windows = runs.Windows(size, min(4, size), words=True)
     texts = runs.keyed(docs)
     spans = runs.gathered(texts, windows, runs.bucket_count(texts), runs.common_grams(texts, windows), True, lambda found: _later_windows(found, size))
-    own = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("text"), F.col("doc_id"))
-    own = own.select("row", *[c.alias(f"own_{k}") for k, c in (("doc", F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))), ("twin", F.xxhash64("text")))])
-    own = own.join(runs.spans_by_text(spans), (F.col("own_doc") == F.col("doc")) & (F.col("own_twin") == F.col("twin")), "left").select("row", "spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            column = batch.column("row").field("text")
-            data, offsets = arrays.flat_text(column)
-            start, end, first = arrays.word_spans(data, offsets, arrays.SPACED)
-            count = np.diff(first)
-            gone = runs.covered(batch.column("spans"), count)
-            removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[first])
-            start, end = start[~gone], end[~gone]
-            left = np.concatenate([[0], np.cumsum(~gone)])[first]
-            room = end - start + 1
-            room[left[1:][left[1:] > left[:-1]] - 1] -= 1  # no space after a text's last word
-            text = np.full(int(room.sum()), 32, np.uint8)
-            at = np.cumsum(room) - room
-            text[arrays.ranges(at, end - start)] = data[arrays.ranges(start, end - start)]
-            bounds = np.append(at, len(text))[left]
-            kept = arrays.as_texts(text, bounds, pa.large_string()).cast(pa.string())
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(count), pa.array(removed), kept], ["row", "n_words", "n_removed", "kept"])
-
-    schema = T.StructType([T.StructField("row", T.StructType(docs.schema.fields)), T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()), T.StructField("kept", T.StringType())])
-    return own.mapInArrow(cut, schema).select("row.*", "n_words", "n_removed", "kept")
+            table = pa.table([batch.column("row"), batch.column("row").field("text"), batch.column("spans")], ["row", "text", "spans"])
+            for part in arrays.slices(table, "text"):
+                data, offsets = arrays.flat_text(part.column("text"))
+                start, end, first = arrays.word_spans(data, offsets, arrays.SPACED)
+                gone = runs.covered(part.column("spans"), np.diff(first))
+                left = np.concatenate([[0], np.cumsum(~gone)])[first]
+                kept = kept_words(data, offsets, start[~gone], end[~gone], left)
+                yield pa.RecordBatch.from_arrays([part.column("row").combine_chunks(), pa.array(np.diff(first)), pa.array(np.diff(first) - np.diff(left)), kept],
+                                                 ["row", "n_words", "n_removed", "kept"])
+
+    return runs.with_spans(docs, spans).mapInArrow(cut, runs.extended(docs, "n_words long, n_removed long, kept string")).select("row.*", "n_words", "n_removed", "kept")
+
+
+def kept_words(data: np.ndarray, offsets: np.ndarray, start: np.ndarray, end: np.ndarray, first: np.ndarray) -> pa.Array:
+    """Texts made of the given words with one space between; ``first``: each text's first word, len + 1 entries."""
+    text, steps = data.copy(), np.zeros(len(data) + 2, np.int8)
+    last = np.zeros(len(start), bool)
+    last[first[1:][first[1:] > first[:-1]] - 1] = True
+    text[end[~last]] = 32  # white space followed every word but a text's last
+    steps[start] += 1
+    steps[end + ~last] -= 1
+    stays = np.cumsum(steps[:-2], dtype=np.int8).astype(bool)
+    return arrays.as_texts(text[stays], np.concatenate([[0], np.cumsum(stays)])[offsets], pa.large_string()).cast(pa.string())
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sitepulse.llm import arrays
 
@@ -50,6 +51,10 @@ class Windows:
         starts, ends, first = arrays.word_spans(data, offsets, arrays.SPACED)
         return data, arrays.span_hashes(arrays.byte_units(data), starts, ends), first, starts, ends
 
+    def slice_bytes(self) -> int:
+        """Text handled at a time: a code for each byte takes more room than one for each word."""
+        return arrays.SLICE_BYTES if self.words else arrays.SLICE_BYTES // 2
+
     def low(self) -> np.uint64:
         """Nearly every window holds a gram whose hash is below this."""
         return np.uint64((1 << 64) * 12 // max(13, self.size - self.gram + 1))
@@ -69,7 +74,7 @@ def common_grams(texts: DataFrame, windows: Windows) -> np.ndarray:
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in arrays.slices(batch, "text"):
+            for part in arrays.slices(batch, "text", windows.slice_bytes()):
                 _, units, *_ = windows.read(part.column("text"))
                 grams = arrays.gram_hashes(units, windows.gram)
                 grams, times = np.unique(grams[grams < windows.low()], return_counts=True)
@@ -82,7 +87,7 @@ def common_grams(texts: DataFrame, windows: Windows) -> np.ndarray:
 
 
 def _runs_of(part, windows: Windows, common: np.ndarray):
-    """Runs of windows in a slice: text row, first unit, units, anchor, and their bytes."""
+    """Runs of windows in a slice: text row, first unit, units, anchor, whether it recurs in the run, and their bytes."""
     data, units, first, starts, ends = windows.read(part.column("text"))
     grams = arrays.gram_hashes(units, windows.gram)
     if len(common):
@@ -92,7 +97,7 @@ def _runs_of(part, windows: Windows, common: np.ndarray):
         grams[late] |= np.uint64(1 << 63)
     anchors = arrays.sliding_min(grams, windows.size - windows.gram + 1)
     n = len(anchors)
-    row = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    row = np.repeat(np.arange(len(first) - 1, dtype=np.int32), np.diff(first))
     whole = row[:n] == row[windows.size - 1:] if n else np.empty(0, bool)
     new = np.ones(n, bool)
     new[1:] = (anchors[1:] != anchors[:-1]) | (row[1:n] != row[:n - 1]) | (whole[1:] != whole[:-1])
@@ -100,8 +105,18 @@ def _runs_of(part, windows: Windows, common: np.ndarray):
     count = np.diff(np.append(begin, n))
     begin, count = begin[whole[begin]], count[whole[begin]]
     stop = begin + count + windows.size - 1
+    again = np.zeros(len(begin), bool)
+    if not windows.words and n:
+        # Grams that are some window's anchor; a run that holds its own more than once may repeat itself.
+        width = windows.size - windows.gram + 1
+        edge = np.zeros(width - 1, np.uint64)
+        most = ~arrays.sliding_min(~np.concatenate([edge, anchors, edge]), width)
+        places = np.flatnonzero(grams == most)
+        low, high = np.searchsorted(places, begin), np.searchsorted(places, stop - windows.gram + 1)
+        equal = grams[places[arrays.ranges(low, high - low)]] == np.repeat(anchors[begin], high - low)
+        again = np.bincount(np.repeat(np.arange(len(begin)), high - low), equal, len(begin)) > 1
     low, high = (begin, stop) if starts is None else (starts[begin], ends[stop - 1])
-    return data, row[begin], begin - first[row[begin]], stop - begin, anchors[begin], low, high - low
+    return data, row[begin], begin - first[row[begin]], stop - begin, anchors[begin], again, low, high - low
 
 
 def gathered(texts: DataFrame, windows: Windows, buckets: int, common: np.ndarray, first_stays: bool,
@@ -115,13 +130,13 @@ def gathered(texts: DataFrame, windows: Windows, buckets: int, common: np.ndarra
         schema = pa.schema([("bucket", pa.int64()), *((k, pa.binary()) for k in _NO_RUN),
                             ("doc", pa.int64()), ("twin", pa.int64()), ("start", pa.int32()), ("stop", pa.int32())])
         for batch in batches:
-            for part in arrays.slices(batch, "text"):
-                data, row, start, length, anchor, low, size = _runs_of(part, windows, common)
+            for part in arrays.slices(batch, "text", windows.slice_bytes()):
+                data, row, start, length, anchor, again, low, size = _runs_of(part, windows, common)
                 if not len(row):
                     continue
                 doc, twin = (part.column(k).to_numpy(zero_copy_only=False) for k in ("doc", "twin"))
                 doc, twin = doc[row], twin[row]
-                text = data[arrays.ranges(low, size)]
+                text = arrays.pieces(data, low, low + size)
                 same = arrays.as_texts(text, np.concatenate([[0], np.cumsum(size)])).dictionary_encode().indices.to_numpy()
                 order = np.lexsort((start, doc, same))
                 lead = np.ones(len(order), bool)
@@ -141,13 +156,14 @@ def gathered(texts: DataFrame, windows: Windows, buckets: int, common: np.ndarra
                 by = np.argsort(home, kind="stable")
                 sent, home = sent[by], home[by]
                 cuts = np.flatnonzero(np.diff(home)) + 1
-                at = np.cumsum(size) - size
+                text = arrays.pieces(data, low[sent], (low + size)[sent])
+                at = np.concatenate([[0], np.cumsum(size[sent])])
                 rows = []
                 for a, b in zip([0, *cuts], [*cuts, len(sent)], strict=True):
                     own = sent[a:b]
-                    rows.append({"bucket": int(home[a]), "texts": arrays.packed(text[arrays.ranges(at[own], size[own])]), "sizes": arrays.packed(size[own].astype(np.int32)),
+                    rows.append({"bucket": int(home[a]), "texts": arrays.packed(text[at[a]:at[b]], 6), "sizes": arrays.packed(size[own].astype(np.int32)),
                                  "docs": arrays.packed(np.diff(doc[own], prepend=0)), "twins": arrays.packed(twin[own]), "starts": arrays.packed(start[own].astype(np.int32)),
-                                 "anchors": arrays.packed((anchor[own] >> np.uint64(20)).astype(np.uint32))})
+                                 "anchors": arrays.packed((anchor[own] >> np.uint64(20)).astype(np.uint32) << np.uint32(1) | again[own])})
                 yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     def settle(table: pa.Table) -> pa.Table:
@@ -171,9 +187,17 @@ def bucket_count(texts: DataFrame) -> int:
     return int(total // BUCKET_BYTES) + 1
 
 
-def spans_by_text(spans: DataFrame) -> DataFrame:
-    """One row per text with its spans as an array; no longer than the text itself."""
-    return spans.groupBy("doc", "twin").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """``row`` (a document as it is) and ``spans`` (its spans, or null)."""
+    own = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("own_doc"),
+                      F.xxhash64("text").alias("own_twin"))
+    found = spans.groupBy("doc", "twin").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))  # no longer than its text
+    return own.join(found, (F.col("own_doc") == F.col("doc")) & (F.col("own_twin") == F.col("twin")), "left").select("row", "spans")
+
+
+def extended(docs: DataFrame, fields: str) -> T.StructType:
+    """Schema of ``row`` followed by new fields."""
+    return T.StructType([T.StructField("row", T.StructType(docs.schema.fields)), *T._parse_datatype_string(fields).fields])
 
 
 def covered(spans, lengths: np.ndarray) -> np.ndarray:
