@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,10 +60,13 @@ class Windows:
         return np.uint64((1 << 64) * 12 // max(13, self.size - self.gram + 1))
 
 
+def key_columns() -> dict[str, Column]:
+    """doc: the id, null ids last; twin: tells rows of one id apart by their text."""
+    return {"doc": F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)), "twin": F.xxhash64("text")}
+
+
 def keyed(docs: DataFrame) -> DataFrame:
-    """doc (its id, null ids last), twin (tells rows of one id apart by their text) and text."""
-    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc"),
-                       F.xxhash64("text").alias("twin"), F.col("text"))
+    return docs.select(*[c.alias(n) for n, c in key_columns().items()], "text")
 
 
 def common_grams(texts: DataFrame, windows: Windows) -> np.ndarray:
@@ -189,8 +192,7 @@ def bucket_count(texts: DataFrame) -> int:
 
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """``row`` (a document as it is) and ``spans`` (its spans, or null)."""
-    own = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("own_doc"),
-                      F.xxhash64("text").alias("own_twin"))
+    own = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *[c.alias(f"own_{n}") for n, c in key_columns().items()])
     found = spans.groupBy("doc", "twin").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))  # no longer than its text
     return own.join(found, (F.col("own_doc") == F.col("doc")) & (F.col("own_twin") == F.col("twin")), "left").select("row", "spans")
 
