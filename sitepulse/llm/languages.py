@@ -89,12 +89,14 @@ def _evidence(origins: DataFrame, languages: list[str]) -> DataFrame:
     fewer rows it has.
     """
     languages = origins.sparkSession.createDataFrame([(x,) for x in languages], "language string")
-    rows = origins.select("host", "site", "declared", "suffix").distinct().join(F.broadcast(languages)).join(origins, ["host", "site", "declared", "suffix", "language"], "left").na.fill(0, ["n"])
+    counts = tables.stored(origins.select("host", "site", "declared", "suffix").distinct().join(F.broadcast(languages))
+                           .join(origins, ["host", "site", "declared", "suffix", "language"], "left").na.fill(0, ["n"]))
 
     def shares(keys: list[str], name: str) -> DataFrame:
-        by = rows.groupBy(*keys, "language").agg(F.sum("n").alias(f"{name}_n"))
-        return by.join(rows.groupBy(*keys).agg(F.sum("n").alias(f"{name}_all")), keys) if keys else by.join(rows.agg(F.sum("n").alias("all_all")))
+        by = counts.groupBy(*keys, "language").agg(F.sum("n").alias(f"{name}_n"))
+        return by.join(counts.groupBy(*keys).agg(F.sum("n").alias(f"{name}_all")), keys) if keys else by.join(F.broadcast(counts.agg(F.sum("n").alias("all_all"))))
 
+    rows = counts
     for keys, name in (([], "all"), (["site"], "site"), (["host"], "host"), (["declared"], "declared"), (["suffix"], "suffix")):
         rows = rows.join(shares(keys, name), [*keys, "language"])
     lean = lambda name, wider: (F.col(f"{name}_n") + _PRIOR_ROWS * wider) / (F.col(f"{name}_all") + _PRIOR_ROWS)
