@@ -10,8 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitepulse.llm import arrays, runs
-from sitepulse.session import cut_lineage
+from sitepulse.llm import arrays, runs, tables
 from sitepulse.sources.raw import read_table
 
 #: Hashes that a sketch retains. Two sets as similar as asked for share three in a row of them but
@@ -86,7 +85,7 @@ def _estimated(pairs: DataFrame, classes: DataFrame, least: float) -> DataFrame:
 def _confirmed(pairs: DataFrame, texts: DataFrame, leads: DataFrame, size: int, percent: int) -> DataFrame:
     """Pairs whose full sets are similar enough. ``leads``: the text (doc, twin) that stands for each class id."""
     slot = F.pmod(F.xxhash64("doc", "twin"), F.lit(_NEEDED))
-    wanted = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(leads, "id"))
+    wanted = tables.stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(leads, "id"))
     needed = np.zeros(_NEEDED, bool)
     needed[[r.slot for r in wanted.select(slot.alias("slot")).distinct().collect()]] = True
     needed = np.packbits(needed)
@@ -109,7 +108,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, leads: DataFrame, size: int,
                 yield from part.select(["a", "b"]).filter(pa.array(keep, pa.bool_())).to_batches()
 
     texts = texts.withColumn("slot", slot).mapInArrow(pick, "doc long, twin long, text string").dropDuplicates(["doc", "twin"])
-    texts = cut_lineage(texts.join(wanted, ["doc", "twin"]).select("id", "text"))
+    texts = tables.stored(texts.join(wanted, ["doc", "twin"]).select("id", "text"))
     for side in "ba":
         pairs = pairs.join(texts.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}")), side)
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
@@ -117,12 +116,12 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, leads: DataFrame, size: int,
 
 def components(links: DataFrame) -> DataFrame:
     """(id, component) of every linked id: the smallest id that links lead to."""
-    both = cut_lineage(links.select(F.col("a").alias("id"), F.col("b").alias("other")).union(links.select("b", "a")).distinct())
-    labels = cut_lineage(both.groupBy("id").agg(F.least("id", F.min("other")).alias("component")))
+    both = tables.stored(links.select(F.col("a").alias("id"), F.col("b").alias("other")).union(links.select("b", "a")).distinct())
+    labels = tables.stored(both.groupBy("id").agg(F.least("id", F.min("other")).alias("component")))
     while True:
         near = both.join(labels.select(F.col("id").alias("other"), "component"), "other").groupBy("id").agg(F.min("component").alias("near"))
         jump = labels.select(F.col("id").alias("component"), F.col("component").alias("far"))
-        after = cut_lineage(labels.join(near, "id").join(jump, "component").select("id", F.least("near", "far").alias("component"), (F.least("near", "far") < F.col("component")).alias("moved")))
+        after = tables.stored(labels.join(near, "id").join(jump, "component").select("id", F.least("near", "far").alias("component"), (F.least("near", "far") < F.col("component")).alias("moved")))
         labels = after.drop("moved")
         if after.where("moved").isEmpty():
             return labels
@@ -138,41 +137,43 @@ def _links(classes: DataFrame, texts: DataFrame, leads: DataFrame, size: int, pe
     with one member after another, as long as a round finds new links.
     """
     lists = _lists(classes)
-    shared = cut_lineage(lists.join(lists.groupBy("key").count().where("count > 1"), "key"))
+    shared = tables.stored(lists.join(lists.groupBy("key").count().where("count > 1"), "key"))
     central = shared.groupBy("id").agg(F.sum(F.log2("count")).alias("weight"))
-    members = cut_lineage(shared.join(central, "id").withColumn("component", F.col("id")))
+    members = tables.stored(shared.join(central, "id").withColumn("component", F.col("id")))
     found, turn = None, 0
     while True:
         rank = F.struct("weight", "id", "component") if turn == 0 else F.struct(F.xxhash64("id", "key", F.lit(turn)).alias("weight"), "id", "component")
-        heads = members.groupBy("key").agg(F.max(rank).alias("head"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        heads = members.groupBy("key").agg(F.max(rank).alias("head"))
         around = members.join(heads.select("key", "head"), "key").where("component != head.component")
         pairs = around.select(F.least("id", "head.id").alias("a"), F.greatest("id", "head.id").alias("b"))
         if turn == 1:
             short = members.where(F.col("count") <= _LONG_LIST).join(heads.select("key"), "key")
             other = short.select("key", F.col("id").alias("b"), F.col("component").alias("far"))
             pairs = pairs.union(short.join(other, "key").where("id < b and component != far").select(F.col("id").alias("a"), "b"))
-        likely = cut_lineage(_estimated(pairs.distinct(), classes, percent / 100))
-        new = cut_lineage(_confirmed(likely, texts, leads, size, percent))
+        likely = tables.stored(_estimated(pairs.distinct(), classes, percent / 100))
+        new = tables.stored(_confirmed(likely, texts, leads, size, percent))
         none = new.isEmpty()
         found = new if found is None else found.union(new)
         if none and turn:
             return found
         if not none:
             moved = components(found).select("id", F.col("component").alias("to"))
-            members = cut_lineage(members.join(moved, "id", "left").select("id", "key", "count", "weight", F.coalesce("to", "component").alias("component")))
+            members = members.join(moved, "id", "left").select("id", "key", "count", "weight", F.coalesce("to", "component").alias("component"))
+            spanning = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+            members = tables.stored(members.join(spanning.select("key"), "key"))
         turn += 1
 
 
 def groups_of_texts(texts: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Doc, twin, ``n_shingles``, the smallest ``group`` doc and whether the text ``leads`` its group, a row for each of ``texts``."""
-    signed = cut_lineage(_signatures(texts, size))
+    signed = tables.stored(_signatures(texts, size))
     classes = (signed.where("n > 0").groupBy("digest").agg(F.min(F.struct("doc", "twin")).alias("lead"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
                .withColumn("id", F.monotonically_increasing_id()))
-    classes = cut_lineage(classes)  # ids are fixed from here on
+    classes = tables.stored(classes)  # ids are fixed from here on
     links = _links(classes, texts, classes.select("id", "lead.doc", "lead.twin"), size, percent)
     grouped = classes.select("id", "digest", "lead").join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
     heads = grouped.groupBy("component").agg(F.min("lead").alias("head"))
-    heads = cut_lineage(grouped.join(heads, "component").select("digest", "head"))
+    heads = tables.stored(grouped.join(heads, "component").select("digest", "head"))
     alone = F.coalesce("head", F.struct("doc", "twin"))
     return signed.select("doc", "twin", "n", F.when(F.col("n") > 0, F.col("digest")).alias("digest")).join(heads, "digest", "left").select(
         "doc", "twin", F.col("n").alias("n_shingles"), alone["doc"].alias("group"), (alone == F.struct("doc", "twin")).alias("leads"))
