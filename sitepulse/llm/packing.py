@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from sitepulse.session import cut_lineage
 from sitepulse.sources.raw import read_table
 
 #: Words whose ids a task keeps for later batches.
-_KEPT_WORDS = 400_000
+_KEPT_WORDS = 1_000_000
 #: Pieces of one length that are numbered together.
 _GROUP_ROWS = 1_000_000
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
@@ -43,21 +44,22 @@ class WordIds:
 
     def clear(self) -> None:
         self.known: dict[str, int] = {}
-        self.ids, self.bounds = [np.empty(0, np.int64)], [0]
+        self.ids, self.sizes = [np.empty(0, np.int32)], [np.empty(0, np.int32)]
 
     def _add(self, words: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
-        self.bounds.extend((self.bounds[-1] + np.cumsum(sizes)).tolist())
-        self.ids.append(ids)
+        self.ids.append(ids.astype(np.int32))
+        self.sizes.append(sizes.astype(np.int32))
 
     def learn(self, words: list[str]) -> None:
-        plain = [w for w in words if w.isalpha()]
-        for i in range(0, len(plain), 2000):
-            part = plain[i:i + 2000]
-            ids = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, np.int64)
-            ends = np.flatnonzero(self.closes[ids]) + 1
-            if len(ends) == len(part):  # one marked token a word
-                self._add(part, ids, np.diff(ends, prepend=0))
+        single, marked = [w for w in words if w.isalpha()], [w for w in words if w[-1] in ",.;:!?" and w[:-1].isalpha()]
+        for plain, pieces in ((single, 1), (marked, 2)):
+            for i in range(0, len(plain), 2000):
+                part = plain[i:i + 2000]
+                ids = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, np.int64)
+                ends = np.flatnonzero(self.closes[ids]) + 1
+                if len(ends) == pieces * len(part):  # a marked token for the letters, one for the sign after them
+                    self._add(part, ids, np.diff(ends[pieces - 1::pieces], prepend=0))
         rest = [w for w in words if w not in self.known]
         if rest:
             ids = [x.ids for x in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)]
@@ -71,13 +73,13 @@ class WordIds:
         spelled = coded.dictionary.to_pylist()
         if len(self.known) > _KEPT_WORDS:
             self.clear()
-        self.learn([w for w in spelled if w and w not in self.known])
-        self.known.setdefault("", -1)
-        at = np.array([self.known[w] for w in spelled], np.int64)
-        flat = np.concatenate(self.ids)
-        self.ids = [flat]
-        bounds = np.array([*self.bounds, self.bounds[-1]], np.int64)
-        del self.known[""]
+        at = np.fromiter(map(self.known.get, spelled, repeat(-1)), np.int64, len(spelled))
+        new = [i for i in np.flatnonzero(at < 0).tolist() if spelled[i]]  # white space alone leaves an empty word
+        self.learn([spelled[i] for i in new])
+        at[new] = [self.known[spelled[i]] for i in new]
+        flat, sizes = np.concatenate(self.ids), np.concatenate(self.sizes)
+        self.ids, self.sizes = [flat], [sizes]
+        bounds = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64), [len(flat)]])
         first, size = np.where(at < 0, 0, bounds[at]), np.where(at < 0, 0, bounds[at + 1] - bounds[at])
         codes = coded.indices.to_numpy()
         stop = np.cumsum(counts)
