@@ -15,6 +15,8 @@ from sitepulse.sources.raw import read_table
 
 #: Bytes that one sort key takes in: 9 bits each in 63.
 _KEY = 7
+#: Suffixes in an interval from which on it is extended by looking up each symbol.
+_WIDE = 400
 
 
 def suffix_order(symbols: np.ndarray, depth: int) -> np.ndarray:
@@ -57,7 +59,12 @@ def long_common_prefixes(symbols: np.ndarray, order: np.ndarray, depth: int) ->
     """
     n = len(symbols)
     before = symbols[order - 1].astype(np.int64)  # the transform; strings lie one after the other, each with its end
-    places = np.sort(before * (n + 1) + np.arange(n))
+    places = np.argsort(before, kind="stable")
+    initial, known = before[places], np.flatnonzero(np.bincount(before))
+    known = known[known > 0]
+    moved = np.empty(n, np.int64)  # where the suffix one symbol longer lies
+    moved[places] = np.arange(n)
+    places += initial * (n + 1)
     reached = np.zeros(n + 1, bool)
     ends = int((symbols == 0).sum())
     counts = np.bincount(symbols, minlength=2)
@@ -70,12 +77,21 @@ def long_common_prefixes(symbols: np.ndarray, order: np.ndarray, depth: int) ->
         if not len(low):
             break
         size = high - low
-        source = np.repeat(np.arange(len(low)), size)
-        pair = np.unique(source * 257 + before[arrays.ranges(low, size)])
-        source, symbol = pair // 257, pair % 257
-        source, symbol = source[symbol > 0], symbol[symbol > 0]
-        high = np.searchsorted(places, symbol * (n + 1) + high[source])
-        low = np.searchsorted(places, symbol * (n + 1) + low[source])
+        single, wide = size == 1, size > _WIDE
+        one = moved[low[single]]
+        # Suffixes of a narrow interval sort by their new place, which keeps those of one symbol together.
+        narrow = ~single & ~wide
+        count = size[narrow]
+        source = np.repeat(np.arange(len(count)), count)
+        new = np.sort(source * n + moved[arrays.ranges(low[narrow], count)]) - source * n
+        cut = np.ones(len(new) + 1, bool)
+        cut[1:-1] = (source[1:] != source[:-1]) | (initial[new[1:]] != initial[new[:-1]])
+        cut = np.flatnonzero(cut)
+        # A wide one holds nearly every symbol: look each of them up.
+        ends = [np.searchsorted(places, (known[:, None] * (n + 1) + x[wide]).ravel()) for x in (low, high)]
+        low, high = (np.concatenate(x) for x in ((one, new[cut[:-1]], ends[0]), (one + 1, new[cut[1:] - 1] + 1, ends[1])))
+        extends = (high > low) & (initial[np.minimum(low, n - 1)] > 0)
+        low, high = low[extends], high[extends]
         fresh = ~reached[high]
         low, high = low[fresh], high[fresh]
         reached[high] = True
