@@ -231,7 +231,7 @@ def click_path_funnel_of(e: DataFrame) -> DataFrame:
         F.max((p == "/checkout").cast("int")).alias("checkout"))
     one = flags.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
                       for c in ("home", "product", "cart", "checkout")])
-    purchase = F.round(C("checkout") * PURCHASE_SHARE_OF_CHECKOUT, 0).cast("long")
+    purchase = F.round(C("checkout") * F.lit(PURCHASE_SHARE_OF_CHECKOUT).cast("decimal(4, 2)"), 0).cast("long")
     stages = [("home", C("home")), ("product", C("product")), ("cart", C("cart")),
               ("checkout", C("checkout")), ("purchase", purchase)]
     rows = [F.struct(F.lit(i + 1).alias("stage_order"), F.lit(n).alias("stage"),

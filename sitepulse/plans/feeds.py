@@ -130,7 +130,7 @@ def clean_events(raw: DataFrame, columns: list[str] | None = ANALYSIS_EVENT_COLU
     rows = passing(raw, event_rules())
     if columns is not None:
         rows = rows.select(*columns)
-    rows = trim_strings(rows.distinct())
+    rows = trim_strings(rows.distinct(), exclude=("event_params",))
     return rows.withColumn("path", F.expr(url_path_sql("page_url")))
 
 

@@ -315,7 +315,7 @@ def run_full_load(spark: SparkSession, data_dir: str, source: str, root: str) ->
         part = "log_date"
     rows = cut_lineage(rows)
     quarantined = write_quarantine_and_summary(raw, rules, source, root, run_id)
-    sinks.overwrite_table(rows, root, source, [part])
+    sinks.replace_table(rows, root, source, [part])
     return LoadOutcome(source, rows.count(), quarantined)
 
 

@@ -224,9 +224,9 @@ PACKS: dict[str, Rollup] = {
         where="landing_page IS NOT NULL", having="total_sessions >= 10",
         derived=["landing_path", "total_sessions", "exits",
                  "exits * 100.0D / total_sessions AS exit_rate_pct", "avg_duration_s", "conversions",
-                 "CASE WHEN exits * 100.0D / total_sessions > 70 THEN 'critical' "
-                 "WHEN exits * 100.0D / total_sessions > 50 THEN 'high' "
-                 "WHEN exits * 100.0D / total_sessions > 30 THEN 'medium' ELSE 'low' END AS exit_severity"],
+                 "CASE WHEN exits * 100.0D / total_sessions >= 80 THEN 'critical' "
+                 "WHEN exits * 100.0D / total_sessions >= 60 THEN 'high' "
+                 "WHEN exits * 100.0D / total_sessions >= 40 THEN 'medium' ELSE 'low' END AS exit_severity"],
         order=["exit_rate_pct DESC", "landing_path"], limit=10),
     # ---------------------------------------------------------------- session quality
     "high_quality_sessions_daily": Rollup(
@@ -446,9 +446,9 @@ def load_time_vs_bounce_of(latest: DataFrame, s: DataFrame) -> DataFrame:
     bounce = s.where("landing_page IS NOT NULL").groupBy(F.expr(f"{LANDING} AS landing_path")).agg(
         F.expr("sum(sessions) AS w"), F.expr("sum(CASE WHEN bounce THEN sessions ELSE 0 END) AS b"))
     j = pages.join(bounce, "landing_path")
-    band = ("CASE WHEN load_time_ms IS NULL THEN 'unknown' WHEN load_time_ms < 1000 THEN 'fast (<1s)' "
-            "WHEN load_time_ms < 2000 THEN 'moderate (1-2s)' WHEN load_time_ms < 3000 THEN 'slow (2-3s)' "
-            "ELSE 'very slow (3s+)' END")
+    band = ("CASE WHEN load_time_ms IS NULL THEN 'unknown' WHEN load_time_ms <= 500 THEN 'up to 500 ms' "
+            "WHEN load_time_ms <= 1000 THEN 'up to 1 s' WHEN load_time_ms <= 2000 THEN 'up to 2 s' "
+            "ELSE 'over 2 s' END")
     return j.groupBy(F.expr(f"{band} AS load_band")).agg(*[F.expr(x) for x in (
         "count(1) AS pages", "avg(load_time_ms) AS avg_load_ms", "CAST(sum(w) AS BIGINT) AS sessions",
         "sum(b) * 100.0D / sum(w) AS bounce_rate_pct")])
@@ -461,9 +461,9 @@ def load_time_vs_bounce(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PACKS.update({
     "session_duration_bands": Rollup(
-        "sessions", ["CASE WHEN session_duration_s < 10 THEN '0-10s' WHEN session_duration_s < 30 THEN '10-30s' "
-                     "WHEN session_duration_s < 60 THEN '30-60s' WHEN session_duration_s < 180 THEN '1-3min' "
-                     "ELSE '3min+' END AS band"],
+        "sessions", ["CASE WHEN session_duration_s < 30 THEN '0-30s' WHEN session_duration_s < 120 THEN '30s-2m' "
+                     "WHEN session_duration_s < 300 THEN '2m-5m' WHEN session_duration_s < 600 THEN '5m-10m' "
+                     "ELSE '10m+' END AS band"],
         _sessions_measures("avg(session_duration_s) AS avg_duration_s"),
         derived=["band", "total_sessions", "avg_duration_s",
                  "total_sessions * 100.0D / sum(total_sessions) OVER () AS share_pct"],
@@ -512,15 +512,15 @@ PACKS.update({
         order=["created_at DESC", "alert_id DESC"], limit=20),
 })
 
-LOAD_BANDS = ["fast (<1s)", "moderate (1-2s)", "slow (2-3s)", "very slow (3s+)", "unknown"]
+LOAD_BANDS = ["up to 500 ms", "up to 1 s", "up to 2 s", "over 2 s", "unknown"]
 
 
 def load_time_bands_of(latest: DataFrame) -> DataFrame:
     """Latest crawls per load-time band, every band listed (0 when empty), in
     band order: the band labels are a five-row frame joined to the counts."""
-    band = ("CASE WHEN load_time_ms IS NULL THEN 'unknown' WHEN load_time_ms < 1000 THEN 'fast (<1s)' "
-            "WHEN load_time_ms < 2000 THEN 'moderate (1-2s)' WHEN load_time_ms < 3000 THEN 'slow (2-3s)' "
-            "ELSE 'very slow (3s+)' END")
+    band = ("CASE WHEN load_time_ms IS NULL THEN 'unknown' WHEN load_time_ms <= 500 THEN 'up to 500 ms' "
+            "WHEN load_time_ms <= 1000 THEN 'up to 1 s' WHEN load_time_ms <= 2000 THEN 'up to 2 s' "
+            "ELSE 'over 2 s' END")
     counts = latest.groupBy(F.expr(f"{band} AS band")).agg(F.expr("count(1) AS pages"))
     labels = latest.sparkSession.createDataFrame(list(enumerate(LOAD_BANDS)), "band_order int, band string")
     return F.broadcast(labels).join(counts, "band", "left").selectExpr(
@@ -654,25 +654,29 @@ PACKS.update({
 })
 
 
+ENGAGEMENT_WEIGHTS = {"scroll": 0.4, "events": 0.3, "speed": 0.3}
+
+
 def page_engagement_ranking(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Top ``k`` pages by a composite engagement score: 0.4 * scroll depth,
-    0.3 * events and 0.3 * speed, each relative to the largest page value
-    (speed = 1 - response time / slowest). The per-page frame is
-    materialised once; the maxima are a one-row aggregate joined back."""
+    """The ``k`` most engaging pages.
+
+    A page's score is the weighted sum of how far it is scrolled, how many events
+    it gets and how fast it answers, each as a share of the best page's value
+    (speed: the share of the slowest answer time that it saves).
+    """
     from sitepulse.plans.behavior import page_behavior
     from sitepulse.session import cut_lineage
-    pages = cut_lineage(page_behavior(spark, data_dir).select(
-        "path", "avg_scroll_depth_pct", "total_events", "avg_response_ms"))
-    top = pages.agg(F.expr("max(avg_scroll_depth_pct) AS ms"), F.expr("max(total_events) AS me"),
-                    F.expr("max(avg_response_ms) AS mr"))
-    scored = pages.crossJoin(F.broadcast(top)).selectExpr(
-        "path", "coalesce(avg_scroll_depth_pct, 0) / coalesce(nullif(ms, 0), 1) * 0.4 AS c_scroll",
-        "total_events / coalesce(nullif(me, 0), 1) * 0.3 AS c_events",
-        "(1 - avg_response_ms / coalesce(nullif(mr, 0), 1)) * 0.3 AS c_speed",
-        "avg_scroll_depth_pct", "total_events", "avg_response_ms")
-    return scored.selectExpr("path", "c_scroll + c_events + c_speed AS score", "c_scroll", "c_events",
-                             "c_speed", "avg_scroll_depth_pct", "total_events", "avg_response_ms").orderBy(
-        sort_key("score DESC"), "path").limit(k)
+    measures = ["avg_scroll_depth_pct", "total_events", "avg_response_ms"]
+    pages = cut_lineage(page_behavior(spark, data_dir).select("path", *measures))
+    best = pages.agg(F.struct(*[F.nullif(F.max(m), F.lit(0)).alias(m) for m in measures]).alias("best"))
+    relative = {m: F.col(m) / F.coalesce(F.col(f"best.{m}"), F.lit(1)) for m in measures}
+    shares = {"scroll": F.coalesce(relative["avg_scroll_depth_pct"], F.lit(0)), "events": relative["total_events"],
+              "speed": 1 - relative["avg_response_ms"]}
+    parts = [(w * shares[name]).alias(f"c_{name}") for name, w in ENGAGEMENT_WEIGHTS.items()]
+    ranked = pages.join(F.broadcast(best)).select("path", *parts, *measures)
+    score = sum((F.col(f"c_{name}") for name in ENGAGEMENT_WEIGHTS), F.lit(0.0))
+    return ranked.select("path", score.alias("score"), *[f"c_{name}" for name in ENGAGEMENT_WEIGHTS], *measures).orderBy(
+        F.desc_nulls_last("score"), "path").limit(k)
 
 
 def funnel_stage_ratios(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -276,7 +276,7 @@ def channel_conversions_of(s: DataFrame) -> DataFrame:
     rate = channel_rate_sql()
     return g.selectExpr(
         "session_date", "channel", "source", "medium", "sessions", "new_users", "pageviews",
-        "engaged_sessions", f"CAST(round(sessions * {rate}, 0) AS BIGINT) AS goal_completions",
+        "engaged_sessions", f"CAST(round(sessions * CAST({rate} AS DECIMAL(9, 6)), 0) AS BIGINT) AS goal_completions",
         f"sessions * {rate} * {REVENUE_PER_CONVERSION}D AS revenue",
         f"{rate} * 100.0D AS conversion_rate_pct",
         f"{REVENUE_PER_CONVERSION}D AS revenue_per_conversion")
@@ -512,7 +512,7 @@ def period_comparison_of(s: DataFrame, start=None, end=None, days: int = 30) ->
         inr = d.between(C(lo), C(hi))
         for m in ("sessions", "new_users", "pageviews", "conversions", "revenue"):
             aggs.append(F.sum(F.when(inr, C(m))).cast("double").alias(f"{tag}_{m}"))
-        aggs.append(F.sum(F.when(inr & C("bounce"), C("sessions"))).cast("double").alias(f"{tag}_b"))
+        aggs.append(F.sum(F.when(inr, F.when(C("bounce"), C("sessions")).otherwise(0))).cast("double").alias(f"{tag}_b"))
     one = x.agg(*aggs)
     rows = []
     for m in PERIOD_METRICS:

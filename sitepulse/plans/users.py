@@ -170,8 +170,7 @@ def user_segments_of(s: DataFrame) -> DataFrame:
         F.min("session_date").alias("first_seen"), F.max("session_date").alias("last_seen"),
         F.count_if(C("user").isNotNull()).alias("active_days"))
     # the latest date over all sessions, users without an id included
-    j = users.withColumn("today", F.max("last_seen").over(Window.partitionBy())).where(
-        C("user").isNotNull())
+    j = users.crossJoin(F.broadcast(s.agg(F.max("session_date").alias("today")))).where(C("user").isNotNull())
     t, last = C("today"), C("last_seen")
     seg = (F.when(C("first_seen") == t, "new_user")
            .when(last >= F.date_sub(t, 1), "returning_user")
@@ -212,7 +211,7 @@ def attribution_models_of(s: DataFrame) -> DataFrame:
     last session; one aggregate per channel sums the credits. The shared hot
     client becomes a handful of (user, channel) rows before any shuffle by user.
     """
-    order = "struct(session_date, ingested_at, session_id)"
+    order = "struct(session_date, ingested_at, session_id, channel_grouping)"  # one channel at each end
     per = s.where("user_pseudo_id IS NOT NULL").groupBy(
         C("user_pseudo_id").alias("user"), C("channel_grouping").alias("channel")).agg(*[F.expr(x) for x in (
             "count(1) AS k", f"min({order}) AS f", f"max({order}) AS l",

@@ -28,16 +28,20 @@ from sitepulse.sources.raw import read_table
 
 C = F.col
 
-# Range of the date dimension: 2023-01-01 through 2025-12-31.
+# The date dimension reaches from here to the end of the current year.
 DATE_DIMENSION_START = dt.date(2023, 1, 1)
-DATE_DIMENSION_END = dt.date(2025, 12, 31)
+
+
+def date_dimension_end() -> dt.date:
+    return dt.date(dt.datetime.now(dt.UTC).year, 12, 31)
 
 
 # ------------------------------------------------------------------ date dimension
 
 def date_dimension(spark: SparkSession, start: dt.date = DATE_DIMENSION_START,
-                   end: dt.date = DATE_DIMENSION_END) -> DataFrame:
+                   end: dt.date | None = None) -> DataFrame:
     """One row per calendar day of [start, end] with calendar attributes."""
+    end = end or date_dimension_end()
     days = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("date"))
     d = C("date")
     return days.select(
@@ -49,8 +53,9 @@ def date_dimension(spark: SparkSession, start: dt.date = DATE_DIMENSION_START,
 
 
 def dim_date_key(d: Column, start: dt.date = DATE_DIMENSION_START,
-                 end: dt.date = DATE_DIMENSION_END) -> Column:
+                 end: dt.date | None = None) -> Column:
     """yyyymmdd key when the date is inside the date dimension, else null."""
+    end = end or date_dimension_end()
     return F.when(d.between(F.lit(start), F.lit(end)), date_id(d))
 
 
@@ -127,7 +132,7 @@ def build_page_dimension(spark: SparkSession, data_dir: str, as_of=None) -> Data
 
 def session_facts_of(loaded: DataFrame) -> DataFrame:
     """Session fact rows from loaded sessions (one per loaded row)."""
-    key = F.xxhash64(*[C(c) for c in loaded.columns])
+    key = F.monotonically_increasing_id()  # fixed when the table is written; rows may repeat in every column
     landing = url_path(C("landing_page"))
     return loaded.select(
         key.alias("session_key"), "session_id", "user_pseudo_id",
@@ -281,7 +286,7 @@ def run_daily_load(spark: SparkSession, data_dir: str, mode: str = "full", since
         loads.write_quarantine_and_summary(raw, rules, source, root, run_id)
         rows = cut_lineage(rows.withColumn(part, date_col))
         if full:
-            sinks.overwrite_table(rows, root, source, [part])
+            sinks.replace_table(rows, root, source, [part])
         else:
             sinks.append_table(rows, root, source, [part])
         return rows.count()
@@ -399,10 +404,9 @@ def run_daily_load(spark: SparkSession, data_dir: str, mode: str = "full", since
 
 
 def refresh_traffic_by_day_channel(spark: SparkSession, data_dir: str, root: str | None = None) -> int:
-    """Rewrite the materialised daily traffic-by-channel table: only the date
-    partitions present in the new rows are replaced (dynamic overwrite)."""
+    """Replace the materialised daily traffic-by-channel table; dates no longer in the input go."""
     from sitepulse.plans.traffic import traffic_by_day_channel
 
     rows = cut_lineage(traffic_by_day_channel(spark, data_dir).withColumn("day", C("session_date")))
-    sinks.overwrite_table(rows, root or warehouse_root(spark), "traffic_by_day_channel", ["day"])
+    sinks.replace_table(rows, root or warehouse_root(spark), "traffic_by_day_channel", ["day"])
     return rows.count()

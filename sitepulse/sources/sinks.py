@@ -1,8 +1,8 @@
 """Writing warehouse tables: partitioned overwrite, append, quarantine.
 
-Tables live under :func:`sitepulse.session.warehouse_root`. Full loads use
-dynamic partition overwrite: the new files are staged and committed at the
-end of the job, so a failed run leaves the previous table in place. Every
+Tables live under :func:`sitepulse.session.warehouse_root`. Full loads
+write a new version beside the old one and switch to it when it is complete, so
+a failed run leaves the previous table in place. Every
 table folder these writers create gets a marker file beside it
 (``<table>.sitepulse``); a folder without one was not made by this library
 and is never replaced or appended to.
@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
+from sitepulse.session import new_run_id
+
 
 def table_location(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
@@ -38,23 +40,61 @@ def _claim(spark: SparkSession, path: str) -> None:
         fs.create(marker, True).close()
 
 
+def table_folder(spark: SparkSession, root: str, name: str) -> str:
+    """Folder of a table's rows: the version its marker names, else the table folder itself."""
+    path = table_location(root, name)
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(path + MARKER_SUFFIX)
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(marker) or not fs.getFileStatus(marker).getLen():
+        return path
+    stream = fs.open(marker)
+    try:
+        return f"{path}/{stream.readLine()}"
+    finally:
+        stream.close()
+
+
+def replace_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
+    """Replace a whole table at once.
+
+    The rows go to a version folder of their own. Only when they are complete does
+    the marker name it, in one rename; a write that stops midway leaves the old
+    table as it was, and partitions missing from ``df`` are gone from the new one.
+    """
+    spark = df.sparkSession
+    path, version = table_location(root, name), f"version-{new_run_id()}"
+    _claim(spark, path)
+    writer = df.write.mode("errorifexists")
+    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(f"{path}/{version}")
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    marker, draft = (jvm.org.apache.hadoop.fs.Path(path + x) for x in (MARKER_SUFFIX, f"-{version}{MARKER_SUFFIX}"))
+    stream = draft.getFileSystem(conf).create(draft, False)
+    stream.writeBytes(version)
+    stream.close()
+    kind = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(kind, 1)
+    options[0] = kind.OVERWRITE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(marker.toUri(), conf).rename(draft, marker, options)
+    return f"{path}/{version}"
+
+
 def overwrite_table(df: DataFrame, root: str, name: str,
                     partition_by: list[str] | None = None) -> str:
-    """Replace a table (only the partitions present in ``df`` when partitioned)."""
-    path = table_location(root, name)
-    _claim(df.sparkSession, path)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-    writer.parquet(path)
+    """Replace a table: the partitions present in ``df``, or all of it when not partitioned."""
+    if not partition_by:
+        return replace_table(df, root, name)
+    _claim(df.sparkSession, table_location(root, name))
+    path = table_folder(df.sparkSession, root, name)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
     return path
 
 
 def append_table(df: DataFrame, root: str, name: str,
                  partition_by: list[str] | None = None) -> str:
     """Append rows to a table."""
-    path = table_location(root, name)
-    _claim(df.sparkSession, path)
+    _claim(df.sparkSession, table_location(root, name))
+    path = table_folder(df.sparkSession, root, name)
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -65,7 +105,7 @@ def append_table(df: DataFrame, root: str, name: str,
 def read_existing(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     """The table if it exists, else None."""
     try:
-        return spark.read.parquet(table_location(root, name))
+        return spark.read.parquet(table_folder(spark, root, name))
     except AnalysisException:
         return None
 

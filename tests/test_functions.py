@@ -10,7 +10,7 @@ from sitepulse.functions.calendar import parse_timestamp
 from sitepulse.functions.filters import apply_filters, build_filter
 from sitepulse.functions.metrics import bytes_to_kb, conversion_rate, return_on_ad_spend, revenue_per_session
 from sitepulse.functions.urls import is_valid_ip
-from sitepulse.sources.sinks import export
+from sitepulse.sources.sinks import export, read_existing
 
 
 def test_ip_validation(spark):
@@ -68,7 +68,7 @@ def test_export_formats(spark):
 def test_writers_never_replace_foreign_folders(spark):
     import pytest
 
-    from sitepulse.sources.sinks import ForeignPathError, overwrite_table
+    from sitepulse.sources.sinks import ForeignPathError, overwrite_table, read_existing
     root = tempfile.mkdtemp(prefix="run-sinks-")
     foreign = os.path.join(root, "notes")
     os.makedirs(foreign)
@@ -80,6 +80,6 @@ def test_writers_never_replace_foreign_folders(spark):
     assert os.path.exists(os.path.join(foreign, "keep.txt"))
     overwrite_table(df, root, "mine")
     overwrite_table(df, root, "mine")
-    assert spark.read.parquet(os.path.join(root, "mine")).count() == 1
+    assert read_existing(spark, root, "mine").count() == 1
     with pytest.raises(Exception):
         export(df, foreign)

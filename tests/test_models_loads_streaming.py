@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from sitepulse.sources import sinks
 from sitepulse.plans import feeds, loads, models, warehouse
 from sitepulse.sources.raw import read_table
 from sitepulse.streaming import jobs
@@ -81,7 +82,7 @@ def test_daily_load_runs_every_step_and_reruns(spark, sf0001):
     assert [r.step for r in first] == warehouse.DAILY_STEPS
     second = warehouse.run_daily_load(spark, sf0001, root=root).collect()
     assert [r.rows_written for r in second] == [r.rows_written for r in first]
-    assert spark.read.parquet(os.path.join(root, "fct_sessions")).count() == first[6].rows_written
+    assert sinks.read_existing(spark, root, "fct_sessions").count() == first[6].rows_written
     dry = warehouse.run_daily_load(spark, sf0001, root=root, dry_run=True).collect()
     assert {r.status for r in dry} == {"skipped"}
 
@@ -248,11 +249,11 @@ def test_incremental_daily_run_appends_once(spark, sf0001):
     root = tempfile.mkdtemp(prefix="run-wh-inc-")
     first = {r.step: r for r in warehouse.run_daily_load(spark, sf0001, mode="incremental", root=root).collect()}
     assert all(r.status == "success" for r in first.values())
-    loaded = spark.read.parquet(os.path.join(root, "sessions")).count()
+    loaded = sinks.read_existing(spark, root, "sessions").count()
     assert loaded == first["load_sessions"].rows_written
     second = {r.step: r for r in warehouse.run_daily_load(spark, sf0001, mode="incremental", root=root).collect()}
     assert second["load_sessions"].rows_written == 0 and second["load_events"].rows_written == 0
-    assert spark.read.parquet(os.path.join(root, "sessions")).count() == loaded
+    assert sinks.read_existing(spark, root, "sessions").count() == loaded
 
 
 def test_daily_event_kpis_restart_equals_batch(spark, sf0001):
