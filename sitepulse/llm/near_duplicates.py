@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from sitepulse.llm import arrays, runs, tables
 from sitepulse.sources.raw import read_table
 
-#: Hashes that a sketch retains. Two sets as similar as asked for share three in a row of them but
-#: for one pair in many millions; sets no larger than a sketch always do (two in a row below 6).
-SKETCH = 48
-#: Members of a list from which on it is searched around one member at a time.
-_LONG_LIST = 12
+#: Smallest hashes that a sketch retains (their upper 32 bits); for most texts that is the whole set.
+SKETCH = 256
+#: Hashes of a sketch that lists are made of. Two sets as similar as asked for share three in a row of
+#: them but for one pair in many millions; sets no larger than this always do (two in a row below 6).
+_LISTED = 48
+#: Texts of one group that a task compares at a time.
+_BLOCK = 256
 #: Entries of the fixed-size table that lets tasks skip texts no pair needs.
 _NEEDED = 1 << 20
 
@@ -33,6 +35,11 @@ def _shingles(column, size: int) -> Iterator[np.ndarray]:
         yield np.unique(grams[a:b - size + 1]) if b - a >= size else arrays.gram_hashes(words[a:b], max(1, b - a))
 
 
+def _sketch(hashes: np.ndarray) -> bytes:
+    upper = (hashes[:SKETCH] >> np.uint64(32)).astype(np.uint32)
+    return upper[np.diff(upper, prepend=upper[:1] + np.uint32(1)) != 0].tobytes()
+
+
 def _signatures(texts: DataFrame, size: int) -> DataFrame:
     """Set size, digest of the whole set and sketch of every text."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -41,20 +48,21 @@ def _signatures(texts: DataFrame, size: int) -> DataFrame:
                 sets = list(_shingles(part.column("text"), size))
                 digests = [hashlib.blake2b(x.tobytes(), digest_size=16).digest() for x in sets]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc"), part.column("twin"), pa.array([len(x) for x in sets], pa.int64()), pa.array(digests), pa.array([x[:SKETCH].tobytes() for x in sets], pa.binary())],
+                    [part.column("doc"), part.column("twin"), pa.array([len(x) for x in sets], pa.int64()), pa.array(digests), pa.array([_sketch(x) for x in sets], pa.binary())],
                     ["doc", "twin", "n", "digest", "sketch"])
 
     return texts.mapInArrow(sign, "doc long, twin long, n long, digest binary, sketch binary")
 
 
 def _lists(classes: DataFrame) -> DataFrame:
-    """(key, id) for every three hashes in a row of a sketch; two for sets below 6."""
+    """(key, id) for every three hashes in a row at the start of a sketch; two for sets below 6."""
     def key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = arrays.flat_text(batch.column("sketch"))
-            values, first = data.view(np.uint64), offsets // 8
-            for n, own in ((3, np.diff(first) > 3), (2, (np.diff(first) > 1) & (np.diff(first) < 6))):
-                count = np.where(own, np.diff(first) - n + 1, 0)
+            values, first = data.view(np.uint32).astype(np.uint64), offsets // 4
+            listed = np.minimum(np.diff(first), _LISTED)
+            for n, own in ((3, listed > 3), (2, (listed > 1) & (listed < 6))):
+                count = np.where(own, listed - n + 1, 0)
                 at = arrays.ranges(first[:-1], count)
                 keys = arrays.span_hashes(values, at, at + n).view(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(keys), batch.column("id").take(pa.array(np.repeat(np.arange(len(count)), count)))], ["key", "id"])
@@ -62,24 +70,54 @@ def _lists(classes: DataFrame) -> DataFrame:
     return classes.select("id", "sketch").mapInArrow(key, "key long, id long")
 
 
-def _estimated(pairs: DataFrame, classes: DataFrame, least: float) -> DataFrame:
-    """Pairs whose similarity, estimated on the smallest hashes of their union, may reach ``least``."""
-    margin = 4 * (least * (1 - least) / SKETCH) ** 0.5
+def _similar(left: pa.StructArray, right: pa.StructArray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the pairs whose similarity may reach ``least``, by the smallest hashes of their union.
 
+    It's estimated on all hashes up to the end of the shorter-reaching sketch: at
+    least ``SKETCH`` of the union, or the union itself if both sketches are whole sets.
+    """
+    sides = []
+    for texts in (left, right):
+        data, offsets = arrays.flat_text(texts.field("sketch"))
+        values, first = data.view(np.uint32), offsets // 4
+        cut = texts.field("n").to_numpy(zero_copy_only=False) > SKETCH
+        sides.append((values, first, cut, np.where(cut, values[first[1:] - 1], np.uint32((1 << 32) - 1))))
+    both = np.intersect1d(sides[0][0], sides[1][0])
+    common = np.zeros((len(left), len(right)), np.float32)
+    for low in range(0, len(both), 4096):
+        part, marks = both[low:low + 4096], []
+        for values, first, _, _ in sides:
+            at = np.minimum(np.searchsorted(part, values), len(part) - 1)
+            hit = part[at] == values
+            marks.append(np.zeros((len(first) - 1, len(part)), np.float32))
+            marks[-1][np.repeat(np.arange(len(first) - 1), np.diff(first))[hit], at[hit]] = 1
+        common += marks[0] @ marks[1].T
+    within = [np.stack([np.searchsorted(values[a:b], reach, "right") for a, b in zip(first[:-1], first[1:], strict=True)])
+              for (values, first, _, _), reach in zip(sides, (sides[1][3], sides[0][3]), strict=True)]
+    margin = np.where(sides[0][2][:, None] | sides[1][2], 4 * (least * (1 - least) / SKETCH) ** 0.5, 0.01)
+    keep = common >= (least - margin) * (within[0] + within[1].T - common)
+    components = [texts.field("component").to_numpy(zero_copy_only=False) for texts in (left, right)]
+    return np.nonzero(keep & (components[0][:, None] != components[1]))
+
+
+def _likely(members: DataFrame, blocks: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that may be similar enough, of different components.
+
+    ``members``: each group's texts (head, block, id, component); ``blocks``: which of a group's blocks to compare (head, one, two).
+    """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = np.zeros(batch.num_rows, bool)
-            sizes = [batch.column(k).to_numpy() for k in ("n_a", "n_b")]
-            fit = np.minimum(*sizes) >= least * np.maximum(*sizes)
-            for i in np.flatnonzero(fit):
-                a, b = (np.frombuffer(batch.column(k)[int(i)].as_buffer(), np.uint64) for k in ("sketch_a", "sketch_b"))
-                union = np.union1d(a, b)[:SKETCH]
-                keep[i] = np.isin(np.intersect1d(a, b, assume_unique=True), union).sum() >= (least - margin) * len(union)
-            yield batch.filter(pa.array(keep)).select(["a", "b"])
+            found = [(np.empty(0, np.int64),) * 2]
+            for left, right in zip(batch.column("left"), batch.column("right"), strict=True):
+                a, b = _similar(left.values, right.values, percent / 100)
+                found.append((left.values.field("id").to_numpy()[a], right.values.field("id").to_numpy()[b]))
+            a, b = (np.concatenate(x) for x in zip(*found, strict=True))
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
-    for side in "ab":
-        pairs = pairs.join(classes.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}")), side)
-    return pairs.select("a", "b", "n_a", "n_b", "sketch_a", "sketch_b").mapInArrow(compare, "a long, b long")
+    packs = members.join(classes.select("id", "n", "sketch"), "id").groupBy("head", "block").agg(F.collect_list(F.struct("id", "component", "n", "sketch")).alias("texts"))
+    for block, side in (("one", "left"), ("two", "right")):
+        blocks = blocks.join(packs.select("head", F.col("block").alias(block), F.col("texts").alias(side)), ["head", block])
+    return blocks.select("left", "right").mapInArrow(compare, "a long, b long").distinct()
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, leads: DataFrame, size: int, percent: int) -> DataFrame:
@@ -130,38 +168,36 @@ def components(links: DataFrame) -> DataFrame:
 def _links(classes: DataFrame, texts: DataFrame, leads: DataFrame, size: int, percent: int) -> DataFrame:
     """Links that join every two similar classes, directly or over others.
 
-    Lists of classes that share a key are searched in rounds. First each list is
-    compared with its most central member, the one whose keys most others share:
-    copies made from one text find it there. Then only lists that still span
-    several components count: short ones are compared pair by pair, long ones
-    with one member after another, as long as a round finds new links.
+    The head of a list is its most central member, the one whose keys most others
+    share. Lists with one head have much the same members and become one group.
+    First each group is compared with its head: copies made from one text find it
+    there. Then those that aren't linked with the head are compared with all
+    others of the group, a block of texts against a block, spread over tasks.
     """
+    def blocked(count):
+        return F.ceil(F.col(count) / _BLOCK).cast("int")
+
     lists = _lists(classes)
     shared = tables.stored(lists.join(lists.groupBy("key").count().where("count > 1"), "key"))
     central = shared.groupBy("id").agg(F.sum(F.log2("count")).alias("weight"))
-    members = tables.stored(shared.join(central, "id").withColumn("component", F.col("id")))
-    found, turn = None, 0
-    while True:
-        rank = F.struct("weight", "id", "component") if turn == 0 else F.struct(F.xxhash64("id", "key", F.lit(turn)).alias("weight"), "id", "component")
-        heads = members.groupBy("key").agg(F.max(rank).alias("head"))
-        around = members.join(heads.select("key", "head"), "key").where("component != head.component")
-        pairs = around.select(F.least("id", "head.id").alias("a"), F.greatest("id", "head.id").alias("b"))
-        if turn == 1:
-            short = members.where(F.col("count") <= _LONG_LIST).join(heads.select("key"), "key")
-            other = short.select("key", F.col("id").alias("b"), F.col("component").alias("far"))
-            pairs = pairs.union(short.join(other, "key").where("id < b and component != far").select(F.col("id").alias("a"), "b"))
-        likely = tables.stored(_estimated(pairs.distinct(), classes, percent / 100))
-        new = tables.stored(_confirmed(likely, texts, leads, size, percent))
-        none = new.isEmpty()
-        found = new if found is None else found.union(new)
-        if none and turn:
-            return found
-        if not none:
-            moved = components(found).select("id", F.col("component").alias("to"))
-            members = members.join(moved, "id", "left").select("id", "key", "count", "weight", F.coalesce("to", "component").alias("component"))
-            spanning = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-            members = tables.stored(members.join(spanning.select("key"), "key"))
-        turn += 1
+    heads = shared.join(central, "id").groupBy("key").agg(F.max(F.struct("weight", "id"))["id"].alias("head"))
+    groups = tables.stored(shared.join(heads, "key").where("id != head").select("head", "id").distinct())
+
+    sizes = groups.groupBy("head").agg(F.count("*").alias("members")).select("head", blocked("members").alias("blocks"))
+    around = groups.join(sizes, "head").select("head", F.pmod(F.hash("id"), "blocks").alias("block"), "id")
+    around = around.union(sizes.select("head", F.lit(-1), "head")).withColumn("component", F.col("id"))
+    pairs = sizes.select("head", F.lit(-1).alias("one"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("two"))
+    near = tables.stored(_confirmed(tables.stored(_likely(around, pairs, classes, percent)), texts, leads, size, percent))
+
+    linked = components(near)
+    found = groups.join(linked, "id", "left").join(linked.select(F.col("id").alias("head"), F.col("component").alias("own")), "head", "left").select(
+        "head", "id", F.coalesce("component", "id").alias("component"), F.coalesce("component", "id").eqNullSafe(F.coalesce("own", "head")).alias("close"))
+    sizes = found.groupBy("head").agg(F.count_if(~F.col("close")).alias("apart"), F.count_if("close").alias("close")).where("apart > 0 and apart + close > 1").select(
+        "head", blocked("apart").alias("apart"), blocked("close").alias("beside"))
+    rest = found.join(sizes, "head").select("head", F.when(F.col("close"), F.col("apart") + F.pmod(F.hash("id"), "beside")).otherwise(F.pmod(F.hash("id"), "apart")).alias("block"), "id", "component")
+    pairs = sizes.select("head", (F.col("apart") + F.col("beside") - 1).alias("last"), F.explode(F.sequence(F.lit(0), F.col("apart") - 1)).alias("one"))
+    pairs = pairs.select("head", "one", F.explode(F.sequence("one", "last")).alias("two"))
+    return near.union(_confirmed(tables.stored(_likely(rest, pairs, classes, percent)), texts, leads, size, percent))
 
 
 def groups_of_texts(texts: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
