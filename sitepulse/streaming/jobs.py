@@ -3,9 +3,9 @@
 Sources are folders where feed files arrive (Parquet, one or more files per
 delivery). Two patterns are used:
 
-* Event ingest is a plain streaming plan: row rules, cleaning, and
-  ``dropDuplicatesWithinWatermark`` on event_id (repeated beacons are
-  identical, arrival time included), written by the exactly-once file sink.
+* Event ingest appends, per micro-batch, the passing and cleaned events whose
+  event_id their date does not hold yet, however late they arrive (repeated
+  beacons are identical, so they have the same date).
 * KPI monitors need exact distinct counts and whole-day answers, which
   streaming aggregation state cannot give, so each micro-batch is handled in
   ``foreachBatch``: the batch is landed idempotently (partitioned by date and
@@ -53,23 +53,28 @@ def _run(query: StreamingQuery) -> StreamingQuery:
 
 # ------------------------------------------------------------------ event ingest
 
-def start_events_ingest(stream: DataFrame, root: str, checkpoint: str,
-                        dedup_delay: str = "1 hour", available_now: bool = True) -> list[StreamingQuery]:
+def start_events_ingest(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> list[StreamingQuery]:
     """Start the event ingest: passing, cleaned beacons once per event_id into
-    ``<root>/events`` (partitioned by event_date) and failing beacons with
-    their rule names into ``<root>/quarantine/events``."""
+    ``<root>/events`` (partitioned by event_date and batch_id) and failing beacons
+    with their rule names into ``<root>/quarantine/events``."""
     rules = feeds.event_rules()
-    good = trim_strings(passing(stream, rules)).withWatermark("ingested_at", dedup_delay) \
-        .dropDuplicatesWithinWatermark(["event_id"])
-    rows = good.select(
-        "event_id", C("event_timestamp").alias("event_time"), "session_id",
-        C("user_id").alias("user_pseudo_id"), C("event_type").alias("event_name"), "page_url",
-        F.round(C("scroll_depth") * 100, 0).cast("int").alias("scroll_depth_pct"), "event_value",
-        "ingested_at").withColumn("event_date", utc_date(C("event_time")))
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        rows = trim_strings(passing(batch, rules), exclude=["event_params"]).dropDuplicates(["event_id"]).select(
+            "event_id", C("event_timestamp").alias("event_time"), "session_id",
+            C("user_id").alias("user_pseudo_id"), C("event_type").alias("event_name"), "page_url",
+            F.round(C("scroll_depth") * 100, 0).cast("int").alias("scroll_depth_pct"), "event_value",
+            "ingested_at").withColumn("event_date", utc_date(C("event_time"))).withColumn("batch_id", F.lit(batch_id))
+        held = sinks.read_existing(batch.sparkSession, root, "events")
+        if held is not None:
+            span = rows.agg(F.min("event_date").alias("lo"), F.max("event_date").alias("hi")).first()
+            # a retried batch writes its own rows again
+            held = held.where(C("event_date").between(F.lit(span["lo"]), F.lit(span["hi"])) & (C("batch_id") != batch_id))
+            rows = rows.join(held.select("event_date", "event_id"), ["event_date", "event_id"], "left_anti")
+        sinks.overwrite_table(rows, root, "events", ["event_date", "batch_id"])
+
     trig = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
-    q1 = (rows.writeStream.format("parquet").outputMode("append").partitionBy("event_date")
-          .option("checkpointLocation", f"{checkpoint}/events").trigger(**trig)
-          .start(sinks.table_location(root, "events")))
+    q1 = stream.writeStream.foreachBatch(append_new).option("checkpointLocation", f"{checkpoint}/events").trigger(**trig).start()
     q2 = (quarantine(stream, rules).writeStream.format("parquet").outputMode("append")
           .option("checkpointLocation", f"{checkpoint}/quarantine").trigger(**trig)
           .start(sinks.table_location(root, "quarantine/events")))
@@ -154,28 +159,35 @@ def run_hourly_request_kpis(stream: DataFrame, root: str, checkpoint: str) -> Da
 
 # ------------------------------------------------------------------ sliding error-rate monitor
 
-def error_rate_windows_of(r: DataFrame) -> DataFrame:
-    """24-hour windows stepping hourly with error rate above 5 % (critical above 10 %)."""
+def request_windows_of(r: DataFrame) -> DataFrame:
+    """24-hour windows stepping hourly, with their error rate; ``severity`` is null up to 5 %, critical above 10 %."""
     g = r.groupBy(F.window("log_timestamp", "24 hours", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("requests"), F.count_if(C("status_code") >= 400).alias("error_requests"))
     rate = C("error_requests") * 100.0 / C("requests")
     sev = F.when(rate > 10, "critical").when(rate > 5, "warning")
     return g.select(C("w.start").alias("window_start"), C("w.end").alias("window_end"), "requests",
-                    "error_requests", rate.alias("error_rate_pct"), sev.alias("severity")) \
-        .where(C("severity").isNotNull())
+                    "error_requests", rate.alias("error_rate_pct"), sev.alias("severity"))
+
+
+def error_rate_windows_of(r: DataFrame) -> DataFrame:
+    """The 24-hour windows with an error rate above 5 %."""
+    return request_windows_of(r).where(C("severity").isNotNull())
 
 
 def run_error_rate_monitor(stream: DataFrame, root: str, checkpoint: str) -> DataFrame:
-    """Stream the access log into sliding-window error alerts; returns them."""
+    """Stream the access log into sliding-window error alerts; returns them.
+
+    The table holds all windows, calm ones too: an alert that later requests
+    withdraw is so replaced with its date."""
     def recompute(landed: DataFrame, days: DataFrame) -> DataFrame:
-        out = error_rate_windows_of(landed).withColumn("d", utc_date(C("window_start")))
+        out = request_windows_of(landed).withColumn("d", utc_date(C("window_start")))
         return out.join(F.broadcast(days), on="d")
 
     # a window starting on day d holds requests of d and d + 1
     handler = land_and_recompute(root, "landing/requests_monitor", _clean_requests_batch, recompute,
-                                 "error_rate_alerts", "d", lookback_days=1)
+                                 "request_windows", "d", lookback_days=1)
     _run_batches(stream, handler, checkpoint)
-    return stream.sparkSession.read.parquet(sinks.table_location(root, "error_rate_alerts")).drop("d")
+    return stream.sparkSession.read.parquet(sinks.table_location(root, "request_windows")).where("severity IS NOT NULL").drop("d")
 
 
 # ------------------------------------------------------------------ daily event KPIs
@@ -287,14 +299,13 @@ def run_alert_check(stream: DataFrame, root: str, checkpoint: str) -> DataFrame:
     rule set runs on the landed sessions and its rows are appended with the
     batch id (idempotent per batch); returns the alert table."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        landing = sinks.overwrite_table(batch.withColumn("batch_id", F.lit(batch_id)), root,
-                                        "landing/sessions", ["batch_id"])
-        landed = spark.read.parquet(landing).drop("batch_id")
+        # only rows that pass land, so none of the others can move the newest date
+        good = passing(batch, feeds.session_rules()).withColumn("d", C("session_date").cast("date")).withColumn("batch_id", F.lit(batch_id))
+        landing = sinks.overwrite_table(good, root, "landing/sessions", ["d", "batch_id"])
+        landed = batch.sparkSession.read.schema(good.schema).parquet(landing)
+        newest = landed.agg(F.max("d")).first()[0]
         # the checks read the last 8 days before the newest date
-        newest = landed.agg(F.max("session_date").alias("m"))
-        recent = landed.join(F.broadcast(newest), how="cross").where(
-            C("session_date") >= F.date_sub(C("m"), 8)).drop("m")
+        recent = landed.where(C("d") >= F.date_sub(F.lit(newest).cast("date"), 8)).drop("d", "batch_id")
         alerts = threshold_alerts_of(feeds.clean_sessions(recent)).withColumn(
             "batch_id", F.lit(batch_id)).withColumn("checked_at", F.current_timestamp())
         sinks.overwrite_table(alerts, root, "stream_alerts", ["batch_id"])

@@ -276,3 +276,39 @@ def test_daily_event_kpis_restart_equals_batch(spark, sf0001):
     for g, e in zip(got, expect):
         assert g[:5] == e[:5]
         assert (g[5] is None and e[5] is None) or math.isclose(g[5], e[5], rel_tol=1e-9)
+
+
+def arriving(spark, folder, batches, schema):
+    """Write each list of rows (made up for the test) as one delivery, and stream them one by one."""
+    for rows in batches:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+    return jobs.feed_stream(spark, folder, schema)
+
+
+def test_event_that_arrives_hours_late_is_kept_once(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="run-stream-")
+    schema = read_table(spark, sf0001, "web_events").schema
+
+    def beacon(name, hour):
+        known = {"event_id": name, "event_type": "click", "page_url": "/a", "event_timestamp": dt.datetime(2025, 3, 1, hour),
+                 "ingested_at": dt.datetime(2025, 3, 1, hour)}
+        return tuple(known.get(f.name) for f in schema)
+
+    stream = arriving(spark, os.path.join(work, "in"), [[beacon("a", 10)], [beacon("b", 12)], [beacon("c", 5), beacon("a", 10)]], schema)
+    out = jobs.run_events_ingest(stream, os.path.join(work, "t"), os.path.join(work, "ck"))
+    assert sorted(r.event_id for r in out.collect()) == ["a", "b", "c"]
+
+
+def test_error_alert_is_withdrawn_by_later_requests(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="run-stream-")
+    schema = read_table(spark, sf0001, "access_log").schema
+
+    def request(second, status):
+        known = {"log_timestamp": dt.datetime(2025, 3, 1, 9, 0, second), "status_code": status, "url": "/a", "response_size": 10,
+                 "response_time_ms": 5, "ip_address": f"10.0.0.{second}"}
+        return tuple(known.get(f.name) for f in schema)
+
+    folder = os.path.join(work, "in")
+    run = lambda stream: jobs.run_error_rate_monitor(stream, os.path.join(work, "t"), os.path.join(work, "ck")).count()
+    assert run(arriving(spark, folder, [[request(0, 500)]], schema)) == 24
+    assert run(arriving(spark, folder, [[request(s, 200) for s in range(1, 50)]], schema)) == 0
