@@ -103,3 +103,24 @@ def modelled_goals_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     goals = channel_conversions(spark, data_dir).groupBy("source", "medium", "channel").agg(
         F.sum("sessions").alias("total_sessions"), F.sum("goal_completions").alias("goal_completions"), F.sum("revenue").alias("total_revenue"))
     return goals.select("source", "medium", "channel", "total_sessions", "goal_completions", pct(C("goal_completions"), C("total_sessions")).alias("cvr_pct"), "total_revenue")
+
+
+def monthly_churn_of(sessions: DataFrame) -> DataFrame:
+    """Per month, sessions 30 or more days before the newest date, and users who haven't been seen since that month."""
+    whole = F.broadcast(sessions.agg(F.date_sub(F.max("session_date"), 29).alias("active_from"), F.sum("sessions").alias("all_sessions")))  # one row
+    rows = sessions.crossJoin(whole).withColumn("month_start", F.trunc("session_date", "month"))
+    idle = C("session_date") < C("active_from")
+    months = rows.groupBy("month_start").agg(
+        F.sum(F.when(idle, C("sessions"))).alias("potentially_churned_sessions"), F.first("all_sessions").alias("all_sessions"),
+        F.countDistinct("user_pseudo_id").alias("active_users")).where("potentially_churned_sessions IS NOT NULL")
+    last = sessions.where("user_pseudo_id IS NOT NULL").groupBy("user_pseudo_id").agg(F.max("session_date").alias("session_date"))
+    gone = last.crossJoin(whole).where(idle).groupBy(F.trunc("session_date", "month").alias("month_start")).agg(F.count("*").alias("churned_users"))
+    churned = F.coalesce("churned_users", F.lit(0))
+    return months.join(gone, "month_start", "left").select(
+        "month_start", "potentially_churned_sessions", pct(C("potentially_churned_sessions"), C("all_sessions")).alias("churn_proxy_pct"),
+        "active_users", churned.cast("long").alias("churned_users"), pct(churned, C("active_users")).alias("churned_user_pct"))
+
+
+def monthly_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions and users that have not come back for 30 days, per month."""
+    return monthly_churn_of(feeds.sessions(spark, data_dir))

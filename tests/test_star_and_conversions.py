@@ -50,3 +50,10 @@ def test_top_pages_by_submits_and_errors(spark):
     requests = [("/a", 404), ("/a", 200), ("/b", 500), ("/b", 503), ("/c", 500)]
     got = conversions.top_error_rate_pages_of(spark.createDataFrame(requests, "path string, status_code int"), 2).collect()
     assert [tuple(r) for r in got] == [("/b", 2, 0, 2, 2, 100.0), ("/a", 2, 1, 0, 1, 50.0)]
+
+
+def test_monthly_churn(spark):
+    day = lambda m, d: dt.date(2025, m, d)
+    rows = [(day(1, 5), "a", 2), (day(1, 9), "b", 1), (day(2, 1), "b", 1), (day(2, 2), None, 1), (day(3, 2), "a", 4), (day(3, 3), "c", 1)]
+    got = conversions.monthly_churn_of(spark.createDataFrame(rows, "session_date date, user_pseudo_id string, sessions int")).orderBy("month_start").collect()
+    assert [tuple(r) for r in got] == [(day(1, 1), 3, 30.0, 2, 0, 0.0), (day(2, 1), 1, 10.0, 1, 1, 100.0)]
