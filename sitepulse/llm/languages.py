@@ -15,8 +15,8 @@ from sitepulse.llm import arrays, runs, tables
 from sitepulse.llm.page_text import host_of
 from sitepulse.sources.raw import read_table
 
-#: Labelled texts that a model is fitted on, at most about so many.
-SAMPLE_TEXTS = 6000
+#: Different texts of each language that a model is fitted on, at most about so many.
+SAMPLE_TEXTS = 2000
 #: Three letters in a row are one of so many: 26 letters, 37 codes for other bytes, and anything else.
 _GRAMS = 1 << 18
 _LETTERS = np.zeros(256, np.int32)
@@ -55,10 +55,27 @@ def _grams(data: np.ndarray) -> np.ndarray:
 
 
 def fitted(texts: DataFrame) -> Model:
-    """A model from texts (text, language); they are sampled by hash down to a bound."""
-    texts = texts.where("language is not null and text is not null")
-    share = min(1.0, SAMPLE_TEXTS / max(1, texts.count()))
-    sample = texts.where(F.shiftrightunsigned(F.xxhash64("text"), 32) < int(share * (1 << 32)))
+    """A model from texts (text, language).
+
+    Of each language, the different texts with the smallest hashes are taken, up
+    to a bound, so that a rare language is in the model however many other texts
+    there are, and a text counts once however often it occurs.
+    """
+    texts = texts.where("language is not null and text is not null").select("language", "text", F.xxhash64("text").alias("hash"))
+    below = texts.groupBy("language").agg((F.lit(float(SAMPLE_TEXTS << 32)) / F.approx_count_distinct("hash")).alias("below"))
+    drawn = texts.join(F.broadcast(below), "language").where(F.shiftrightunsigned("hash", 32) < F.col("below")).select("language", "text", "hash")
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Drop a task's repeats here, so that few of a common text's copies are sorted and sent."""
+        seen = set()
+        for batch in batches:
+            new = []
+            for key in zip(batch.column("language").to_pylist(), batch.column("hash").to_pylist(), strict=True):
+                new.append(key not in seen)
+                seen.add(key)
+            yield batch.filter(pa.array(new, pa.bool_()))
+
+    sample = drawn.mapInArrow(first, drawn.schema).dropDuplicates(["language", "hash"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -26,6 +26,17 @@ def test_origin_decides_where_letters_do_not(spark):
     assert [got[i].recognised for i in range(200, 206)] == [True, True, True, False, False, False]
 
 
+def test_rare_languages_are_in_the_model(spark):
+    """Made-up texts: one language has three of 60,003, another one text 30,000 times."""
+    many = spark.range(30000).selectExpr("concat('common words ', id) text", "'aa' language")
+    copies = spark.range(30000).selectExpr("'copied again' text", "'bb' language")
+    rare = spark.createDataFrame([(f"żółty {x} źdźbło", "cc") for x in ("jeden", "dwa", "trzy")], "text string, language string")
+    model = fitted(many.union(copies).union(rare))
+    assert model.languages == ["aa", "bb", "cc", "und"]
+    rows = spark.createDataFrame([("źdźbło żółty",)], "text string")
+    assert [r.language for r in with_language(rows, model, F.col("text"), F.lit("cc"), F.lit(None).cast("string")).collect()] == ["cc"]
+
+
 def test_empty_table(spark):
     model = fitted(spark.createDataFrame([("one", "en")], "text string, language string"))
     none = spark.createDataFrame([], "text string")
