@@ -27,6 +27,8 @@ _LETTERS[128:] = 27 + np.arange(128) % 37
 UNKNOWN = "und"
 #: Neighbouring grams say much the same, so each counts for less than one.
 _WEIGHT = 0.3
+#: How much better than any language "none of them" must fit: a few letters can't show it, so origin decides there.
+_DOUBT = 30.0
 #: Rows that the prior of a wider group (site for a host, everything for a site) counts for.
 _PRIOR_ROWS = 10.0
 
@@ -41,17 +43,23 @@ class Model:
     def fits(self, column) -> tuple[np.ndarray, np.ndarray]:
         """Log likelihood of each text (rows) in each language (columns), and its number of grams."""
         data, offsets = arrays.flat_text(column)
-        grams, ends = _grams(data), np.maximum(offsets[1:] - 2, offsets[:-1])
+        grams = _grams(data, offsets)
         fits = []
         for weights in [*self.weights, (np.arange(_GRAMS) > 0).astype(np.float32)]:
-            sums = np.concatenate([[0.0], np.cumsum(weights[grams], dtype=np.float64), [0.0, 0.0]])
-            fits.append(sums[ends] - sums[offsets[:-1]])
+            sums = np.concatenate([[0.0], np.cumsum(weights[grams], dtype=np.float64)])
+            fits.append(sums[offsets[1:]] - sums[offsets[:-1]])
+        fits[-2] -= _DOUBT
         return np.stack(fits[:-1], 1), fits[-1]
 
 
-def _grams(data: np.ndarray) -> np.ndarray:
+def _grams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each byte with the ones before and after it, as if every text stood between spaces."""
     codes = _LETTERS[data]
-    return codes[:-2] << 12 | codes[1:-1] << 6 | codes[2:] if len(codes) > 2 else codes[:0]
+    before, after = np.zeros_like(codes), np.zeros_like(codes)
+    before[1:], after[:-1] = codes[:-1], codes[1:]
+    edges = offsets[(offsets > 0) & (offsets < len(codes))]
+    before[edges] = after[edges - 1] = 0
+    return before << 12 | codes << 6 | after
 
 
 def fitted(texts: DataFrame) -> Model:
@@ -81,8 +89,7 @@ def fitted(texts: DataFrame) -> Model:
         for batch in batches:
             languages = np.array(batch.column("language").to_pylist())
             for language in np.unique(languages):
-                data, _ = arrays.flat_text(batch.column("text").filter(pa.array(languages == language)))
-                grams, times = np.unique(_grams(data), return_counts=True)
+                grams, times = np.unique(_grams(*arrays.flat_text(batch.column("text").filter(pa.array(languages == language)))), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array([str(language)] * len(grams)), pa.array(grams.astype(np.int64)), pa.array(times)], ["language", "gram", "times"])
 
     rows = sample.select("language", "text").mapInArrow(count, "language string, gram long, times long").where("gram > 0").groupBy("language", "gram").agg(F.sum("times").alias("times"))

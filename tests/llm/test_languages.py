@@ -26,6 +26,15 @@ def test_origin_decides_where_letters_do_not(spark):
     assert [got[i].recognised for i in range(200, 206)] == [True, True, True, False, False, False]
 
 
+def test_a_single_letter_is_a_letter(spark):
+    """Made-up texts of one or two letters: their origin decides."""
+    model = fitted(spark.createDataFrame([("alpha gamma", "aa"), ("beta gamma", "bb")] * 20, "text string, language string"))
+    rows = [(i, "alpha gamma alpha", "aa") for i in range(30)] + [(100 + i, "beta gamma beta", "bb") for i in range(30)]
+    rows += [(200, "A.", "aa"), (201, "g", "bb"), (202, "", "aa"), (203, "Qx", "bb"), (204, "1.", "aa")]
+    got = {r.id: r for r in with_language(spark.createDataFrame(rows, "id long, text string, declared string"), model, F.col("text"), F.col("declared"), F.lit("a.example")).collect()}
+    assert [got[i].language for i in range(200, 205)] == ["aa", "bb", "und", "bb", "und"]
+
+
 def test_rare_languages_are_in_the_model(spark):
     """Made-up texts: one language has three of 60,003, another one text 30,000 times."""
     many = spark.range(30000).selectExpr("concat('common words ', id) text", "'aa' language")
