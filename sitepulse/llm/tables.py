@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from sitepulse.session import checkpoint_root, new_run_id
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Write a result beside the checkpoints and read it again.
+def stored(df: DataFrame, *by: str) -> DataFrame:
+    """Write a result beside the checkpoints, in one folder per value of ``by``, and read it again.
 
     Unlike after a checkpoint, Spark knows the size of what it reads and picks
     joins by it.
     """
     path = f"{checkpoint_root(df.sparkSession)}/tables/{new_run_id()}"
-    df.write.parquet(path)
+    df.write.partitionBy(*by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
