@@ -361,10 +361,11 @@ def entry_to_conversion_flow_of(e: DataFrame, limit: int | None = 25) -> DataFra
     s = e.where(C("session_id").isNotNull())
     entry = s.groupBy("session_id").agg(
         F.min_by("path", F.struct("event_timestamp", "event_id")).alias("entry_path"))
-    submits = s.where(is_type("form_submit")).select("session_id", C("path").alias("conversion_path"))
+    # One row per session and page before the join, so a session with very many events stays small.
+    submits = s.where(is_type("form_submit")).groupBy("session_id", C("path").alias("conversion_path")).agg(F.count(F.lit(1)).alias("submits"))
     j = submits.join(entry, on="session_id")
     g = j.groupBy("entry_path", "conversion_path").agg(
-        F.count(F.lit(1)).alias("conversions"), F.countDistinct("session_id").alias("sessions"))
+        F.sum("submits").alias("conversions"), F.count(F.lit(1)).alias("sessions"))
     g = g.orderBy(C("conversions").desc(), "entry_path", "conversion_path")
     return g if limit is None else g.limit(limit)
 
@@ -390,18 +391,20 @@ GROUP BY 1, 2 ORDER BY conversions DESC, entry_path, conversion_path LIMIT 25
 def pages_before_first_submit_of(e: DataFrame) -> DataFrame:
     """Pageviews before the first form submit per converting session, by device.
 
-    The first submit time and the session's device are one aggregate per
-    session (combined map-side); pageviews are then counted against it with
-    a join on session_id, which adaptive execution splits when one session
-    holds a large share of the events.
+    Pageviews are counted per session and hour. Earlier hours than that of the
+    first submit count whole; only its own hour is compared row by row, so a
+    session with a large share of all events is spread over its hours.
     """
     s = e.where(C("session_id").isNotNull())
     first = s.groupBy("session_id").agg(
         F.expr("min(CASE WHEN event_type = 'form_submit' THEN event_timestamp END) AS _first"),
-        F.expr("max(device_type) AS device_type")).where("_first IS NOT NULL")
-    pv = s.where(is_type("pageview")).select("session_id", C("event_timestamp").alias("_ts"))
-    before = pv.join(first.select("session_id", "_first"), on="session_id").where("_ts < _first") \
-        .groupBy("session_id").agg(F.expr("count(1) AS pages_before"))
+        F.expr("min(device_type) AS device_type")).where("_first IS NOT NULL")
+    hour = F.date_trunc("hour", C("event_timestamp")).alias("_hour")
+    pv = s.where(is_type("pageview")).select("session_id", hour, "event_timestamp")
+    submit = first.select("session_id", "_first", F.date_trunc("hour", C("_first")).alias("_first_hour"))
+    whole = pv.groupBy("session_id", "_hour").agg(F.count(F.lit(1)).alias("n")).join(submit, "session_id").where("_hour < _first_hour").select("session_id", "n")
+    last = pv.join(submit.withColumnRenamed("_first_hour", "_hour"), ["session_id", "_hour"]).where("event_timestamp < _first").select("session_id", F.lit(1).cast("long").alias("n"))
+    before = whole.union(last).groupBy("session_id").agg(F.sum("n").alias("pages_before"))
     per = first.join(before, on="session_id", how="left").selectExpr(
         "session_id", "device_type", "coalesce(pages_before, 0) AS pages_before")
     return per.groupBy("device_type").agg(
@@ -421,7 +424,7 @@ WITH {EVENTS_SQL},
 f AS (SELECT session_id, min(event_timestamp) AS t FROM events
       WHERE event_type = 'form_submit' AND session_id IS NOT NULL GROUP BY session_id),
 per AS (SELECT f.session_id, count(*) FILTER (WHERE e.event_type = 'pageview' AND e.event_timestamp < f.t) AS pb,
-               max(e.device_type) AS device_type
+               min(e.device_type) AS device_type
         FROM f JOIN events e ON e.session_id = f.session_id GROUP BY f.session_id)
 SELECT device_type, count(*) AS converting_sessions, avg(pb) AS avg_pages_before,
        quantile_cont(pb, 0.5) AS median_pages_before, quantile_cont(pb, 0.9) AS p90_pages_before

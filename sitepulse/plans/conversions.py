@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from sitepulse.functions.calendar import utc_date
 from sitepulse.functions.metrics import count_when, pct
 from sitepulse.functions.urls import url_path
 from sitepulse.plans import feeds
@@ -80,9 +82,11 @@ def top_converting_pages_of(events: DataFrame) -> DataFrame:
     return ranked[0].union(ranked[1])
 
 
-def top_converting_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pages that turn visits into form submissions."""
-    return top_converting_pages_of(feeds.events(spark, data_dir))
+def top_converting_pages(spark: SparkSession, data_dir: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Pages that turn visits into form submissions, on UTC dates from ``start`` to ``end``."""
+    day = utc_date(C("event_timestamp"))
+    within = (day >= F.lit(start) if start else F.lit(True)) & (day <= F.lit(end) if end else F.lit(True))
+    return top_converting_pages_of(feeds.events(spark, data_dir).where(within))
 
 
 def top_error_rate_pages_of(requests: DataFrame, least: int = 50) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from sitepulse.functions.calendar import utc_date
 from sitepulse.functions.metrics import pct
+from sitepulse.operators.selection import exact_quantiles
 from sitepulse.sources.raw import EXPECTED_COLUMNS, read_table
 
 C = F.col
@@ -64,12 +65,8 @@ def default_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def _table_check_rows(df: DataFrame, table: str, as_of: DataFrame) -> DataFrame:
     expected = EXPECTED_COLUMNS[table]
     missing = len([c for c in expected if c not in df.columns])
-    time_cols = [f.name for f in df.schema.fields
-                 if isinstance(f.dataType, (T.DateType, T.TimestampType, T.TimestampNTZType))]
-    lo = F.lit(EARLIEST_DATE).cast("date")
-    out_of_range = reduce(lambda a, b: a | b, [
-        C(c).isNotNull() & ((F.to_date(C(c)) < lo) | (C(c) > C("as_of"))) for c in time_cols
-    ], F.lit(False))
+    time = C(TIME_COLUMN[table])
+    out_of_range = time.isNotNull() & ((F.to_date(time) < F.lit(EARLIEST_DATE).cast("date")) | (time > C("as_of")))
     nn = NOT_NULL_COLUMN[table]
     stats = df.crossJoin(F.broadcast(as_of)).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(out_of_range).alias("bad_dates"),
@@ -88,7 +85,7 @@ def _table_check_rows(df: DataFrame, table: str, as_of: DataFrame) -> DataFrame:
 
     return _rows(one, [
         row("columns_exist", F.lit(missing == 0), F.lit(missing)),
-        row("min_rows", C("n") >= 1, C("n")),
+        row("min_rows", C("n") >= 1, (C("n") == 0).cast("int")),
         row("date_range", C("bad_dates") == 0, C("bad_dates")),
         row("not_null", C("nulls") == 0, C("nulls")),
         row("no_duplicate_keys", C("dups") == 0, C("dups")),
@@ -154,12 +151,15 @@ def column_profile_of(df: DataFrame) -> DataFrame:
     """Profile of every column: type, nulls, distinct values, statistics,
     1.5-IQR outliers and an overall quality score.
 
-    Pass 1 is one wide aggregate (counts, moments, exact quartiles); distinct
-    counts come from (column, value) pairs de-duplicated with map-side
-    combining; pass 2 counts values outside the fences.
+    Quartiles are found by counting in value ranges, so no task holds a column.
+    Then one wide aggregate gives counts and moments, and another the values
+    outside the fences; distinct counts come from (column, value) pairs
+    de-duplicated with map-side combining.
     """
     fields = df.schema.fields
     numeric = [f.name for f in fields if isinstance(f.dataType, NUMERIC)]
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), C(c).cast("double").alias("value")) for c in numeric])) if numeric else None
+    quartiles = exact_quantiles(df.select(values.alias("v")).select("v.*"), "column", "value", [0.25, 0.5, 0.75]) if numeric else {}
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(fields):
         aggs.append(F.count(C(f.name)).alias(f"nn_{i}"))
@@ -167,7 +167,7 @@ def column_profile_of(df: DataFrame) -> DataFrame:
             x = C(f.name).cast("double")
             aggs += [F.avg(x).alias(f"mean_{i}"), F.stddev_samp(x).alias(f"std_{i}"),
                      F.min(x).alias(f"min_{i}"), F.max(x).alias(f"max_{i}"),
-                     F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q_{i}")]
+                     F.array(*[F.lit(q).cast("double") for q in quartiles.get(f.name, [None] * 3)]).alias(f"q_{i}")]
     stats = df.agg(*aggs)
     pairs = df.select(F.explode(F.array(*[
         F.struct(F.lit(f.name).alias("c"), C(f.name).cast("string").alias("v")) for f in fields
@@ -361,7 +361,7 @@ def _checks_sql(table: str, time_cols: list[str], not_null: str, dup_sql: str) -
                       for c in time_cols)
     return f"""
 SELECT '{table}' AS table_name, 'columns_exist' AS "check", true AS passed, '0' AS detail
-UNION ALL SELECT '{table}', 'min_rows', count(*) >= 1, count(*)::VARCHAR FROM {table}
+UNION ALL SELECT '{table}', 'min_rows', count(*) >= 1, (count(*) = 0)::INT::VARCHAR FROM {table}
 UNION ALL SELECT '{table}', 'date_range', count(*) FILTER (WHERE {bad}) = 0,
                  (count(*) FILTER (WHERE {bad}))::VARCHAR FROM {table}, a
 UNION ALL SELECT '{table}', 'not_null', count(*) FILTER (WHERE {not_null} IS NULL) = 0,
@@ -371,10 +371,10 @@ UNION ALL SELECT '{table}', 'no_duplicate_keys', n = 0, n::VARCHAR FROM ({dup_sq
 
 TABLE_CHECKS_SQL = "WITH a AS (SELECT max(t) AS as_of FROM (SELECT max(ingested_at) AS t FROM web_sessions " \
     "UNION ALL SELECT max(ingested_at) FROM web_events)),\nc AS (" + "\nUNION ALL".join([
-        _checks_sql("web_sessions", ["session_date", "ingested_at"], "session_date",
+        _checks_sql("web_sessions", ["session_date"], "session_date",
                     "SELECT count(*) AS n FROM (SELECT session_id FROM web_sessions WHERE session_id IS NOT NULL "
                     "GROUP BY session_id HAVING count(*) > 1)"),
-        _checks_sql("web_events", ["event_timestamp", "ingested_at"], "event_timestamp",
+        _checks_sql("web_events", ["event_timestamp"], "event_timestamp",
                     "SELECT count(*) AS n FROM (SELECT event_id FROM (SELECT DISTINCT * FROM web_events) "
                     "WHERE event_id IS NOT NULL GROUP BY event_id HAVING count(*) > 1)"),
         _checks_sql("access_log", ["log_timestamp"], "log_timestamp", "SELECT 0 AS n"),

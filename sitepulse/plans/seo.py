@@ -539,3 +539,41 @@ def seo_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule-based SEO findings with priority and up to five affected URLs."""
     return seo_recommendations_of(crawls(spark, data_dir))
 
+
+
+# ------------------------------------------------------------------ page types
+
+#: Patterns on a page's path (lower case, '/' at its end) and the type they stand for; the first that fits counts.
+PAGE_TYPE_RULES = [("/blog/", "blog"), ("/products?/", "product"), ("/pricing/", "pricing"), ("/contact/", "contact"), ("/about/", "about"), ("^/$", "landing")]
+
+
+def page_type_performance_of(latest: DataFrame, s: DataFrame, rules: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Size, speed, search visits and bounces of pages, by type and by first path segment."""
+    key = F.regexp_replace(F.concat(F.lower(F.expr(url_path_sql("url"))), F.lit("/")), "/+$", "/")
+    kind = F.coalesce(*[F.when(key.rlike(pattern), F.lit(name)) for pattern, name in (PAGE_TYPE_RULES if rules is None else rules)], F.lit("other"))
+    section = F.coalesce(F.nullif(F.split_part(key, F.lit("/"), F.lit(2)), F.lit("")), F.lit("home"))
+    groups = F.explode(F.array(*[F.struct(F.lit(name).alias("grouping"), value.alias("value")) for name, value in (("page_type", kind), ("section", section))]))
+    pages = with_organic(latest, s).select(groups.alias("by"), "*")
+    bounced = F.coalesce(F.try_divide(C("organic_bounces") * 100.0, C("organic_sessions")), F.lit(0.0))
+    return pages.groupBy("by.grouping", "by.value").agg(
+        F.count("*").alias("pages"), F.avg(F.when(C("word_count").isNotNull(), F.greatest("word_count", F.lit(0)))).alias("avg_word_count"), F.avg("load_time_ms").alias("avg_load_ms"),
+        F.avg("page_size_kb").alias("avg_size_kb"), F.avg("images_count").alias("avg_images"), F.avg("organic_sessions").alias("avg_organic_sessions"), F.avg(bounced).alias("avg_bounce_rate_pct"))
+
+
+def page_type_performance(spark: SparkSession, data_dir: str, rules: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Kinds of pages compared, by ordered rules on their path and by site section."""
+    return page_type_performance_of(crawls(spark, data_dir, only_ok=True), sessions(spark, data_dir), rules)
+
+
+_TYPE_SQL = "CASE " + " ".join(f"WHEN regexp_matches(key, '{pattern}') THEN '{name}'" for pattern, name in PAGE_TYPE_RULES) + " ELSE 'other' END"
+PAGE_TYPE_PERFORMANCE_SQL = f"""
+WITH {SESSIONS_SQL}, {latest_crawls_sql(only_ok=True)}, {ORGANIC_BY_PATH_SQL},
+p AS (SELECT crawls.*, coalesce(organic_sessions, 0) AS visits, coalesce(100.0 * organic_bounces / nullif(organic_sessions, 0), 0) AS bounced,
+             regexp_replace(lower({sql_url_path('url')}) || '/', '/+$', '/') AS key
+      FROM crawls LEFT JOIN organic ON {sql_url_path('crawls.url')} = organic.page_path),
+g AS (SELECT 'page_type' AS grouping, {_TYPE_SQL} AS value, * FROM p
+      UNION ALL SELECT 'section', coalesce(nullif(split_part(key, '/', 2), ''), 'home'), * FROM p)
+SELECT grouping, value, count(*) AS pages, avg(greatest(word_count, 0)) FILTER (WHERE word_count IS NOT NULL) AS avg_word_count, avg(load_time_ms) AS avg_load_ms,
+       avg(page_size_kb) AS avg_size_kb, avg(images_count) AS avg_images, avg(visits) AS avg_organic_sessions, avg(bounced) AS avg_bounce_rate_pct
+FROM g GROUP BY 1, 2
+"""
