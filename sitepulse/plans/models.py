@@ -92,6 +92,10 @@ def path_lengths(x: np.ndarray, tree: pd.DataFrame) -> np.ndarray:
     return depth + leaf_extra[node]
 
 
+#: Hashes are drawn from a range this wide, so that a share of one in a trillion rows can be told from none.
+_SAMPLE_RANGE = 1 << 60
+
+
 def isolation_forest(df: DataFrame, key: list[str], features: list[str], n_trees: int = 100,
                      sample_size: int = 256, contamination: float = 0.05,
                      seed: int = 42) -> DataFrame:
@@ -110,11 +114,11 @@ def isolation_forest(df: DataFrame, key: list[str], features: list[str], n_trees
     if n == 0:
         return rows.select(*key, F.lit(None).cast("double").alias("anomaly_score"))
     psi = min(sample_size, n)
-    threshold = int(psi / n * 1_000_000)
+    threshold = psi * _SAMPLE_RANGE // n
     max_depth = int(math.ceil(math.log2(max(psi, 2))))
     k = F.xxhash64(*[C(c) for c in key])
     trees_of_row = F.filter(F.sequence(F.lit(0), F.lit(n_trees - 1)),
-                            lambda t: F.pmod(F.xxhash64(k, t, F.lit(seed)), F.lit(1_000_000)) < threshold)
+                            lambda t: F.pmod(F.xxhash64(k, t, F.lit(seed)), F.lit(_SAMPLE_RANGE)) < threshold)
     samples = rows.select(F.explode(trees_of_row).alias("tree_id"), *features).withColumn(
         "tree_id", C("tree_id").cast("long"))
 

@@ -1,10 +1,12 @@
 """Star schema: date and page dimensions, session and event facts, the
 materialised daily summary, and the daily load that runs every job in order.
 
-Page ids are a 64-bit hash of the page path, so they are stable across runs
-and the fact builds attach them without joining the page dimension (no
-shuffle of the large fact inputs). Date keys are yyyymmdd integers, kept only
-when the date lies inside the date dimension's range.
+Reports that are built straight from the feeds use a 64-bit hash of the page
+path as its id, which needs no lookup. The stored tables of the daily load use
+dense keys from a key table instead: they never change and can't collide, and a
+fact whose page isn't in the dimension has none. Date keys are yyyymmdd
+integers, null before the first date of the date dimension, which always reaches
+to the end of the latest loaded year.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from sitepulse.functions.calendar import date_id, day_name, iso_dow, month_name, utc_date
 from sitepulse.functions.metrics import count_when, pct
 from sitepulse.functions.urls import path_section, url_path
+from sitepulse.operators.keys import with_new_keys
 from sitepulse.plans import feeds
 from sitepulse.plans.loads import events_rows, sessions_rows
 from sitepulse.session import cut_lineage, new_run_id, warehouse_root
@@ -28,7 +31,7 @@ from sitepulse.sources.raw import read_table
 
 C = F.col
 
-# The date dimension reaches from here to the end of the current year.
+# First day of the date dimension.
 DATE_DIMENSION_START = dt.date(2023, 1, 1)
 
 
@@ -52,11 +55,9 @@ def date_dimension(spark: SparkSession, start: dt.date = DATE_DIMENSION_START,
         (F.last_day(d) == d).alias("is_month_end"))
 
 
-def dim_date_key(d: Column, start: dt.date = DATE_DIMENSION_START,
-                 end: dt.date | None = None) -> Column:
+def dim_date_key(d: Column, start: dt.date = DATE_DIMENSION_START) -> Column:
     """yyyymmdd key when the date is inside the date dimension, else null."""
-    end = end or date_dimension_end()
-    return F.when(d.between(F.lit(start), F.lit(end)), date_id(d))
+    return F.when(d >= F.lit(start), date_id(d))
 
 
 def page_id(path: Column) -> Column:
@@ -130,14 +131,20 @@ def build_page_dimension(spark: SparkSession, data_dir: str, as_of=None) -> Data
 
 # ------------------------------------------------------------------ facts
 
-def session_facts_of(loaded: DataFrame) -> DataFrame:
+def _with_page(rows: DataFrame, path: Column, pages: DataFrame | None) -> DataFrame:
+    """Add ``page_id``: the hash of the path or, given a page dimension, its key there."""
+    if pages is None:
+        return rows.withColumn("page_id", F.when(path.isNotNull(), page_id(path)))
+    return rows.withColumn("url_path", path).join(pages.select("url_path", "page_id"), "url_path", "left").drop("url_path")
+
+
+def session_facts_of(loaded: DataFrame, pages: DataFrame | None = None) -> DataFrame:
     """Session fact rows from loaded sessions (one per loaded row)."""
     key = F.monotonically_increasing_id()  # fixed when the table is written; rows may repeat in every column
-    landing = url_path(C("landing_page"))
-    return loaded.select(
+    return _with_page(loaded, url_path(C("landing_page")), pages).select(
         key.alias("session_key"), "session_id", "user_pseudo_id",
         dim_date_key(C("session_date")).alias("date_id"),
-        F.when(landing.isNotNull(), page_id(landing)).alias("page_id"),
+        "page_id",
         "channel_grouping", "source", "medium", "campaign", "country", "device_category",
         (C("new_users") > 0).alias("is_new_user"), "pageviews", "session_duration_s",
         C("bounce").alias("bounced"), "conversions", "revenue")
@@ -148,13 +155,12 @@ def build_session_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return session_facts_of(sessions_rows(read_table(spark, data_dir, "web_sessions")))
 
 
-def event_facts_of(loaded: DataFrame) -> DataFrame:
+def event_facts_of(loaded: DataFrame, pages: DataFrame | None = None) -> DataFrame:
     """Event fact rows from loaded events (one per event)."""
-    path = url_path(C("page_url"))
-    return loaded.select(
+    return _with_page(loaded, url_path(C("page_url")), pages).select(
         F.xxhash64(F.lit("event"), C("event_id")).alias("event_key"), "event_time",
         dim_date_key(utc_date(C("event_time"))).alias("date_id"), "session_id", "user_pseudo_id",
-        F.when(path.isNotNull(), page_id(path)).alias("page_id"), "event_name", "scroll_depth_pct",
+        "page_id", "event_name", "scroll_depth_pct",
         "event_value", "device_category")
 
 
@@ -242,6 +248,7 @@ DAILY_STEPS = [
 ]
 # Steps each step needs to have succeeded first.
 STEP_DEPENDS = {
+    "build_date_dimension": ["load_sessions", "load_events"],
     "build_page_dimension": ["upsert_page_crawls"],
     "build_session_facts": ["load_sessions", "build_date_dimension", "build_page_dimension"],
     "build_event_facts": ["load_events", "build_date_dimension", "build_page_dimension"],
@@ -323,21 +330,35 @@ def run_daily_load(spark: SparkSession, data_dir: str, mode: str = "full", since
     def upsert_crawls() -> int:
         return loads.run_crawl_upsert(spark, data_dir, root, run_id=run_id).rows_written
 
+    def stored(table: str) -> DataFrame:
+        rows = sinks.read_existing(spark, root, table)
+        if rows is None:
+            raise LookupError(f"{table} has not been loaded yet")
+        return rows
+
     def date_dim() -> int:
-        dim = cut_lineage(date_dimension(spark))
-        sinks.overwrite_table(dim, root, "dim_dates")
-        return dim.count()
+        last = stored("sessions").agg(F.max("session_date").alias("day")).union(stored("events").agg(F.max("event_date"))).agg(F.max("day")).first()[0]
+        dim, existing = date_dimension(spark, end=(last or DATE_DIMENSION_START).replace(month=12, day=31)), sinks.read_existing(spark, root, "dim_dates")
+        if existing is not None:
+            dim = dim.join(existing.select("date_id"), "date_id", "left_anti")
+        dim = cut_lineage(dim)
+        if existing is None or dim.count():
+            sinks.replace_table(dim if existing is None else existing.unionByName(dim), root, "dim_dates")
+        return stored("dim_dates").count()
 
     def page_dim() -> int:
         new = cut_lineage(build_page_dimension(spark, data_dir))
+        keys = cut_lineage(with_new_keys(new.select(C("url").alias("name")), sinks.read_existing(spark, root, "page_keys")))
+        sinks.replace_table(keys, root, "page_keys")
+        new = new.drop("page_id").join(keys.select(C("name").alias("url"), C("key").alias("page_id")), "url")
         existing = sinks.read_existing(spark, root, "dim_pages")
-        merged = new if existing is None else cut_lineage(merge_page_dimension(existing, new))
-        sinks.overwrite_table(merged, root, "dim_pages")
+        merged = new if existing is None else merge_page_dimension(existing, new)
+        sinks.replace_table(merged, root, "dim_pages")
         return new.count()
 
-    def facts(build, table: str, keys: list[str]) -> int:
-        rows = cut_lineage(build(spark, data_dir))
-        sinks.overwrite_table(rows, root, table)
+    def facts(build, source: str, table: str, keys: list[str]) -> int:
+        sinks.replace_table(build(stored(source), stored("dim_pages")), root, table)
+        rows = stored(table)
         checks = foreign_key_null_rates(rows, keys).withColumn("fact_table", F.lit(table)) \
             .withColumn("run_id", F.lit(run_id)).withColumn("run_time", F.current_timestamp())
         sinks.append_table(checks, root, "fk_checks")
@@ -360,8 +381,7 @@ def run_daily_load(spark: SparkSession, data_dir: str, mode: str = "full", since
 
     def summary() -> int:
         rows = cut_lineage(refresh_daily_summary(spark, data_dir))
-        sinks.overwrite_table(rows.withColumn("summary_date", C("report_date")), root,
-                              "daily_summary", ["summary_date"])
+        sinks.replace_table(rows.withColumn("summary_date", C("report_date")), root, "daily_summary", ["summary_date"])
         return rows.count()
 
     steps = {
@@ -371,8 +391,8 @@ def run_daily_load(spark: SparkSession, data_dir: str, mode: str = "full", since
         "upsert_page_crawls": upsert_crawls,
         "build_date_dimension": date_dim,
         "build_page_dimension": page_dim,
-        "build_session_facts": lambda: facts(build_session_facts, "fct_sessions", ["date_id", "page_id"]),
-        "build_event_facts": lambda: facts(build_event_facts, "fct_events", ["date_id", "page_id"]),
+        "build_session_facts": lambda: facts(session_facts_of, "sessions", "fct_sessions", ["date_id", "page_id"]),
+        "build_event_facts": lambda: facts(event_facts_of, "events", "fct_events", ["date_id", "page_id"]),
         "table_checks": checks,
         "threshold_alerts": alert_rows,
         "refresh_daily_summary": summary,
