@@ -37,7 +37,8 @@ _FAN = 16
 _WRONG = 65535
 _ID = ["doc", "twin", "copy"]
 _KEYS = "doc long, twin long, copy int"
-_CLOSED = f"{_KEYS}, place int, slice long, a binary, b binary"
+#: Some runs of groups in one row, each column a packed array.
+_SLICE = {"doc": np.int64, "twin": np.int64, "copy": np.int32, "place": np.int32, "a_sizes": np.int32, "b_sizes": np.int32, "a": np.uint16, "b": np.uint16}
 _FRAGMENT = f"{_KEYS}, part int, place int, open boolean, closes boolean, a binary, b binary, a_tail binary, b_tail binary"
 _SUMS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
@@ -142,6 +143,17 @@ def _raw(ids: np.ndarray) -> bytes:
     return np.asarray(ids).astype(np.uint16).tobytes()
 
 
+def _slice_schema() -> str:
+    return f"slice long, {', '.join(f'{k} binary' for k in _SLICE)}"
+
+
+def _slice(columns: list[np.ndarray]) -> pa.RecordBatch:
+    """One row of packed arrays, named by a hash of their contents."""
+    columns = [arrays.packed(x.astype(kind)) for x, kind in zip(columns, _SLICE.values(), strict=True)]
+    name = xxh3_64_intdigest(b"".join(columns)) >> 1
+    return pa.RecordBatch.from_pylist([{"slice": name, **dict(zip(_SLICE, columns, strict=True))}], schema=pa.schema([("slice", pa.int64()), *((k, pa.binary()) for k in _SLICE)]))
+
+
 def _short(docs: DataFrame, paths: tuple[str, str]) -> DataFrame:
     """Closed groups of texts that are read in one piece."""
 
@@ -150,16 +162,11 @@ def _short(docs: DataFrame, paths: tuple[str, str]) -> DataFrame:
         for batch in batches:
             tokenizers = tokenizers or Tokenizers(*paths)
             for part in arrays.slices(batch, "text"):
-                columns = []
-                for ids, sizes in tokenizers.encode(part.column("text")):
-                    ids = ids.astype(np.uint16)
-                    columns.append(arrays.as_texts(ids.view(np.uint8), 2 * np.concatenate([[0], np.cumsum(sizes)])).cast(pa.binary()))
-                name = xxh3_64_intdigest(ids.tobytes()) >> 1
-                zero = pa.array(np.zeros(part.num_rows, np.int32))
-                yield pa.RecordBatch.from_arrays([*(part.column(k) for k in ("doc", "twin")), zero, zero, pa.array(np.full(part.num_rows, name)), *columns],
-                                                 ["doc", "twin", "copy", "place", "slice", "a", "b"])
+                (a, a_sizes), (b, b_sizes) = tokenizers.encode(part.column("text"))
+                doc, twin = (part.column(k).to_numpy() for k in ("doc", "twin"))
+                yield _slice([doc, twin, np.zeros(len(doc)), np.zeros(len(doc)), a_sizes, b_sizes, a, b])
 
-    return docs.mapInArrow(align, _CLOSED)
+    return docs.mapInArrow(align, _slice_schema())
 
 
 def _fragments(docs: DataFrame, paths: tuple[str, str], chunk: int) -> DataFrame:
@@ -241,11 +248,18 @@ def _long(docs: DataFrame, paths: tuple[str, str], chunk: int) -> DataFrame | No
     closed.append(ends.select(*_ID, F.explode(F.array(start, end)).alias("run")).select(*_ID, "run.*"))
     rows = reduce(DataFrame.unionByName, [x.select(*_ID, "place", "a", "b") for x in closed]).where("a is not null")
     rows = rows.join(unspelled, _ID, "left_anti").unionByName(unspelled.select(*_ID, F.lit(0).alias("place"), F.lit(b"").alias("a"), F.lit(b"").alias("b")))
-    return rows.select(*_ID, "place", F.xxhash64(*_ID, "place").alias("slice"), "a", "b")
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in arrays.slices(batch, "a"):
+                (a, a_first), (b, b_first) = (arrays.flat_text(part.column(k)) for k in ("a", "b"))
+                yield _slice([*(part.column(k).to_numpy() for k in (*_ID, "place")), np.diff(a_first) // 2, np.diff(b_first) // 2, a.view(np.uint16), b.view(np.uint16)])
+
+    return rows.select(*_ID, "place", "a", "b").mapInArrow(pack, _slice_schema())
 
 
 def closed_groups(docs: DataFrame, paths: tuple[str, str], chunk: int) -> DataFrame:
-    """Runs of whole groups (a, b: ids as 16-bit numbers) of all texts, in order of ``place``.
+    """Runs of whole groups of all texts, many to a row; ``place`` orders those of one text.
 
     Texts of up to ``chunk`` bytes are one run, with ``copy`` 0. Longer ones are read
     in chunks; their repeated rows are told apart by ``copy``.
@@ -258,18 +272,13 @@ def closed_groups(docs: DataFrame, paths: tuple[str, str], chunk: int) -> DataFr
     return tables.stored(rows if longer is None else rows.unionByName(longer))
 
 
-def _by_slice(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    name = batch.column("slice").to_numpy()
-    cuts = np.flatnonzero(name[1:] != name[:-1]) + 1
-    for a, b in zip([0, *cuts], [*cuts, len(name)], strict=True):
-        yield batch.slice(a, b - a)
-
-
 class Lined:
-    """The tokens of some runs lined up by the bytes they cover: links, groups, and the runs they belong to."""
+    """The tokens of slices lined up by the bytes they cover: links, groups, and the runs they belong to."""
 
-    def __init__(self, a, b, sizes: list[np.ndarray]):
-        (self.a, a_first), (self.b, b_first) = ((x.view(np.uint16), at // 2) for x, at in map(arrays.flat_text, (a, b)))
+    def __init__(self, slices: pa.Table | pa.RecordBatch, sizes: list[np.ndarray]):
+        self.runs = {k: arrays.unpacked(slices.column(k), kind) for k, kind in _SLICE.items()}
+        self.a, self.b = self.runs["a"], self.runs["b"]
+        a_first, b_first = (np.concatenate([[0], np.cumsum(self.runs[k], dtype=np.int64)]) for k in ("a_sizes", "b_sizes"))
         a_ends, b_ends = np.cumsum(sizes[0][self.a]), np.cumsum(sizes[1][self.b])
         total = int(a_ends[-1]) if len(a_ends) else 0
         marks = np.zeros((2, total + 1), bool)
@@ -310,8 +319,9 @@ def token_groups(docs: DataFrame, a_path: str, b_path: str, chunk: int = 1 << 16
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _by_slice(batch):
-                yield pa.RecordBatch.from_arrays([part.column("doc"), part.column("place"), pa.array(Lined(part.column("a"), part.column("b"), sizes).spelled(), pa.string())], ["doc", "place", "groups"])
+            for i in range(batch.num_rows):
+                lined = Lined(batch.slice(i, 1), sizes)
+                yield pa.RecordBatch.from_arrays([*(pa.array(lined.runs[k]) for k in ("doc", "place")), pa.array(lined.spelled(), pa.string())], ["doc", "place", "groups"])
 
     rows = closed_groups(docs, (a_path, b_path), chunk).mapInArrow(spell, "doc long, place int, groups string")
     return rows.select(_doc_id(), "place", "groups")
@@ -341,9 +351,9 @@ def token_links(docs: DataFrame, a_path: str, b_path: str, chunk: int = 1 << 16)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _by_slice(batch):
-                pairs, times = np.unique(Lined(part.column("a"), part.column("b"), sizes).pairs, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(pairs), part.column("slice")[0].as_py())), pa.array(pairs), pa.array(times)], ["slice", "pair", "times"])
+            for i in range(batch.num_rows):
+                pairs, times = np.unique(Lined(batch.slice(i, 1), sizes).pairs, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(pairs), batch.column("slice")[i].as_py())), pa.array(pairs), pa.array(times)], ["slice", "pair", "times"])
 
     own = tables.stored(closed.mapInArrow(count, "slice long, pair long, times long"))
     counts = tables.stored(own.groupBy("pair").agg(F.sum("times").alias("n")))
@@ -355,12 +365,12 @@ def token_links(docs: DataFrame, a_path: str, b_path: str, chunk: int = 1 << 16)
     def measure(rows: pa.Table, known: pa.Table) -> pa.Table:
         pair, n, best = (known.column(k).to_numpy() for k in ("pair", "n", "best"))
         order = np.argsort(pair)
-        lined = Lined(rows.column("a"), rows.column("b"), sizes)
+        lined = Lined(rows, sizes)
         at = order[np.searchsorted(pair, lined.pairs, sorter=order)]
         numbers = [lined.n_a, lined.n_b, lined.n_groups, lined.sums(np.ones(len(at), np.int64)), lined.sums(best[at].astype(np.int64)), lined.sums(n[at])]
-        groups, copy = lined.spelled(), rows.column("copy").to_pylist()
+        groups, copy = lined.spelled(), lined.runs["copy"].tolist()
         digests = [None if c else x and hashlib.sha256(x.encode()).hexdigest() for x, c in zip(groups, copy, strict=True)]
-        return pa.table([*(rows.column(k) for k in (*_ID, "place")), *map(pa.array, numbers), pa.array(digests, pa.string()), pa.array([x if c else None for x, c in zip(groups, copy, strict=True)], pa.string())],
+        return pa.table([*(pa.array(lined.runs[k]) for k in (*_ID, "place")), *map(pa.array, numbers), pa.array(digests, pa.string()), pa.array([x if c else None for x, c in zip(groups, copy, strict=True)], pa.string())],
                         names=[*_ID, "place", *_SUMS, "groups_sha256", "groups"])
 
     schema = f"{_KEYS}, place int, {', '.join(f'{x} long' for x in _SUMS)}, groups_sha256 string, groups string"
