@@ -6,6 +6,7 @@ byte array with offsets, so no Python object is made per word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +33,18 @@ _BYTE_CODES = np.random.default_rng(20250101).integers(1, 1 << 63, 256, dtype=np
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _powers: dict[str, np.ndarray] = {}
+#: What tasks leave in a worker for the next ones.
+kept: list[dict] = [_powers]
+
+
+def release() -> None:
+    """Free what earlier tasks left in this worker, for tasks that need the room and not the contents."""
+    for found in kept:
+        found.clear()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries keep freed memory, and have this
+    if trim:
+        trim(0)
 
 
 def flat_text(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -11,12 +11,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitepulse.llm import arrays, runs, tables
+from sitepulse.llm import arrays, tables
 from sitepulse.llm.page_text import host_of
 from sitepulse.sources.raw import read_table
 
 #: Different texts of each language that a model is fitted on, at most about so many.
 SAMPLE_TEXTS = 2000
+#: Bytes of text scored at a time; each takes some 30 bytes of memory meanwhile.
+_SCORED_BYTES = 1 << 20
 #: Three letters in a row are one of so many: 26 letters, 37 codes for other bytes, and anything else.
 _GRAMS = 1 << 18
 _LETTERS = np.zeros(256, np.int32)
@@ -151,8 +153,9 @@ def with_language(rows: DataFrame, model: Model, text: Column, declared: Column,
     keys = ["host", "site", "declared", "suffix"]
 
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrays.release()
         for batch in batches:
-            for part in arrays.slices(batch, "text"):
+            for part in arrays.slices(batch, "text", _SCORED_BYTES):
                 fits, grams = model.fits(part.column("text"))
                 own = pa.array(np.array(model.languages)[fits.argmax(1)])
                 yield part.select(keys).append_column("language", own).filter(pa.array(grams > 0)) if isinstance(part, pa.Table) else pa.RecordBatch.from_arrays(
@@ -161,21 +164,24 @@ def with_language(rows: DataFrame, model: Model, text: Column, declared: Column,
     origins = tables.stored(own.select("text", *keys).mapInArrow(best, "host string, site string, declared string, suffix string, language string").groupBy(*keys, "language").agg(F.count("*").alias("n")))
     evidence = tables.stored(_evidence(origins, model.languages))
 
-    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in arrays.slices(pa.Table.from_batches([batch]), "text"):
-                fits, grams = model.fits(part.column("text"))
-                prior = [dict(x) if x else {} for x in part.column("evidence").to_pylist()]
-                score = fits * _WEIGHT + np.array([[x.get(k, 0.0) for k in model.languages] for x in prior]).reshape(fits.shape)
-                chance = np.exp(score - score.max(1, keepdims=True))
-                chance /= chance.sum(1, keepdims=True)
-                top = chance.argmax(1)
-                known = (grams > 0) & (top < len(model.languages) - 1)
-                language = np.where(known, np.array(model.languages)[top], UNKNOWN)
-                yield pa.RecordBatch.from_arrays([part.column("row").combine_chunks(), pa.array(language), pa.array(chance.max(1)), pa.array(known)], ["row", "language", "confidence", "recognised"])
-
-    schema = runs.extended(rows, "language string, confidence double, recognised boolean")
-    return own.join(evidence, keys, "left").select("row", "text", "evidence").mapInArrow(decide, schema).select("row.*", "language", "confidence", "recognised")
+    @F.arrow_udf("struct<language: string, confidence: double, recognised: boolean>")
+    def decide(texts: pa.Array, evidence: pa.Array) -> pa.Array:
+        """Only texts and evidence come here; the rows they belong to stay in Spark."""
+        arrays.release()
+        found = []
+        for part in arrays.slices(pa.table([texts, evidence], ["text", "evidence"]), "text", _SCORED_BYTES):
+            fits, grams = model.fits(part.column("text"))
+            prior = [dict(x) if x else {} for x in part.column("evidence").to_pylist()]
+            score = fits * _WEIGHT + np.array([[x.get(k, 0.0) for k in model.languages] for x in prior]).reshape(fits.shape)
+            chance = np.exp(score - score.max(1, keepdims=True))
+            chance /= chance.sum(1, keepdims=True)
+            top = chance.argmax(1)
+            known = (grams > 0) & (top < len(model.languages) - 1)
+            language = np.where(known, np.array(model.languages)[top], UNKNOWN)
+            found.append(pa.StructArray.from_arrays([pa.array(language, pa.string()), pa.array(chance.max(1)), pa.array(known)], ["language", "confidence", "recognised"]))
+        return pa.concat_arrays(found)
+
+    return own.join(evidence, keys, "left").select("row", decide("text", "evidence").alias("found")).select("row.*", "found.*")
 
 
 def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,10 @@ _BLOCK = 256
 _NEEDED = 1 << 20
 
 
+#: Bytes of text whose shingles a task computes at a time; each takes some 40 bytes of memory meanwhile.
+_SHINGLED_BYTES = 1 << 20
+
+
 def _shingles(column, size: int) -> Iterator[np.ndarray]:
     """Sorted distinct shingle hashes of each text."""
     data, offsets = arrays.flat_text(column)
@@ -43,8 +47,9 @@ def _sketch(hashes: np.ndarray) -> bytes:
 def _signatures(texts: DataFrame, size: int) -> DataFrame:
     """Set size, digest of the whole set and sketch of every text."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrays.release()
         for batch in batches:
-            for part in arrays.slices(batch, "text"):
+            for part in arrays.slices(batch, "text", _SHINGLED_BYTES):
                 sets = list(_shingles(part.column("text"), size))
                 digests = [hashlib.blake2b(x.tobytes(), digest_size=16).digest() for x in sets]
                 yield pa.RecordBatch.from_arrays(
@@ -128,15 +133,15 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, leads: DataFrame, size: int,
     needed[[r.slot for r in wanted.select(slot.alias("slot")).distinct().collect()]] = True
     needed = np.packbits(needed)
 
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = batch.column("slot").to_numpy()
-            yield batch.filter(pa.array(needed[at >> 3] >> (7 - (at & 7)) & 1 == 1)).select(["doc", "twin", "text"])
+    @F.arrow_udf("boolean")
+    def picked(slots: pa.Array) -> pa.Array:
+        at = slots.to_numpy()
+        return pa.array(needed[at >> 3] >> (7 - (at & 7)) & 1 == 1)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             table = pa.Table.from_batches([batch])
-            for part in arrays.slices(table, "text_b"):
+            for part in arrays.slices(table, "text_b", _SHINGLED_BYTES):
                 last, own, keep = None, None, []
                 for a, text, b in zip(part.column("a").to_pylist(), part.column("text_a"), _shingles(part.column("text_b"), size), strict=True):
                     if a != last:
@@ -145,7 +150,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, leads: DataFrame, size: int,
                     keep.append(100 * common >= percent * (len(own) + len(b) - common))
                 yield from part.select(["a", "b"]).filter(pa.array(keep, pa.bool_())).to_batches()
 
-    texts = texts.withColumn("slot", slot).mapInArrow(pick, "doc long, twin long, text string").dropDuplicates(["doc", "twin"])
+    texts = texts.where(picked(slot)).dropDuplicates(["doc", "twin"])
     texts = tables.stored(texts.join(wanted, ["doc", "twin"]).select("id", "text"))
     for side in "ba":
         pairs = pairs.join(texts.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}")), side)

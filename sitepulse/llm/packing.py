@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -14,15 +13,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitepulse.llm import arrays
+from sitepulse.llm.piece_ids import Encoded, PieceIds
 from sitepulse.session import cut_lineage
 from sitepulse.sources.raw import read_table
 
-#: Words whose ids a task keeps for later batches.
-_KEPT_WORDS = 400_000
 #: Pieces of one length that are numbered together.
 _GROUP_ROWS = 1_000_000
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 _workers: dict[str, WordIds] = {}
+arrays.kept.append(_workers)
 
 
 class WordIds:
@@ -40,52 +39,37 @@ class WordIds:
         vocabulary = self.tokenizer.get_vocab()
         self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.clear()
+        self.words = PieceIds(self.learn, 400_000)
 
-    def clear(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids, self.sizes = [np.empty(0, np.int32)], [np.empty(0, np.int32)]
-
-    def _add(self, words: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
-        self.ids.append(ids.astype(np.int32))
-        self.sizes.append(sizes.astype(np.int32))
-
-    def learn(self, words: list[str]) -> None:
-        single, marked = [w for w in words if w.isalpha()], [w for w in words if w[-1] in ",.;:!?" and w[:-1].isalpha()]
+    def learn(self, words: list[str]) -> Encoded:
+        """Ids of words; plain ones, and those with one sign after them, are encoded many at a time."""
+        sizes, parts = np.zeros(len(words), np.int64), []
+        left = np.array([len(w) for w in words]) > 0  # white space alone leaves an empty word
+        single, marked = [i for i, w in enumerate(words) if w.isalpha()], [i for i, w in enumerate(words) if w[-1:] in {*",.;:!?"} and w[:-1].isalpha()]
         for plain, pieces in ((single, 1), (marked, 2)):
             for i in range(0, len(plain), 2000):
                 part = plain[i:i + 2000]
-                ids = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, np.int64)
+                ids = np.array(self.tokenizer.encode(" ".join([words[k] for k in part]), add_special_tokens=False).ids, np.int64)
                 ends = np.flatnonzero(self.closes[ids]) + 1
                 if len(ends) == pieces * len(part):  # a marked token for the letters, one for the sign after them
-                    self._add(part, ids, np.diff(ends[pieces - 1::pieces], prepend=0))
-        rest = [w for w in words if w not in self.known]
+                    sizes[part], left[part] = np.diff(ends[pieces - 1::pieces], prepend=0), False
+                    parts.append((part, ids))
+        rest = np.flatnonzero(left).tolist()
         if rest:
-            ids = [x.ids for x in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)]
-            self._add(rest, np.array([i for x in ids for i in x], np.int64), np.array([len(x) for x in ids]))
+            ids = [x.ids for x in self.tokenizer.encode_batch_fast([words[i] for i in rest], add_special_tokens=False)]
+            sizes[rest] = [len(x) for x in ids]
+            parts.append((rest, np.array([i for x in ids for i in x], np.int64)))
+        flat, first = np.empty(int(sizes.sum()), np.int64), np.cumsum(sizes) - sizes
+        for part, ids in parts:
+            flat[arrays.ranges(first[part], sizes[part])] = ids
+        return [(flat, sizes)]
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, ``end`` after each text, and each text's first place (len + 1)."""
         words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
-        counts = words.value_lengths().to_numpy().astype(np.int64)
-        coded = words.flatten().dictionary_encode()
-        spelled = coded.dictionary.to_pylist()
-        if len(self.known) > _KEPT_WORDS:
-            self.clear()
-        at = np.fromiter(map(self.known.get, spelled, repeat(-1)), np.int64, len(spelled))
-        new = [i for i in np.flatnonzero(at < 0).tolist() if spelled[i]]  # white space alone leaves an empty word
-        self.learn([spelled[i] for i in new])
-        at[new] = [self.known[spelled[i]] for i in new]
-        flat, sizes = np.concatenate(self.ids), np.concatenate(self.sizes)
-        self.ids, self.sizes = [flat], [sizes]
-        bounds = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64), [len(flat)]])
-        first, size = np.where(at < 0, 0, bounds[at]), np.where(at < 0, 0, bounds[at + 1] - bounds[at])
-        codes = coded.indices.to_numpy()
-        stop = np.cumsum(counts)
-        first, size = np.insert(first[codes], stop, len(flat)), np.insert(size[codes], stop, 1)
-        ids = np.append(flat, end)[arrays.ranges(first, size)]
-        return ids, np.concatenate([[0], np.cumsum(size)])[np.concatenate([[0], stop + np.arange(1, len(stop) + 1)])]
+        [(ids, sizes)] = self.words.of(words.flatten())
+        stops = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum(words.value_lengths().to_numpy(), dtype=np.int64)]
+        return np.insert(ids, stops, end), np.concatenate([[0], stops + np.arange(1, len(stops) + 1)])
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, length: int = 4096, end: int = 2) -> DataFrame:

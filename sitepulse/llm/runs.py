@@ -49,7 +49,11 @@ class Windows:
         if not self.words:
             return data, arrays.byte_units(data), offsets, None, None
         starts, ends, first = arrays.word_spans(data, offsets, arrays.SPACED)
-        return data, arrays.span_hashes(arrays.byte_units(data), starts, ends), first, starts, ends
+        units = np.empty(len(starts), np.uint64)
+        for a in range(0, len(starts), 1 << 16):  # equal words have equal hashes, whatever they are hashed with
+            low, high = starts[a:a + (1 << 16)], ends[a:a + (1 << 16)]
+            units[a:a + (1 << 16)] = arrays.span_hashes(arrays.byte_units(data[low[0]:high[-1]]), low - low[0], high - low[0])
+        return data, units, first, starts, ends
 
     def slice_bytes(self) -> int:
         """Text handled at a time: a code for each byte takes more room than one for each word."""
@@ -76,6 +80,7 @@ def common_grams(texts: DataFrame, windows: Windows) -> np.ndarray:
     texts repeats, so the sums stay small.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrays.release()
         for batch in batches:
             for part in arrays.slices(batch, "text", windows.slice_bytes()):
                 _, units, *_ = windows.read(part.column("text"))
@@ -130,6 +135,7 @@ def gathered(texts: DataFrame, windows: Windows, buckets: int, common: np.ndarra
     covered. ``solve`` gets the runs of one bucket and returns the spans found there.
     """
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrays.release()
         schema = pa.schema([("bucket", pa.int64()), *((k, pa.binary()) for k in _NO_RUN),
                             ("doc", pa.int64()), ("twin", pa.int64()), ("start", pa.int32()), ("stop", pa.int32())])
         for batch in batches:
