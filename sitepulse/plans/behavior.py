@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 
 from sitepulse.functions.calendar import iso_dow, utc_date, utc_wall
 from sitepulse.functions.metrics import pct
+from sitepulse.operators.ranking import top_k_per_group
 from sitepulse.plans.feeds import EVENTS_SQL, REQUESTS_SQL, events, requests
 from sitepulse.plans.requests import weekday_hour_grid
 
@@ -531,3 +532,47 @@ SELECT (event_timestamp AT TIME ZONE 'UTC')::DATE AS event_date, event_type, cou
        count(DISTINCT session_id) AS sessions, count(DISTINCT user_id) AS users, sum(event_value) AS total_value
 FROM events GROUP BY 1, 2
 """
+
+# ------------------------------------------------------------------ related pages
+
+def related_pages_of(e: DataFrame, min_shared: int = 5, n: int = 5) -> DataFrame:
+    """The ``n`` pages that share most of their visits with each page.
+
+    Similarity is the share of the visits to either page that see both. Pages with
+    fewer than ``min_shared`` visits can't share so many and go first. Visits that
+    saw the same pages are then one row with their number, so pairs are formed once
+    per set of pages, however many visits have it.
+    """
+    seen = e.where(is_type("pageview") & C("session_id").isNotNull()).select("session_id", "path").distinct()
+    visits = seen.groupBy("path").agg(F.count("*").alias("visits")).where(C("visits") >= min_shared)
+    sets = seen.join(visits.select("path"), "path").groupBy("session_id").agg(F.array_sort(F.collect_list("path")).alias("paths")).where(F.size("paths") > 1)
+    sets = sets.groupBy("paths").agg(F.count("*").alias("times"))
+    first = sets.select("times", "paths", F.posexplode("paths").alias("at", "a"))
+    pairs = first.select("times", "a", F.explode(F.expr("slice(paths, at + 2, size(paths))")).alias("b")).groupBy("a", "b").agg(
+        F.sum("times").alias("shared_sessions")).where(C("shared_sessions") >= min_shared)
+    a, b = (visits.select(C("path").alias(x), C("visits").alias(f"visits_{x}")) for x in "ab")
+    either = C("visits_a") + C("visits_b") - C("shared_sessions")
+    tied = pairs.join(a, "a").join(b, "b").withColumn("similarity", C("shared_sessions") / either)
+    both = F.explode(F.array(F.struct(C("a").alias("path"), C("b").alias("related_path")), F.struct(C("b").alias("path"), C("a").alias("related_path"))))
+    ways = tied.select(both.alias("way"), "shared_sessions", "similarity").select("way.*", "shared_sessions", "similarity")
+    best = top_k_per_group(ways, ["path"], [C("similarity").desc(), C("shared_sessions").desc(), C("related_path")], n)
+    return best.select("path", C("_rank").alias("position"), "related_path", "shared_sessions", "similarity")
+
+
+def related_pages(spark: SparkSession, data_dir: str, min_shared: int = 5) -> DataFrame:
+    """Pages to offer next to each page, by the visits they share."""
+    return related_pages_of(events(spark, data_dir), min_shared)
+
+
+RELATED_PAGES_SQL = f"""
+WITH {EVENTS_SQL},
+v AS (SELECT DISTINCT session_id, path FROM events WHERE event_type = 'pageview' AND session_id IS NOT NULL),
+n AS (SELECT path, count(*) AS visits FROM v GROUP BY path),
+p AS (SELECT a.path, b.path AS related_path, count(*) AS shared_sessions
+      FROM v a JOIN v b ON a.session_id = b.session_id AND a.path <> b.path GROUP BY ALL HAVING count(*) >= 5),
+s AS (SELECT p.*, shared_sessions / (x.visits + y.visits - shared_sessions) AS similarity
+      FROM p JOIN n x ON x.path = p.path JOIN n y ON y.path = p.related_path)
+SELECT path, row_number() OVER (PARTITION BY path ORDER BY similarity DESC, shared_sessions DESC, related_path)::INT AS position,
+       related_path, shared_sessions, similarity
+FROM s QUALIFY position <= 5
+"""

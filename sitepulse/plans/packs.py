@@ -916,3 +916,89 @@ s AS (SELECT sum(sessions)::BIGINT AS sessions, count(DISTINCT user_pseudo_id) A
 SELECT s.*, (SELECT count(*) FROM events) AS events, (SELECT count(*) FROM requests) AS requests,
        (SELECT count(*) FROM crawls) AS crawled_pages, (last_date - first_date) + 1 AS days_covered
 FROM s"""
+
+
+#: Words in a URL that tell what a page is for; the first that occurs decides.
+PAGE_WORDS = {"blog": "blog", "product": "product", "category": "category", "contact": "contact", "about": "about", "privacy": "legal", "terms": "legal"}
+_PAGE_PURPOSE = "CASE " + " ".join(f"WHEN contains(lower(url), '{word}') THEN '{kind}'" for word, kind in PAGE_WORDS.items()) + " ELSE 'other' END"
+
+PACKS.update({
+    "weekly_new_users_by_channel": Rollup(
+        "sessions", [f"{WEEK} AS cohort_week", "channel_grouping AS channel"],
+        _sessions_measures("CAST(sum(new_users) AS BIGINT) AS new_users"),
+        derived=["*", "new_users * 100.0D / total_sessions AS new_user_pct"],
+        order=["cohort_week DESC", "total_sessions DESC", "channel"]),
+    "weeks_by_session_duration": Rollup(
+        "sessions", [f"{WEEK} AS cohort_week"],
+        _sessions_measures("CAST(sum(new_users) AS BIGINT) AS new_users", "avg(session_duration_s) AS avg_duration_s",
+                           f"{BOUNCE_PCT} AS bounce_rate_pct", "sum(conversions) * 100.0D / sum(sessions) AS cvr_pct"),
+        derived=["*", "CASE WHEN rank() OVER (ORDER BY avg_duration_s DESC) <= 3 THEN 'top_3' "
+                      "WHEN rank() OVER (ORDER BY avg_duration_s) <= 3 THEN 'bottom_3' ELSE 'middle' END AS cohort_rank"],
+        order=["avg_duration_s DESC", "cohort_week"]),
+    "crawled_topics": Rollup(
+        "crawl_rows", [f"coalesce(nullif(split_part({url_path_sql('url')}, '/', 2), ''), 'home') AS topic"],
+        ["count(DISTINCT url) AS pages", "avg(word_count) AS avg_word_count", "avg(load_time_ms) AS avg_load_ms",
+         "count_if(coalesce(trim(meta_description), '') <> '') AS crawls_with_meta"],
+        where="http_status = 200", order=["pages DESC", "topic"]),
+    "load_time_by_page_purpose": Rollup(
+        "crawl_rows", [f"{_PAGE_PURPOSE} AS purpose"],
+        ["count(1) AS crawls", "avg(load_time_ms) AS avg_load_ms", "avg(page_size_kb) AS avg_size_kb", "avg(images_count) AS avg_images"],
+        where="http_status = 200 AND load_time_ms IS NOT NULL", order=["avg_load_ms DESC", "purpose"]),
+})
+
+weekly_new_users_by_channel = _statement("weekly_new_users_by_channel")
+weeks_by_session_duration = _statement("weeks_by_session_duration")
+crawled_topics = _statement("crawled_topics")
+load_time_by_page_purpose = _statement("load_time_by_page_purpose")
+
+
+def device_load_times_of(s: DataFrame, crawl_rows: DataFrame) -> DataFrame:
+    """Load time that each device's visitors met: that of their landing pages, weighted by sessions.
+
+    Crawls don't know devices; a page's load time is the mean of its crawls
+    without an error. Sessions that landed on a page never crawled count as
+    sessions only.
+    """
+    pages = crawl_rows.where("http_status = 200").groupBy(F.expr(f"{url_path_sql('url')} AS path")).agg(F.avg("load_time_ms").alias("load_ms"))
+    landed = s.where("device_category IS NOT NULL").groupBy("device_category", F.expr(f"{LANDING} AS path")).agg(
+        F.sum("sessions").alias("n"), F.sum("session_duration_s").alias("seconds"), F.count("*").alias("rows"))
+    return landed.join(pages, "path", "left").groupBy("device_category").agg(*[F.expr(x) for x in (
+        "CAST(sum(n) AS BIGINT) AS total_sessions", "sum(seconds) / sum(rows) AS avg_duration_s",
+        "try_divide(sum(n * load_ms), sum(CASE WHEN load_ms IS NOT NULL THEN n END)) AS avg_load_ms")]).orderBy("device_category")
+
+
+def device_load_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean load time of the landing pages that each kind of device opens."""
+    return device_load_times_of(sessions(spark, data_dir), read_table(spark, data_dir, "page_crawls"))
+
+
+WEEKLY_NEW_USERS_BY_CHANNEL_SQL = f"""{_S}
+SELECT date_trunc('week', session_date)::DATE AS cohort_week, channel_grouping AS channel, sum(sessions)::BIGINT AS total_sessions,
+       sum(new_users)::BIGINT AS new_users, 100.0 * sum(new_users) / sum(sessions) AS new_user_pct
+FROM sessions GROUP BY 1, 2"""
+
+WEEKS_BY_SESSION_DURATION_SQL = f"""{_S},
+w AS (SELECT date_trunc('week', session_date)::DATE AS cohort_week, sum(sessions)::BIGINT AS total_sessions, sum(new_users)::BIGINT AS new_users,
+             avg(session_duration_s) AS avg_duration_s, 100.0 * sum(CASE WHEN bounce THEN sessions ELSE 0 END) / sum(sessions) AS bounce_rate_pct,
+             100.0 * sum(conversions) / sum(sessions) AS cvr_pct FROM sessions GROUP BY 1)
+SELECT *, CASE WHEN (SELECT count(*) FROM w o WHERE o.avg_duration_s > w.avg_duration_s) < 3 THEN 'top_3'
+               WHEN (SELECT count(*) FROM w o WHERE o.avg_duration_s < w.avg_duration_s) < 3 THEN 'bottom_3' ELSE 'middle' END AS cohort_rank
+FROM w"""
+
+CRAWLED_TOPICS_SQL = f"""
+SELECT coalesce(nullif(split_part({sql_url_path('url')}, '/', 2), ''), 'home') AS topic, count(DISTINCT url) AS pages,
+       avg(word_count) AS avg_word_count, avg(load_time_ms) AS avg_load_ms, count(nullif(trim(meta_description), '')) AS crawls_with_meta
+FROM page_crawls WHERE http_status = 200 GROUP BY 1"""
+
+LOAD_TIME_BY_PAGE_PURPOSE_SQL = """
+SELECT CASE WHEN url ILIKE '%blog%' THEN 'blog' WHEN url ILIKE '%product%' THEN 'product' WHEN url ILIKE '%category%' THEN 'category'
+            WHEN url ILIKE '%contact%' THEN 'contact' WHEN url ILIKE '%about%' THEN 'about'
+            WHEN regexp_matches(url, 'privacy|terms', 'i') THEN 'legal' ELSE 'other' END AS purpose,
+       count(*) AS crawls, avg(load_time_ms) AS avg_load_ms, avg(page_size_kb) AS avg_size_kb, avg(images_count) AS avg_images
+FROM page_crawls WHERE http_status = 200 AND load_time_ms IS NOT NULL GROUP BY 1"""
+
+DEVICE_LOAD_TIMES_SQL = f"""{_S},
+p AS (SELECT {sql_url_path('url')} AS path, avg(load_time_ms) AS load_ms FROM page_crawls WHERE http_status = 200 GROUP BY 1)
+SELECT device_category, sum(sessions)::BIGINT AS total_sessions, avg(session_duration_s) AS avg_duration_s,
+       sum(sessions * load_ms) / sum(sessions) FILTER (WHERE load_ms IS NOT NULL) AS avg_load_ms
+FROM sessions LEFT JOIN p ON p.path = {sql_url_path('landing_page')} WHERE device_category IS NOT NULL GROUP BY 1"""

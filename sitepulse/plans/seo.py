@@ -18,7 +18,7 @@ from sitepulse.functions.metrics import pct
 from sitepulse.functions.urls import has_scheme_host, normalise_url, url_path, url_path_sql
 from sitepulse.operators.ranking import latest_per_key, top_k_per_group
 from sitepulse.plans.feeds import (
-    SESSIONS_SQL, crawls, latest_crawls_sql, sessions, sql_normalise_url, sql_url_path,
+    EVENTS_SQL, SESSIONS_SQL, crawls, events, latest_crawls_sql, sessions, sql_normalise_url, sql_url_path,
 )
 from sitepulse.plans.traffic import bounced_weight
 from sitepulse.sources.raw import read_table
@@ -577,3 +577,71 @@ SELECT grouping, value, count(*) AS pages, avg(greatest(word_count, 0)) FILTER (
        avg(page_size_kb) AS avg_size_kb, avg(images_count) AS avg_images, avg(visits) AS avg_organic_sessions, avg(bounced) AS avg_bounce_rate_pct
 FROM g GROUP BY 1, 2
 """
+
+# ------------------------------------------------------------------ crawler against visitors
+
+def audit_crawl_coverage_of(e: DataFrame, crawl_rows: DataFrame) -> DataFrame:
+    """Each page that was viewed or crawled, with its views, its latest crawl and what is wrong with it.
+
+    Crawls whose URL lacks a scheme or host are left out. Crawls without a time are older than all others.
+    """
+    views = e.where("event_type = 'pageview'").groupBy("path").agg(
+        F.count("*").alias("views"), F.countDistinct("session_id").alias("visits"), F.max("event_timestamp").alias("last_viewed_at"))
+    latest = crawl_rows.where(has_scheme_host(C("url"))).groupBy(url_path(C("url")).alias("path")).agg(
+        F.max(F.struct("scraped_at", "load_time_ms", "http_status")).alias("crawl"))
+    status = C("crawl.http_status")
+    state = F.when(C("crawl").isNull(), "not crawled").when(C("views").isNull(), "not viewed").when(status >= 400, "broken").otherwise("ok")
+    return views.join(latest, "path", "full").select(
+        "path", F.coalesce("views", F.lit(0)).alias("pageviews"), F.coalesce("visits", F.lit(0)).alias("sessions"), "last_viewed_at",
+        C("crawl.scraped_at").alias("last_crawled_at"), status.alias("http_status"), state.alias("state"))
+
+
+def audit_crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages never crawled, never visited or broken."""
+    return audit_crawl_coverage_of(events(spark, data_dir), read_table(spark, data_dir, "page_crawls"))
+
+
+AUDIT_CRAWL_COVERAGE_SQL = f"""
+WITH {EVENTS_SQL},
+v AS (SELECT path, count(*) AS views, count(DISTINCT session_id) AS visits, max(event_timestamp) AS last_viewed_at
+      FROM events WHERE event_type = 'pageview' GROUP BY path),
+c AS (SELECT {sql_url_path('url')} AS path, scraped_at, http_status FROM page_crawls WHERE {sql_normalise_url('url')} IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY {sql_url_path('url')}
+                                 ORDER BY scraped_at DESC NULLS LAST, load_time_ms DESC NULLS LAST, http_status DESC NULLS LAST) = 1)
+SELECT path, coalesce(views, 0) AS pageviews, coalesce(visits, 0) AS sessions, last_viewed_at, scraped_at AS last_crawled_at, http_status,
+       CASE WHEN c.path IS NULL THEN 'not crawled' WHEN v.path IS NULL THEN 'not viewed' WHEN http_status >= 400 THEN 'broken' ELSE 'ok' END AS state
+FROM v FULL JOIN c USING (path)
+"""
+
+# ------------------------------------------------------------------ score in points
+
+def content_points_of(latest: DataFrame) -> DataFrame:
+    """Points for length, description, links and speed of each page's latest crawl, 100 in all.
+
+    1500 words earn 40 points, 10 internal links 20, and less a rounded part of
+    that; a meta description earns 20; a page that loads within a second 20, within
+    two 10. What a crawl didn't measure earns none.
+    """
+    has_meta = F.coalesce(F.trim("meta_description") != "", F.lit(False))
+    part = lambda measure, full, points: F.coalesce(F.least(F.round(C(measure) * points / full), F.lit(points)), F.lit(0)).cast("int")
+    scores = {"word_score": part("word_count", 1500, 40), "meta_score": F.when(has_meta, 20).otherwise(0), "links_score": part("internal_links", 10, 20),
+              "speed_score": F.when(C("load_time_ms") <= 1000, 20).when(C("load_time_ms") <= 2000, 10).otherwise(0)}
+    pages = latest.select("url", "title", "word_count", has_meta.alias("has_meta"), "internal_links", "external_links", "load_time_ms",
+                          *[score.alias(name) for name, score in scores.items()])
+    return pages.withColumn("content_score", F.expr(" + ".join(scores))).orderBy(C("content_score").desc(), "url")
+
+
+def content_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Content score of pages that load without an error, with the points behind it."""
+    return content_points_of(crawls(spark, data_dir, only_ok=True))
+
+
+CONTENT_POINTS_SQL = f"""
+WITH {latest_crawls_sql(only_ok=True)},
+p AS (SELECT url, title, word_count, coalesce(trim(meta_description), '') <> '' AS has_meta, internal_links, external_links, load_time_ms,
+             coalesce(least(round(word_count * 40 / 1500), 40), 0)::INT AS word_score,
+             CASE WHEN coalesce(trim(meta_description), '') <> '' THEN 20 ELSE 0 END AS meta_score,
+             coalesce(least(internal_links * 2, 20), 0)::INT AS links_score,
+             CASE WHEN load_time_ms <= 1000 THEN 20 WHEN load_time_ms <= 2000 THEN 10 ELSE 0 END AS speed_score FROM crawls)
+SELECT *, word_score + meta_score + links_score + speed_score AS content_score FROM p
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from sitepulse.functions.calendar import month_start, week_start
+from sitepulse.functions.filters import build_filter
 from sitepulse.functions.metrics import pct
 from sitepulse.functions.urls import url_path, url_path_sql
 from sitepulse.operators.ranking import with_share
@@ -178,9 +179,9 @@ def device_breakdown_of(s: DataFrame) -> DataFrame:
                     "avg_session_duration", "bounce_rate_pct", "device_share_pct")
 
 
-def device_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per device category totals, bounce rate, duration and share."""
-    return device_breakdown_of(sessions(spark, data_dir))
+def device_breakdown(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    """Per device category totals, bounce rate, duration and share; ``filters`` as in :func:`build_filter`."""
+    return device_breakdown_of(sessions(spark, data_dir).where(build_filter(**filters)))
 
 
 DEVICE_BREAKDOWN_SQL = _dimension_sql(
@@ -197,9 +198,9 @@ def geo_performance_of(s: DataFrame, limit: int = 10) -> DataFrame:
                     ).orderBy(C("total_sessions").desc(), C("country")).limit(limit)
 
 
-def geo_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top 10 countries by sessions with share of all countries."""
-    return geo_performance_of(sessions(spark, data_dir))
+def geo_performance(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    """Top 10 countries by sessions with share of all countries; ``filters`` as in :func:`build_filter`."""
+    return geo_performance_of(sessions(spark, data_dir).where(build_filter(**filters)))
 
 
 GEO_PERFORMANCE_SQL = _dimension_sql(
@@ -639,9 +640,9 @@ def session_quality_by_channel_of(s: DataFrame) -> DataFrame:
                     pct(C("low_quality"), C("total_sessions")).alias("low_quality_pct"))
 
 
-def session_quality_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share of high- and low-quality sessions per channel."""
-    return session_quality_by_channel_of(sessions(spark, data_dir))
+def session_quality_by_channel(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    """Share of high- and low-quality sessions per channel; ``filters`` as in :func:`build_filter`."""
+    return session_quality_by_channel_of(sessions(spark, data_dir).where(build_filter(**filters)))
 
 
 SESSION_QUALITY_BY_CHANNEL_SQL = f"""

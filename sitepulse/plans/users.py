@@ -250,3 +250,53 @@ SELECT lin.channel, coalesce(f.c, 0) AS first_touch_conversions, coalesce(l.c, 0
        linear_conversions, coalesce(f.r, 0) AS first_touch_revenue, coalesce(l.r, 0) AS last_touch_revenue, linear_revenue
 FROM lin LEFT JOIN f ON lin.channel = f.channel LEFT JOIN l ON lin.channel = l.channel
 """
+
+# ------------------------------------------------------------------ value over time
+
+def customer_value_by_cohort_of(s: DataFrame) -> DataFrame:
+    """Activity and revenue of users by month of first visit, first channel and months since.
+
+    Sessions are first reduced to one row per user and month, so a user with very
+    many of them is one of many rows when first visits are joined. Every month up
+    to the latest is listed, with 0 where a cohort was not active.
+    """
+    rows = s.where("user_pseudo_id IS NOT NULL")
+    month = month_start(C("session_date"))
+    first = F.struct("session_date", "ingested_at", "session_id", "channel_grouping")
+    months = rows.groupBy("user_pseudo_id", month.alias("month")).agg(
+        F.min(first).alias("first"), F.sum("conversions").alias("conversions"), F.sum("revenue").alias("revenue"))
+    start = months.groupBy("user_pseudo_id").agg(F.min("first").alias("first")).select(
+        "user_pseudo_id", month_start(C("first.session_date")).alias("cohort_month"), C("first.channel_grouping").alias("acquisition_channel"))
+    key = ["cohort_month", "acquisition_channel"]
+    since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    active = months.join(start, "user_pseudo_id").groupBy(*key, since).agg(
+        F.count("*").alias("active_users"), F.sum("conversions").alias("conversions"), F.sum("revenue").alias("revenue"))
+    last = months.agg(F.max("month").alias("last"))
+    every = F.explode(F.sequence(F.lit(0), F.months_between("last", "cohort_month").cast("int"))).alias("months_since")
+    cohorts = start.groupBy(*key).agg(F.count("*").alias("users")).crossJoin(F.broadcast(last)).select(*key, "users", every)
+    so_far = F.sum("revenue").over(Window.partitionBy(*key).orderBy("months_since"))
+    return cohorts.join(active, [*key, "months_since"], "left").fillna(0, ["active_users", "conversions", "revenue"]).select(
+        *key, "months_since", "users", "active_users", "conversions", "revenue", (so_far / C("users")).alias("revenue_per_user"))
+
+
+def customer_value_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What new users are worth over time, by the month and channel that brought them."""
+    return customer_value_by_cohort_of(sessions(spark, data_dir))
+
+
+CUSTOMER_VALUE_BY_COHORT_SQL = f"""
+WITH {SESSIONS_SQL},
+r AS (SELECT *, date_trunc('month', session_date)::DATE AS month,
+             first_value(date_trunc('month', session_date)::DATE) OVER w AS cohort_month,
+             first_value(channel_grouping) OVER w AS acquisition_channel
+      FROM sessions WHERE user_pseudo_id IS NOT NULL
+      WINDOW w AS (PARTITION BY user_pseudo_id ORDER BY session_date, ingested_at NULLS FIRST, session_id NULLS FIRST, channel_grouping)),
+c AS (SELECT cohort_month, acquisition_channel, count(DISTINCT user_pseudo_id) AS users FROM r GROUP BY ALL),
+m AS (SELECT c.*, unnest(generate_series(cohort_month::TIMESTAMP, (SELECT max(month) FROM r)::TIMESTAMP, INTERVAL 1 MONTH))::DATE AS month FROM c),
+a AS (SELECT cohort_month, acquisition_channel, month, count(DISTINCT user_pseudo_id) AS active_users,
+             sum(conversions)::BIGINT AS conversions, sum(revenue) AS revenue FROM r GROUP BY ALL)
+SELECT m.cohort_month, m.acquisition_channel, datediff('month', m.cohort_month, m.month)::INT AS months_since, users,
+       coalesce(active_users, 0) AS active_users, coalesce(conversions, 0) AS conversions, coalesce(revenue, 0) AS revenue,
+       sum(coalesce(revenue, 0)) OVER (PARTITION BY m.cohort_month, m.acquisition_channel ORDER BY m.month) / users AS revenue_per_user
+FROM m LEFT JOIN a USING (cohort_month, acquisition_channel, month)
+"""
