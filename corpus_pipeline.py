@@ -16,6 +16,7 @@ from sitepulse.sources.raw import read_table
 
 def in_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or in none of the languages that documents declare."""
+    tables.send_little(spark)
     model = fitted(docs.select("text", F.col("lang").alias("language")))
     found = with_language(docs, model, F.col("text"), F.col("lang"), F.col("source"))
     return found.where("recognised").select(docs.columns)
@@ -23,11 +24,13 @@ def in_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    tables.send_little(spark)
     return without_near_duplicates(docs)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove passages of 50 words and more that an earlier document has; a document with nothing else goes."""
+    tables.send_little(spark)
     found = without_repeated_words(docs, 50)
     text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
     found = found.where("n_removed = 0 or kept != ''").withColumn("text", text)
@@ -36,11 +39,13 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which benchmark passages make up a twentieth or more."""
+    tables.send_little(spark)
     return with_benchmark_hits(docs, read_table(spark, sf_dir, "benchmark")).where(~contaminated()).select(docs.columns)
 
 
 def in_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise what is left and pack it into sequences of 4096 tokens."""
+    tables.send_little(spark)
     return packed_documents(docs)
 
 
