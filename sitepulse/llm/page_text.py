@@ -40,9 +40,9 @@ _NAMED_FREELY = set("html body main article h1 h2 h3 h4 h5 h6 thead tbody tfoot
 #: An open element of the first kind ends where one of the second begins.
 _ENDS = {"p": "address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split(), "li": ["li"], "dt": ["dt", "dd"],
          "dd": ["dt", "dd"], "tr": ["tr"], "td": ["td", "th", "tr"], "th": ["td", "th", "tr"], "option": ["option"]}
-#: Pages of a host from which on its repeated parts are told apart, and the importance below which a part goes.
-LEAST_PAGES, LEAST_IMPORTANCE = 8, 0.3
-STYLES = "host string, page long, node long, content long, times long"
+#: The importance below which a part of a site's pages goes, and how much what lies in an element counts beside its layout if that is always the same.
+LEAST_IMPORTANCE, INNER_SHARE = 0.3, 0.9
+STYLES = "host string, page long, node long, content long"
 
 
 def _elements(page: str) -> Iterator[tuple[str, object]]:
@@ -99,22 +99,26 @@ def _aside(tag: str, names: str, article: bool) -> int:
     return int(not article and (tag in ("header", "footer", "form") or any(_AROUND.fullmatch(x) for x in own)))
 
 
-def _read(page: str, low: frozenset[int] | set[int] = frozenset()) -> tuple[list[tuple[str, bool, bool, bool]], list[tuple[int, int]]]:
-    """Blocks of text, and each part's place in the site's tree with its content.
+def _read(page: str) -> tuple[list[tuple[str, bool, bool, int]], list[tuple[int, int, int, int]]]:
+    """Blocks of text, and the page's elements as nodes of the site's style tree.
 
-    With each block goes whether it lies in an article, in a part that belongs
-    around one, and in a part whose place is in ``low``. Parts are known by their elements' names from the page
-    down; the page itself and what holds an article or lies in one are none.
+    With each block goes whether it lies in an article, whether in a part that belongs around one, and its
+    node's number. A node has its parent's number, its place in the tree (the same on every page that has such
+    an element there), its layout (the elements right in it, in order; 0 without any) and its own text (0 without
+    any). An article is one node with its whole text; the page itself has no place, as it's no part of itself.
     """
-    blocks, parts, words = [], [], []
-    stack: list[tuple[int, int, bool, bool, int, int, bool, bool]] = []  # place, left out, in an article, repeated, first block, articles before, inline, may be a part
-    place, out, article, repeated, articles = 0, 0, False, False, 0
+    blocks, words, nodes = [], [], [[-1, 0, 0, 0]]
+    stack: list[tuple[int, int, bool, bool]] = []  # node, left out, in an article, inline
+    node, out, article = 0, 0, False
+    alike: Counter[tuple[int, int]] = Counter()
 
     def end_block() -> None:
         if words:
             text = _SPACE.sub(" ", entities.unescape("".join(words))).strip()
             if text:
-                blocks.append((text, article, out == 1, repeated))
+                blocks.append((text, article, out == 1, node))
+                if out != 1:
+                    nodes[node][3] = zlib.crc32(text.encode(), nodes[node][3]) or 1
             words.clear()
 
     for kind, value in _elements(page):
@@ -126,33 +130,62 @@ def _read(page: str, low: frozenset[int] | set[int] = frozenset()) -> tuple[list
             inline = tag in _INLINE
             if not inline:
                 end_block()
-            stack.append((place, out, article, repeated, len(blocks), articles, inline, tag not in ("html", "body")))
-            place = place if inline else zlib.crc32(f"{tag} {names}".encode(), place)
-            repeated = repeated or place in low
+            stack.append((node, out, article, inline))
             out = max(out, _aside(tag, names, article))
-            if tag in ("article", "main"):
-                article, articles = True, articles + 1
+            if not (inline or article or out == 2 or tag in ("html", "body")):
+                label = zlib.crc32(f"{tag} {names}".encode())
+                alike[node, label] += 1
+                nodes[node][2] = zlib.crc32(tag.encode(), nodes[node][2]) or 1
+                nodes.append([node, hash((nodes[node][1], label, alike[node, label])) >> 2, 0, 0])  # numbers hash alike in all processes
+                node = len(nodes) - 1
+            article = article or tag in ("article", "main")
         else:
-            if kind == "break" or not stack[-1][6]:
+            if kind == "break" or not stack[-1][3]:
                 end_block()
             if kind == "close":
-                own, (place, out, article, repeated, first, before, inline, part) = place, stack.pop()
-                if part and not inline and not article and articles == before and len(blocks) > first:
-                    texts = [text for text, _, around, _ in blocks[first:] if not around]
-                    if texts:
-                        parts.append((own, zlib.crc32("\n".join(texts).encode())))
+                node, out, article, _ = stack.pop()
     end_block()
-    return blocks, parts
+    return blocks, [tuple(x) for x in nodes]
 
 
-def _main(blocks: list[tuple[str, bool, bool, bool]]) -> str:
-    articles = [(text, around) for text, article, around, _ in blocks if article]
-    return "\n".join([text for text, around in articles if not around] or [text for text, _ in articles] or [text for text, _, around, repeated in blocks if not (around or repeated)])
+def _repeated(nodes: list[tuple[int, int, int, int]], low: dict[int, tuple[float, float]]) -> list[bool]:
+    """Whether each node's own text is a part that the site repeats.
 
-
-def main_text(page: str | None, low: frozenset[int] | set[int] = frozenset()) -> str:
-    """Blocks of the article, one a line; if none is marked, those of the whole page but for the parts in ``low``."""
-    return _main(_read(page or "", low)[0])
+    An element's importance is that of its layout and the mean of what lies in it, from the innermost out. The
+    largest elements in which every text says little go or stay as a whole by it: a list of few words that each
+    page arranges in its own way stays. Beside other text, a text that says little goes.
+    """
+    inside: list[list[float]] = [[] for _ in nodes]
+    little, importance = [True] * len(nodes), [1.0] * len(nodes)
+    for i in range(len(nodes) - 1, -1, -1):
+        parent, place, layout, text = nodes[i]
+        if text:
+            own = low.get(2 * place)
+            little[i] &= own is not None
+            inside[i].append(own[0] if own else 1.0)
+        if inside[i]:
+            own, rest = low.get(2 * place + 1, (1.0, 0.0)) if layout else (0.0, 1.0)
+            importance[i] = own + rest * sum(inside[i]) / len(inside[i])
+            if parent >= 0:
+                inside[parent].append(importance[i])
+                little[parent] &= little[i]
+    gone: list[bool | None] = [None]
+    for i, (parent, place, _, _) in enumerate(nodes[1:], 1):
+        gone.append(gone[parent] if gone[parent] is not None else importance[i] < LEAST_IMPORTANCE if little[i] else None)
+    return [2 * x[1] in low if known is None else known for x, known in zip(nodes, gone, strict=True)]
+
+
+def main_text(page: str | None, low: dict[int, tuple[float, float]] | None = None) -> str:
+    """Blocks of the article, one a line; if none is marked, those of the whole page.
+
+    ``low`` are the site's places of little importance (see ``site_styles``). Parts that they show to be
+    repeated go, an article too if there is other text.
+    """
+    blocks, nodes = _read(page or "")
+    gone = _repeated(nodes, low) if low else [False] * len(nodes)
+    articles = [(text, around, gone[node]) for text, article, around, node in blocks if article]
+    return "\n".join([text for text, around, repeated in articles if not (around or repeated)] or [text for text, _, repeated in articles if not repeated]
+                     or [text for text, article, around, node in blocks if not (article or around or gone[node])] or [text for text, _, _ in articles])
 
 
 def host_of(url: str):
@@ -160,30 +193,33 @@ def host_of(url: str):
 
 
 def site_styles(pages: DataFrame) -> DataFrame:
-    """Parts of each host's pages that say little: host and ``low`` (their places in the site's tree).
-
-    All pages of a host form one tree of elements. A part's importance is the
-    entropy of its contents over the pages that have it: 1 if every page says
-    something else there, 0 if all say the same. Pages with the same text count
-    as one, so copies of a page don't make its text a repeated part.
+    """Places of each host's pages that say little: host and ``low``, a list of place, importance and share.
+
+    All pages of a host form one style tree. A text's importance is the entropy of
+    its contents over the pages that have it: 1 if every page says something else
+    there, 0 if all say the same. A layout's is the entropy of the ways in which pages
+    arrange that element; the more ways there are, the less (``share``) what lies in
+    the element counts beside it. Texts have even places, layouts odd ones. Pages with
+    the same text count as one, so copies of a page don't make its text a repeated part.
     """
-    kinds = (pa.string(), *[pa.int64()] * 4)
+    kinds = (pa.string(), *[pa.int64()] * 3)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in arrays.slices(batch, "html"):
                 found = []
                 for host, page in zip(part.column("host").to_pylist(), part.column("html").to_pylist(), strict=True):
-                    blocks, parts = _read(page or "")
-                    text = zlib.crc32(_main(blocks).encode()) if parts else 0
-                    found += [(host, text, *x, times) for x, times in Counter(parts).items()]
-                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*found, strict=True) if found else [()] * 5, kinds, strict=True)], ["host", "page", "node", "content", "times"])
+                    blocks, nodes = _read(page or "")
+                    whole = zlib.crc32("\n".join([text for text, article, around, _ in blocks if not around]).encode())
+                    found += [(host, whole, 2 * place + odd, content) for _, place, *contents in nodes for odd, content in ((1, contents[0]), (0, contents[1])) if place and content]
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*found, strict=True) if found else [()] * 4, kinds, strict=True)], ["host", "page", "node", "content"])
 
-    once = pages.where("host != ''").select("host", "html").mapInArrow(read, STYLES).groupBy("host", "page", "node", "content").agg(F.max("times").alias("times"))
-    same = once.groupBy("host", "node", "content").agg(F.sum("times").alias("count"))
-    parts = same.groupBy("host", "node").agg(F.sum("count").alias("n"), F.sum(F.col("count") * F.log("count")).alias("repeated"))
-    low = parts.where((F.col("n") >= LEAST_PAGES) & (1 - F.col("repeated") / (F.col("n") * F.log("n")) < LEAST_IMPORTANCE))
-    return low.groupBy("host").agg(F.collect_list("node").alias("low"))
+    same = pages.where("host != ''").select("host", "html").mapInArrow(read, STYLES).distinct().groupBy("host", "node", "content").count()
+    places = same.groupBy("host", "node").agg(F.sum("count").alias("n"), F.sum(F.col("count") * F.log("count")).alias("repeated"), F.count("*").alias("ways")).where("n > 1")
+    entropy, share = 1 - F.col("repeated") / (F.col("n") * F.log("n")), F.pow(F.lit(INNER_SHARE), F.col("ways"))
+    layout = F.col("node") % 2 != 0
+    low = places.select("host", "node", F.when(layout, (1 - share) * entropy).otherwise(entropy).alias("importance"), F.when(layout, share).otherwise(0.0).alias("share"))
+    return low.where(F.col("importance") < LEAST_IMPORTANCE).groupBy("host").agg(F.collect_list(F.struct("node", "importance", "share")).alias("low"))
 
 
 def with_main_text(pages: DataFrame) -> DataFrame:
@@ -191,8 +227,9 @@ def with_main_text(pages: DataFrame) -> DataFrame:
 
     Left out are menus, headers, footers, sidebars, notices, adverts, forms,
     scripts, styles and reader comments, known by their elements or by their
-    names, and parts outside articles that a site repeats from page to page. An
-    article's own header, footer, figures and sections stay, whatever their names.
+    names, and parts that a site repeats from page to page, as its style tree shows
+    them. An article is such a part only as a whole and beside other text; its own header,
+    footer, figures and sections stay, whatever their names.
     Character references are decoded, white space inside a block becomes one space.
 
     Null and empty pages have an empty text; pages without a host are read on
@@ -206,7 +243,7 @@ def with_main_text(pages: DataFrame) -> DataFrame:
         for batch in batches:
             table = pa.table([batch.column("row"), batch.column("row").field("html"), batch.column("low")], ["row", "html", "low"])
             for part in arrays.slices(table, "html"):
-                text = [main_text(page, set(own or ())) for page, own in zip(part.column("html").to_pylist(), part.column("low").to_pylist(), strict=True)]
+                text = [main_text(page, {x["node"]: (x["importance"], x["share"]) for x in own or ()}) for page, own in zip(part.column("html").to_pylist(), part.column("low").to_pylist(), strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column("row").combine_chunks(), pa.array(text, pa.string())], ["row", "text"])
 
     schema = T.StructType([T.StructField("row", T.StructType(pages.schema.fields)), T.StructField("text", T.StringType())])

@@ -39,6 +39,15 @@ def test_what_a_site_repeats_goes(spark):
     assert got == {i: f"Story {i}" for i in range(20)} | {100: "Welcome to our site", 101: "x", 102: "", 103: ""}
 
 
+def test_importance_of_layout_and_content_decides(spark):
+    """Made-up shop: fixed links beside a counter go; few words that each page arranges differently stay; so do articles, but for one that every page has."""
+    links = "<ul>" + "".join(f"<li>Link {k}</li>" for k in range(9)) + "<li>Visitor {0}</li></ul>"
+    rows = [(i, f"http://shop.example/{i}", f"<div class='x'>{links.format(i)}</div><dl>{''.join('<dt>Red' if i >> k & 1 else '<dd>Red' for k in range(6))}</dl>") for i in range(1, 63)]
+    rows += [(100 + i, f"http://two.example/{i}", f"<div><article>Join our club</article><p>Story {i}</p></div>") for i in range(2)]
+    got = {r.page_id: r.text for r in with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Visitor {i}" + "\nRed" * 6 for i in range(1, 63)} | {100: "Story 0", 101: "Story 1"}
+
+
 def test_copies_of_a_page_keep_their_text(spark):
     page = "<html><body><div class='body'><p>{}</p></div></body></html>"
     rows = [(i, f"http://few.example/{i}", page.format("Copy" if i else "Original")) for i in range(8)]
