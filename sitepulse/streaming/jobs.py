@@ -38,10 +38,12 @@ STREAM_EVENT_COLUMNS = ["event_id", "event_time", "session_id", "user_pseudo_id"
 
 
 def feed_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
-                files_per_trigger: int = 1) -> DataFrame:
-    """Stream of the Parquet files arriving in ``source_dir``."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(source_dir))
+                files_per_trigger: int | None = 1) -> DataFrame:
+    """Stream of the Parquet files arriving in ``source_dir``; None takes all new files in one batch."""
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(source_dir)
 
 
 def _run(query: StreamingQuery) -> StreamingQuery:
