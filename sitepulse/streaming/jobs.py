@@ -163,8 +163,11 @@ def run_hourly_request_kpis(stream: DataFrame, root: str, checkpoint: str) -> Da
 
 def request_windows_of(r: DataFrame) -> DataFrame:
     """24-hour windows stepping hourly, with their error rate; ``severity`` is null up to 5 %, critical above 10 %."""
-    g = r.groupBy(F.window("log_timestamp", "24 hours", "1 hour").alias("w")).agg(
+    hours = r.groupBy(F.window("log_timestamp", "1 hour").start.alias("hour")).agg(
         F.count(F.lit(1)).alias("requests"), F.count_if(C("status_code") >= 400).alias("error_requests"))
+    # each hour, not each request, is counted in its 24 windows
+    g = hours.groupBy(F.window("hour", "24 hours", "1 hour").alias("w")).agg(
+        F.sum("requests").alias("requests"), F.sum("error_requests").alias("error_requests"))
     rate = C("error_requests") * 100.0 / C("requests")
     sev = F.when(rate > 10, "critical").when(rate > 5, "warning")
     return g.select(C("w.start").alias("window_start"), C("w.end").alias("window_end"), "requests",

@@ -312,3 +312,14 @@ def test_error_alert_is_withdrawn_by_later_requests(spark, sf0001):
     run = lambda stream: jobs.run_error_rate_monitor(stream, os.path.join(work, "t"), os.path.join(work, "ck")).count()
     assert run(arriving(spark, folder, [[request(0, 500)]], schema)) == 24
     assert run(arriving(spark, folder, [[request(s, 200) for s in range(1, 50)]], schema)) == 0
+
+
+def test_error_windows_are_counted_from_hours(spark):
+    start = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
+    times = [(start + dt.timedelta(minutes=37 * i), 500 if i % 7 == 0 else 200) for i in range(90)]
+    got = jobs.request_windows_of(spark.createDataFrame(times, "log_timestamp timestamp, status_code int"))
+    windows = [start + dt.timedelta(hours=h) for h in range(-23, 56)]
+    own = [[code for t, code in times if w <= t < w + dt.timedelta(hours=24)] for w in windows]
+    assert sorted((r.requests, r.error_requests) for r in got.collect()) == sorted((len(x), x.count(500)) for x in own if x)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Expand") < plan.rindex("HashAggregate")
