@@ -162,3 +162,12 @@ def test_catalog_views_and_parametrised_sql(spark, sf0001):
     expect = feeds.sessions(spark, sf0001).where("session_date >= DATE'2025-03-01'").agg(
         F.sum("sessions")).first()[0]
     assert got == expect
+
+
+def test_copies_are_dropped_after_rows_are_brought_together(spark):
+    rows = spark.createDataFrame([("a", 1, 0.0), ("a", 1, -0.0), ("b", None, float("nan")), ("b", None, float("nan")), (None, 2, None), (None, 2, None), ("a", 2, 0.0)],
+                                 "id string, n int, x double")
+    got = feeds.distinct_rows(rows)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.id or "", r.n or 0) for r in got.collect()) == [("", 2), ("a", 1), ("a", 2), ("b", 0)]
+    assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
