@@ -13,10 +13,30 @@ from pyspark.sql import functions as F
 from sitepulse.llm import arrays, runs
 from sitepulse.sources.raw import read_table
 
+#: Text bytes whose windows are compared at a time; each byte takes about ten in memory.
+_PART_BYTES = 3 << 20
+
 
 def _later_windows(found: dict, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Windows of one bucket that also start earlier: run, first word and end within the run.
 
+    Equal windows have equal anchors, so the runs of some anchors are searched at a
+    time and the others wait as plain text.
+    """
+    stop = np.cumsum(found["sizes"], dtype=np.int64)
+    parts = np.uint64(len(found["texts"]) // _PART_BYTES + 1)
+    part, spans = arrays.mixed(found["anchors"].astype(np.uint64)) % parts, []
+    for k in range(int(parts)):
+        own = np.flatnonzero(part == k)
+        texts = arrays.pieces(found["texts"], stop[own] - found["sizes"][own], stop[own])
+        run, start, end = _later_in_part({"texts": texts} | {x: found[x][own] for x in ("sizes", "docs", "starts")}, size)
+        spans.append((own[run], start, end))
+    return tuple(np.concatenate(x) for x in zip(*spans, strict=True))
+
+
+def _later_in_part(found: dict, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``_later_windows`` of runs that are searched together.
+
     Words get exact codes, so equal codes are equal words. Windows are sorted by
     a hash of their codes, then by place; codes of neighbours are compared.
     """

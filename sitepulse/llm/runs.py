@@ -176,6 +176,7 @@ def gathered(texts: DataFrame, windows: Windows, buckets: int, common: np.ndarra
                 yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     def settle(table: pa.Table) -> pa.Table:
+        arrays.release()
         known = table.filter(table.column("texts").is_null()).select(["doc", "twin", "start", "stop"])
         table = table.filter(table.column("texts").is_valid())
         if not table.num_rows:

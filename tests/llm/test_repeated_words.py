@@ -4,8 +4,11 @@ import hashlib
 import random
 import re
 import string
+import tracemalloc
 
-from sitepulse.llm.repeated_words import without_repeated_words
+import numpy as np
+
+from sitepulse.llm.repeated_words import _later_windows, without_repeated_words
 
 SCHEMA = "doc_id long, text string, spans string"
 
@@ -57,3 +60,21 @@ def test_equals_brute_force(spark):
 
 def test_empty_table(spark):
     assert without_repeated_words(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_bucket_takes_little_memory():
+    """A bucket of 16 MB of made-up words: a few runs are searched at a time, and copies still meet."""
+    rng = np.random.default_rng(5)
+    letters = rng.integers(97, 123, (20_000, 100, 8), np.uint8)
+    letters[:, :-1, 7] = 32
+    letters[15_000:] = letters[:5_000]
+    anchors = rng.integers(0, 1 << 31, 20_000).astype(np.uint32)
+    anchors[15_000:] = anchors[:5_000]
+    found = {"texts": letters.ravel(), "sizes": np.full(20_000, 800, np.int32), "docs": np.arange(20_000), "starts": np.zeros(20_000, np.int32), "anchors": anchors}
+    tracemalloc.start()
+    run, start, end = _later_windows(found, 50)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sorted(run.tolist()) == list(range(15_000, 20_000))
+    assert (start == 0).all() and (end == 100).all()
+    assert peak < 4 * len(found["texts"])
