@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections.abc import Iterator
 
@@ -19,6 +20,11 @@ from sitepulse.sources.raw import read_table
 
 #: Pieces of one length that are numbered together.
 _GROUP_ROWS = 1_000_000
+#: Signs that often end a word.
+_SIGNS = ",.;:!?"
+#: Bytes by kind: 1 for a-z, 2 for A-Z, 3 for the signs.
+_KINDS = np.zeros(256, np.uint8)
+_KINDS[97:123], _KINDS[65:91], _KINDS[[*_SIGNS.encode()]] = 1, 2, 3
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 _workers: dict[str, WordIds] = {}
 arrays.kept.append(_workers)
@@ -28,31 +34,46 @@ class WordIds:
     """Token ids of texts, asking the tokenizer once for each word that white space separates.
 
     For tokenizers that drop white space and end every word piece with a marked
-    token, so a text's ids are those of its words one after the other.
+    token, so a text's ids are those of its words one after the other. If the
+    tokenizer also lower-cases texts and parts letters from signs, "The" and
+    "the," need no ids of their own.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         vocabulary = self.tokenizer.get_vocab()
         self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.plain = self._reads_plainly()
+        self.letters = Tokenizer(self.tokenizer.model)  # the same model for words that no other step changes
+        self.letters.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
         self.words = PieceIds(self.learn, 400_000)
 
+    def _reads_plainly(self) -> bool:
+        """Whether the steps before the model only lower-case A-Z and part letters from signs after them."""
+        steps, low = self.tokenizer, string.ascii_lowercase
+        if not steps.normalizer or not steps.pre_tokenizer or any(x.content[:1].isalpha() for x in steps.get_added_tokens_decoder().values()):
+            return False
+        return (steps.normalizer.normalize_str(string.ascii_uppercase + low) == low + low
+                and all([x for x, _ in steps.pre_tokenizer.pre_tokenize_str(low + sign)] == [low, sign] for sign in _SIGNS))
+
     def learn(self, words: list[str]) -> Encoded:
-        """Ids of words; plain ones, and those with one sign after them, are encoded many at a time."""
+        """Ids of words; those of letters alone are encoded many at a time."""
         sizes, parts = np.zeros(len(words), np.int64), []
         left = np.array([len(w) for w in words]) > 0  # white space alone leaves an empty word
-        single, marked = [i for i, w in enumerate(words) if w.isalpha()], [i for i, w in enumerate(words) if w[-1:] in {*",.;:!?"} and w[:-1].isalpha()]
-        for plain, pieces in ((single, 1), (marked, 2)):
-            for i in range(0, len(plain), 2000):
-                part = plain[i:i + 2000]
-                ids = np.array(self.tokenizer.encode(" ".join([words[k] for k in part]), add_special_tokens=False).ids, np.int64)
+        letters = np.array([w.isalpha() for w in words], bool)
+        simple = letters & self.plain & np.array([w.isascii() and w.islower() for w in words], bool)
+        for tokenizer, chosen in ((self.letters, simple), (self.tokenizer, letters & ~simple)):
+            chosen = np.flatnonzero(chosen)
+            groups = [chosen[i:i + 2000] for i in range(0, len(chosen), 2000)]
+            for part, found in zip(groups, tokenizer.encode_batch_fast([" ".join([words[k] for k in part.tolist()]) for part in groups], add_special_tokens=False), strict=True):
+                ids = np.array(found.ids, np.int64)
                 ends = np.flatnonzero(self.closes[ids]) + 1
-                if len(ends) == pieces * len(part):  # a marked token for the letters, one for the sign after them
-                    sizes[part], left[part] = np.diff(ends[pieces - 1::pieces], prepend=0), False
+                if len(ends) == len(part):  # one marked token for each word
+                    sizes[part], left[part] = np.diff(ends, prepend=0), False
                     parts.append((part, ids))
         rest = np.flatnonzero(left).tolist()
         if rest:
@@ -66,12 +87,32 @@ class WordIds:
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, ``end`` after each text, and each text's first place (len + 1)."""
-        words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        words = pc.ascii_split_whitespace(_simplified(texts) if self.plain else pc.fill_null(texts, ""))
         [(ids, sizes)] = self.words.of(words.flatten())
         stops = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum(words.value_lengths().to_numpy(), dtype=np.int64)]
         return np.insert(ids, stops, end), np.concatenate([[0], stops + np.arange(1, len(stops) + 1)])
 
 
+def _simplified(texts: pa.Array) -> pa.Array:
+    """Texts with a small letter for the capital that begins a word, and a space before a sign that ends one.
+
+    Only capitals before a small letter a-z change, and only signs after a letter
+    A-Z or a-z are moved: there neither accents nor other signs can join them.
+    """
+    data, offsets = arrays.flat_text(texts)
+    edge = np.zeros(len(data) + 1, bool)  # where a text or white space ends, and where one begins
+    edge[offsets] = True
+    gap = np.append(~arrays.SPACED[data], True)
+    begins, ends = edge.copy(), edge[1:] | gap[1:]
+    begins[1:] |= gap[:-1]
+    kind = _KINDS[data]
+    capital = np.flatnonzero((kind[:-1] == 2) & (kind[1:] == 1) & begins[:-2] & ~edge[1:-1])
+    data = data.copy()
+    data[capital] += 32
+    sign = np.flatnonzero((kind[1:] == 3) & ((kind[:-1] == 1) | (kind[:-1] == 2)) & ends[1:] & ~edge[1:-1]) + 1
+    return arrays.as_texts(np.insert(data, sign, 32), offsets + np.searchsorted(sign, offsets), pa.large_string())
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, length: int = 4096, end: int = 2) -> DataFrame:
     """Tokenise whole texts and cut them every ``length`` ids; only a text's last piece is shorter."""
 

@@ -35,7 +35,7 @@ class PieceIds:
         if len(self.known) > self.kept:
             self._forget()
         coded = pieces.dictionary_encode()
-        spelled, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        spelled, codes = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
         at = np.fromiter(map(self.known.get, spelled, repeat(-1)), np.int64, len(spelled))
         new = np.flatnonzero(at < 0)
         if len(new):

@@ -1,13 +1,15 @@
 """Packing: ids as the tokenizer gives them, every id in one place, little padding."""
 
 import os
+import random
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from sitepulse.llm.packing import packed_documents, sequence_plan
+from sitepulse.llm.packing import WordIds, packed_documents, sequence_plan
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -43,3 +45,20 @@ def test_plan_fills_exactly_where_it_can():
 
 def test_empty_table(spark):
     assert packed_documents(spark.createDataFrame([], "doc_id long, text string"), TOKENIZER).count() == 0
+
+
+def test_spellings_of_a_word_share_its_ids():
+    words = WordIds(TOKENIZER)
+    ids, first = words.encode(pa.array(["The the, the. The! word", "Word"]), 2)
+    assert {*words.words.known} == {"the", "word", ",", ".", "!"}
+    assert [ids[a:b].tolist() for a, b in zip(first, first[1:])] == [[*words.tokenizer.encode(x, add_special_tokens=False).ids, 2] for x in ("The the, the. The! word", "Word")]
+
+
+def test_odd_texts_keep_their_ids():
+    """Made-up texts of capitals, signs, accents that join letters, and special strings."""
+    words, rng = WordIds(TOKENIZER), random.Random(3)
+    parts = [*"abstHTJWYK,.;:!?'\"-_91éÉßİΣςǅ…»中½̸̱́̌\u0085\x00\x1c", " ", " ", " ", "\n", "\x0b", "'s", "n't", "The", "end", "<|endoftext|>", "<|ENDOFTEXT|>", "</w>"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(5000)] + [None, "", "A", ",", "a,"]
+    ids, first = words.encode(pa.array(texts), 2)
+    for text, a, b in zip(texts, first, first[1:]):
+        assert ids[a:b].tolist() == [*words.tokenizer.encode(text or "", add_special_tokens=False).ids, 2], text
