@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from sitepulse.functions.urls import normalise_url, path_section, request_path, url_path
@@ -171,3 +172,22 @@ def test_copies_are_dropped_after_rows_are_brought_together(spark):
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert sorted((r.id or "", r.n or 0) for r in got.collect()) == [("", 2), ("a", 1), ("a", 2), ("b", 0)]
     assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
+
+
+def test_only_rows_that_may_have_copies_are_moved(spark):
+    """Made-up sessions: s0 to s299 in one file's order, every hundredth exported twice."""
+    ids = [f"s{i}" for i in range(300)]
+    raw = spark.createDataFrame([session_row(session_id=x) for x in ids + ids[::100]], SESSION_SCHEMA).coalesce(1)
+    got = [r.session_id for r in feeds.clean_sessions(raw).collect()]
+    assert got[:297] == [x for i, x in enumerate(ids) if i % 100]
+    assert sorted(got[297:]) == ["s0", "s100", "s200"]
+
+
+@pytest.mark.parametrize("most_repeated", [0, 100])
+def test_copies_are_found_whatever_their_number(spark, most_repeated):
+    rows = spark.createDataFrame([("a", 1, 0.0), ("a", 1, -0.0), ("b", None, float("nan")), ("b", None, float("nan")), (None, 2, None), (None, 2, None), ("a", 2, 0.0), ("a", None, 2.0), ("a", 2, None)],
+                                 "id string, n int, x double")
+    got = feeds.drop_copies(rows, most_repeated)
+    assert got.schema == rows.schema
+    assert sorted((r.id or "", r.n or 0, str(r.x).strip("-")) for r in got.collect()) == [
+        ("", 2, "None"), ("a", 0, "2.0"), ("a", 1, "0.0"), ("a", 2, "0.0"), ("a", 2, "None"), ("b", 0, "nan")]
