@@ -47,10 +47,10 @@ def _dup_keys(df: DataFrame, key: str, differing: bool = False) -> DataFrame:
     k = df.where(C(key).isNotNull())
     if differing:
         k = k.select(key, F.xxhash64(*[C(c) for c in df.columns]).alias("_h")).groupBy(key).agg(
-            F.countDistinct("_h").alias("n"))
+            (F.min("_h") != F.max("_h")).alias("dup"))
     else:
-        k = k.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    return k.agg(F.count_if(C("n") > 1).alias("dups"))
+        k = k.groupBy(key).agg((F.count(F.lit(1)) > 1).alias("dup"))
+    return k.agg(F.count_if("dup").alias("dups"))
 
 
 def default_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -191,3 +191,10 @@ def test_copies_are_found_whatever_their_number(spark, most_repeated):
     assert got.schema == rows.schema
     assert sorted((r.id or "", r.n or 0, str(r.x).strip("-")) for r in got.collect()) == [
         ("", 2, "None"), ("a", 0, "2.0"), ("a", 1, "0.0"), ("a", 2, "0.0"), ("a", 2, "None"), ("b", 0, "nan")]
+
+
+def test_keys_with_differing_rows_are_found_in_one_shuffle(spark):
+    from sitepulse.plans.quality import _dup_keys
+    rows = spark.createDataFrame([("a", 1), ("a", 1), ("b", 1), ("b", None), ("c", 3), (None, 1), (None, 2)], "id string, n int")
+    assert [_dup_keys(rows, "id", x).first().dups for x in (False, True)] == [2, 1]
+    assert _dup_keys(rows, "id", True)._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
